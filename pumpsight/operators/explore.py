@@ -38,8 +38,10 @@ def sensor_histogram(clean: DataFrame, sensors: list[str], bins: int = 50) -> Da
         if hi == lo:
             b = F.when(F.col(c).isNotNull(), F.lit(0))
         else:
-            b = F.least(F.floor((F.col(c) - F.lit(lo)) / F.lit(hi - lo) * F.lit(float(bins))),
-                        F.lit(bins - 1))
+            # least() skips NULLs, so guard it to keep missing values out of the last bin
+            b = F.when(F.col(c).isNotNull(), F.least(
+                F.floor((F.col(c) - F.lit(lo)) / F.lit(hi - lo) * F.lit(float(bins))),
+                F.lit(bins - 1)))
         bin_cols.append(b.cast("int").alias(c))
     counts = (clean.select(*bin_cols)
               .unpivot([], list(ranges), "sensor", "bin")

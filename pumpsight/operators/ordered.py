@@ -31,8 +31,12 @@ def add_time_buckets(df: DataFrame, key: str = PUMP, order: str = TS,
     """Add ``_bucket``: equal-width time slices per key, sized to ~``target_rows`` rows.
 
     The width is ``span * target_rows / rows`` of each key, so a pump with a high
-    reading rate gets narrow buckets and a quiet one a single bucket.
+    reading rate gets narrow buckets and a quiet one a single bucket. A frame
+    that already carries ``_bucket`` is returned unchanged, so chained scans
+    share one bucketing.
     """
+    if BUCKET in df.columns:
+        return df
     stats = (df.groupBy(key)
              .agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_t0"),
                   F.max(order).alias("_t1")))
@@ -45,7 +49,8 @@ def add_time_buckets(df: DataFrame, key: str = PUMP, order: str = TS,
 
 
 def fill_gaps(df: DataFrame, columns: list[str], key: str = PUMP, order: str = TS,
-              direction: str = "forward", target_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+              direction: str = "forward", target_rows: int = DEFAULT_BUCKET_ROWS,
+              keep_bucket: bool = False) -> DataFrame:
     """Replace each NULL in ``columns`` by the nearest non-null of the same key.
 
     ``direction='forward'`` takes the last earlier value, ``'backward'`` the next
@@ -70,11 +75,13 @@ def fill_gaps(df: DataFrame, columns: list[str], key: str = PUMP, order: str = T
         for i, c in enumerate(columns)])
     out = local.join(carry, [key, BUCKET], "left")
     filled = {c: F.coalesce(F.col(c), F.col(f"_carry_{i}")).alias(c) for i, c in enumerate(columns)}
-    return out.select(*[filled.get(c, F.col(c)) for c in df.columns])
+    keep = df.columns + ([BUCKET] if keep_bucket and BUCKET not in df.columns else [])
+    return out.select(*[filled.get(c, F.col(c)) for c in keep])
 
 
 def with_previous(df: DataFrame, columns: list[str], key: str = PUMP, order: str = TS,
-                  prefix: str = "prev_", target_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                  prefix: str = "prev_", target_rows: int = DEFAULT_BUCKET_ROWS,
+                  keep_bucket: bool = False) -> DataFrame:
     """Add ``prev_<c>``: the value of ``c`` on the key's previous row in ``order``."""
     b = add_time_buckets(df, key, order, target_rows)
     w = Window.partitionBy(key, BUCKET).orderBy(order)
@@ -86,4 +93,5 @@ def with_previous(df: DataFrame, columns: list[str], key: str = PUMP, order: str
     out = local.join(carry, [key, BUCKET], "left")
     prev = [F.when(F.col("_rn") == 1, F.col("_carry")[c]).otherwise(F.col(f"_lag_{i}"))
             .alias(f"{prefix}{c}") for i, c in enumerate(columns)]
-    return out.select(*[F.col(c) for c in df.columns], *prev)
+    keep = df.columns + ([BUCKET] if keep_bucket and BUCKET not in df.columns else [])
+    return out.select(*[F.col(c) for c in keep], *prev)

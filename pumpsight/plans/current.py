@@ -85,8 +85,14 @@ def sensor_quantiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # The same results in SQL over the raw tables (views named after the tables).
 
+def nan_test_sql(c: str) -> str:
+    """SQL test for NaN that an engine cannot fold away using file statistics
+    (Parquet min/max statistics leave NaN out)."""
+    return f"lower(CAST({c} AS VARCHAR)) IN ('nan', '-nan')"
+
+
 def _nan_null_sql(c: str) -> str:
-    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}"
+    return f"CASE WHEN {nan_test_sql(c)} THEN NULL ELSE {c} END AS {c}"
 
 
 #: Current readings: latest arrival per (pump_id, ts), larger reading_id on ties.
@@ -114,12 +120,14 @@ FROM counts
 
 
 def _fill_sql(direction: str) -> str:
-    frame = ("ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW" if direction == "forward"
-             else "ORDER BY ts ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING")
-    fn = "last_value" if direction == "forward" else "first_value"
-    cols = ", ".join(f"{fn}({c} IGNORE NULLS) OVER (PARTITION BY pump_id {frame}) AS {c}"
-                     for c in _FILL_COLUMNS)
-    return f"WITH latest AS ({LATEST_READINGS_SQL}) SELECT pump_id, ts, reading_id, {cols} FROM latest"
+    # Each non-null value opens a group (a running count of non-null values in
+    # scan order); every row of the group takes that value.
+    order = "ts" if direction == "forward" else "ts DESC"
+    groups = ", ".join(f"count({c}) OVER (PARTITION BY pump_id ORDER BY {order} "
+                       f"ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS g_{c}" for c in _FILL_COLUMNS)
+    cols = ", ".join(f"max({c}) OVER (PARTITION BY pump_id, g_{c}) AS {c}" for c in _FILL_COLUMNS)
+    return (f"WITH latest AS ({LATEST_READINGS_SQL}), grouped AS (SELECT *, {groups} FROM latest) "
+            f"SELECT pump_id, ts, reading_id, {cols} FROM grouped")
 
 
 #: Per-pump forward fill in time order over the current readings.

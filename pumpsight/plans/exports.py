@@ -9,7 +9,7 @@ from ..functions.columns import PUMP, READING_ID, SENSOR_COLUMNS, STATUS, TS, na
 from ..operators.merge import keep_newest, upsert
 from ..sources.exports import parse_export_lines, rejected_rows, valid_rows
 from ..sources.tables import read_export_lines, read_readings
-from .current import LATEST_READINGS_SQL, current_readings
+from .current import LATEST_READINGS_SQL, current_readings, nan_test_sql
 
 MERGED_COLUMNS = [PUMP, TS, "source", READING_ID, "file_id", "arrived_at", *SENSOR_COLUMNS, STATUS]
 
@@ -57,20 +57,21 @@ def merge_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     return stream.unionByName(exports)
 
 
-#: Arrival order: later arrival, then stream before export, then larger ids.
-MERGE_ORDER = ["arrived_at", F.when(F.col("source") == "stream", 1).otherwise(0), READING_ID,
-               "file_id", "line_no"]
+def merge_order() -> list:
+    """Arrival order: later arrival, then stream before export, then larger ids."""
+    return ["arrived_at", F.when(F.col("source") == "stream", 1).otherwise(0), READING_ID,
+            "file_id", "line_no"]
 
 
 def merge_readings_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """One current row per (pump_id, ts) from stream and export candidates; newest arrival wins."""
-    merged = keep_newest(merge_candidates(spark, base_dir), [PUMP, TS], MERGE_ORDER)
+    merged = keep_newest(merge_candidates(spark, base_dir), [PUMP, TS], merge_order())
     return merged.select(*MERGED_COLUMNS)
 
 
 def merge_readings_into(spark: SparkSession, base_dir: str, target_dir: str) -> str:
     """Upsert the candidates of ``base_dir`` into the snapshot table at ``target_dir``."""
-    return upsert(merge_candidates(spark, base_dir), target_dir, [PUMP, TS], MERGE_ORDER)
+    return upsert(merge_candidates(spark, base_dir), target_dir, [PUMP, TS], merge_order())
 
 
 # ---------------------------------------------------------------------------
@@ -142,7 +143,7 @@ FROM j"""
 MERGE_READINGS_SQL = f"""
 WITH ex AS ({INGEST_EXPORT_FILES_SQL}),
 c AS (SELECT pump_id, ts, 'stream' AS source, reading_id, CAST(NULL AS BIGINT) AS file_id,
-             ingested_at AS arrived_at, {', '.join(f'CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}' for c in SENSOR_COLUMNS)},
+             ingested_at AS arrived_at, {', '.join(f'CASE WHEN {nan_test_sql(c)} THEN NULL ELSE {c} END AS {c}' for c in SENSOR_COLUMNS)},
              machine_status, 1 AS src, CAST(NULL AS INTEGER) AS line_no
       FROM pump_readings WHERE ts IS NOT NULL
       UNION ALL

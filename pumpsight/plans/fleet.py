@@ -9,7 +9,7 @@ from ..functions.columns import (PUMP, READING_ID, SENSOR_COLUMNS, STANDARD_STAT
                                  hours_between, is_failure)
 from ..operators.joins import join_small
 from ..sources.tables import read_pumps, read_readings
-from .current import LATEST_READINGS_SQL, current_readings
+from .current import LATEST_READINGS_SQL, current_readings, nan_test_sql
 
 
 def failures_by_site_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ SELECT pump_id, 'silent', CAST(0 AS BIGINT) FROM pumps
 WHERE pump_id NOT IN (SELECT pump_id FROM pump_readings)
 """
 
-_NAN_SUM = " + ".join(f"CASE WHEN isnan({c}) THEN 1 ELSE 0 END" for c in SENSOR_COLUMNS)
+_NAN_SUM = " + ".join(f"CASE WHEN {nan_test_sql(c)} THEN 1 ELSE 0 END" for c in SENSOR_COLUMNS)
 
 #: Delivery defects per pump.
 DELIVERY_QUALITY_SQL = f"""

@@ -36,6 +36,11 @@ def write_current_readings(spark: SparkSession, base_dir: str, out_path: str,
     null_ts_readings(raw).write.mode("errorifexists").parquet(null_ts_path)
 
 
+def null_ts_readings_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deliveries that cannot be placed in time (NULL ts), one per reading_id, set aside for repair."""
+    return null_ts_readings(read_readings(spark, base_dir))
+
+
 def null_profile_job(spark: SparkSession, base_dir: str, max_null_share: float = 0.5) -> DataFrame:
     """Present and missing values per sensor, and which sensors are kept."""
     return null_profile(current_readings(spark, base_dir), SENSOR_COLUMNS, max_null_share)
@@ -158,3 +163,9 @@ WITH latest AS ({LATEST_READINGS_SQL})
   CAST(count({c}) AS BIGINT) AS non_null, avg({c}) AS mean, stddev_pop({c}) AS sd,
   min({c}) AS min_value, max({c}) AS max_value FROM latest GROUP BY pump_id''' for c in SENSOR_COLUMNS)}
 """
+
+#: Deliveries without a reading time, one row per reading_id.
+NULL_TS_READINGS_SQL = """
+SELECT * EXCLUDE (rk) FROM (SELECT *, row_number() OVER (PARTITION BY reading_id) AS rk
+                            FROM pump_readings WHERE ts IS NULL) WHERE rk = 1
+"""

@@ -53,21 +53,31 @@ class FoldScorer:
     round or by a single cross-validation) is never fitted again.
     """
 
-    def __init__(self, folded: DataFrame, folds: int = 3, parallelism: int = 8, seed: int = 42):
-        self.folded = folded
-        self.folds = folds
+    def __init__(self, folded: DataFrame | None, folds: int = 3, parallelism: int = 8, seed: int = 42,
+                 pairs: list[tuple[DataFrame, DataFrame]] | None = None):
+        """Either ``folded`` (rows with a ``fold`` column) or explicit (fit, eval) ``pairs``,
+        one per fold, for folds whose fit part is prepared separately."""
+        if pairs is None:
+            pairs = [(folded.filter(F.col("fold") != f), folded.filter(F.col("fold") == f))
+                     for f in range(folds)]
+        self.pairs = pairs
+        self.folds = len(pairs)
         self.parallelism = parallelism
         self.seed = seed
-        sizes = folded.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()
-        self.sizes = {int(r["fold"]): int(r["n"]) for r in sizes}
-        self.total = sum(self.sizes.values())
+        self._sizes: dict[int, tuple[int, int]] = {}
         self._scores: dict[tuple[Candidate, int], float] = {}
 
+    def _size(self, fold: int) -> tuple[int, int]:
+        if fold not in self._sizes:
+            fit, ev = self.pairs[fold]
+            self._sizes[fold] = (fit.count(), ev.count())
+        return self._sizes[fold]
+
     def n_fit(self, fold: int) -> int:
-        return self.total - self.sizes.get(fold, 0)
+        return self._size(fold)[0]
 
     def n_eval(self, fold: int) -> int:
-        return self.sizes.get(fold, 0)
+        return self._size(fold)[1]
 
     def scores(self, cands: list[Candidate]) -> list[list[float]]:
         """F1 per fold for each candidate, fitting only what is not known yet."""
@@ -80,9 +90,9 @@ class FoldScorer:
         def run(item):
             (depth, rate, weight, f), counts = item
             counts = sorted(counts)
-            fit_part = self.folded.filter(F.col("fold") != f)
+            fit_part, eval_part = self.pairs[f]
             model = fit_classifier(fit_part, Candidate(depth, max(counts), rate, weight), self.seed)
-            res = _prefix_f1(model, self.folded.filter(F.col("fold") == f), counts)
+            res = _prefix_f1(model, eval_part, counts)
             return [((Candidate(depth, n, rate, weight), f), res[n][0]) for n in counts]
 
         with ThreadPoolExecutor(max_workers=max(1, self.parallelism)) as pool:

@@ -365,3 +365,52 @@ def write_scored_history(spark: SparkSession, base_dir: str, model_path: str, ou
                             F.count_if((F.col(LABEL) == 1) & (F.col("broken_pred") == 0)).alias("misses"),
                             F.count_if((F.col(LABEL) == 0) & (F.col("broken_pred") == 1)).alias("false_alarms"))
      .write.mode("errorifexists").parquet(f"{out_dir}/per_pump"))
+
+
+# --- evaluation with the split made first ---------------------------------------
+
+def _resample_and_reduce(rows: DataFrame, seed: int, name: str) -> tuple[DataFrame, PCAFit]:
+    """SMOTE, exact undersampling and a 3-component PCA fitted on ``rows`` only."""
+    smoted = _write(S.smote(rows, 3, 0.1, seed), f"{name}-smote")
+    under = _write(S.undersample(smoted, 0.5, seed), f"{name}-under")
+    fit = fit_pca(under, 3)
+    m = under.count()
+    return _write(under.select("row_id", "label", *fit.projection("features")), f"{name}-pcs", m), fit
+
+
+def leakage_free_evaluation_job(spark: SparkSession, base_dir: str, seed: int = SEED,
+                                trials: int = 50, parallelism: int = 8) -> DataFrame:
+    """Split the real rows first; fit scaling, resampling, components and the search on
+    training rows only (resampling inside each fold); score the untouched test rows."""
+    clean = clean_table(spark, base_dir)
+    feats = _write(feature_table(clean), "lf-features")
+    real = feats.filter("complete").select(F.col(READING_ID).alias("row_id"), F.col(LABEL).alias("label"),
+                                           *clean.features)
+    split = _write(S.train_test_split(real, 0.3, seed), "lf-split")
+    train, test = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test")
+    scaler = fit_scaler(train, clean.features)
+
+    def scaled(df: DataFrame) -> DataFrame:
+        return df.select("row_id", "label", scaled_feature_array(scaler).alias("features"))
+
+    train_rows = _write(scaled(train), "lf-train")
+    folded = _write(S.stratified_folds(train_rows, 3, seed), "lf-folds")
+    pairs = []
+    for f in range(3):
+        fit_rows = folded.filter(F.col("fold") != f).select("row_id", "label", "features")
+        fit_pcs, fold_pca = _resample_and_reduce(fit_rows, seed, f"lf-fold{f}")
+        eval_pcs = folded.filter(F.col("fold") == f).select("row_id", "label", *fold_pca.projection("features"))
+        pairs.append((fit_pcs, eval_pcs))
+    scorer = FoldScorer(None, 3, parallelism, seed, pairs=pairs)
+    tried = bayes_search(space_candidates(), scorer.mean_f1, trials, 8, parallelism, seed)
+    best = tried[_best_index([s for _, s in tried])][0]
+    train_pcs, pca = _resample_and_reduce(train_rows, seed, "lf-train")
+    model = fit_classifier(train_pcs, best, seed)
+    test_pcs = scaled(test).select("row_id", "label", *pca.projection("features"))
+    pred = predict(model, test_pcs, ["label"])
+    counts = pred.agg(*confusion_counts(F.col("label"), F.col("broken_pred")))
+    n_train = train.count()
+    return counts.select(
+        F.lit(n_train).cast("bigint").alias("n_train_real"),
+        (F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")).cast("bigint").alias("n_test"),
+        "tp", "fp", "fn", "tn", *metric_columns(with_rates=False))

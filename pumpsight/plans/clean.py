@@ -13,13 +13,20 @@ from ..operators.episodes import (failure_episodes, pre_failure_readings, readin
 from ..operators.explore import failure_overlay, hourly_rollup, sensor_histogram
 from ..operators.ordered import DEFAULT_BUCKET_ROWS
 from ..operators.scaling import apply_scaler, fit_scaler
+from ..session import materialize
 from .current import FORWARD_FILL_SQL, LATEST_READINGS_SQL, NULL_PROFILE_SQL, current_readings
 
 
 def clean_table(spark: SparkSession, base_dir: str, max_null_share: float = 0.5,
                 target_rows: int = DEFAULT_BUCKET_ROWS) -> CleanTable:
-    """Clean readings (and kept sensors) built from the raw deliveries."""
-    return clean_readings(current_readings(spark, base_dir), max_null_share, target_rows)
+    """Clean readings (and kept sensors) built from the raw deliveries.
+
+    The current readings are written once to the shared work folder: the
+    sparsity profile, the bucket statistics and the fill each read that table
+    instead of re-resolving (and re-shuffling) every raw delivery.
+    """
+    current = materialize(current_readings(spark, base_dir), "current-readings")
+    return clean_readings(current, max_null_share, target_rows)
 
 
 def clean_readings_job(spark: SparkSession, base_dir: str) -> DataFrame:

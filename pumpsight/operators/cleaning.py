@@ -47,9 +47,12 @@ def clean_readings(latest: DataFrame, max_null_share: float = 0.5,
     return CleanTable(filled, kept)
 
 
-def order_by_time(df: DataFrame) -> DataFrame:
-    """Global order by reading time, then pump (a range-partitioned sort)."""
-    return df.orderBy(F.col(TS).asc(), F.col(PUMP).asc())
+def order_by_time(df: DataFrame, tiebreak: str = PUMP) -> DataFrame:
+    """Global ascending order by reading time (missing times last), then ``tiebreak``.
+
+    A range-partitioned sort: every task sorts one slice of the time line.
+    """
+    return df.orderBy(F.col(TS).asc_nulls_last(), F.col(tiebreak).asc())
 
 
 def with_operational_hours(clean: DataFrame) -> DataFrame:

@@ -13,8 +13,7 @@ from ..operators.episodes import (failure_episodes, pre_failure_readings, readin
 from ..operators.explore import failure_overlay, hourly_rollup, sensor_histogram
 from ..operators.ordered import DEFAULT_BUCKET_ROWS
 from ..operators.scaling import apply_scaler, fit_scaler
-from ..session import materialize
-from .current import FORWARD_FILL_SQL, LATEST_READINGS_SQL, NULL_PROFILE_SQL, current_readings
+from .current import FORWARD_FILL_SQL, LATEST_READINGS_SQL, NULL_PROFILE_SQL, written_current_readings
 
 
 def clean_table(spark: SparkSession, base_dir: str, max_null_share: float = 0.5,
@@ -25,7 +24,7 @@ def clean_table(spark: SparkSession, base_dir: str, max_null_share: float = 0.5,
     sparsity profile, the bucket statistics and the fill each read that table
     instead of re-resolving (and re-shuffling) every raw delivery.
     """
-    current = materialize(current_readings(spark, base_dir), "current-readings")
+    current = written_current_readings(spark, base_dir)
     return clean_readings(current, max_null_share, target_rows)
 
 
@@ -113,7 +112,7 @@ def pre_failure_readings_job(spark: SparkSession, base_dir: str, window_hours: i
 
 def reading_gaps_job(spark: SparkSession, base_dir: str, factor: float = 5.0) -> DataFrame:
     """Silences much longer than the pump's usual reading interval."""
-    return reading_gaps(current_readings(spark, base_dir), factor)
+    return reading_gaps(written_current_readings(spark, base_dir), factor)
 
 
 # ---------------------------------------------------------------------------

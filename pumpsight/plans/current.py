@@ -10,6 +10,7 @@ from ..operators.explore import approx_sensor_quantiles, sensor_profile_per_pump
 from ..operators.ordered import DEFAULT_BUCKET_ROWS, fill_gaps
 from ..operators.readings import (add_operational_hours, latest_readings, null_profile,
                                   null_ts_readings)
+from ..session import materialize
 from ..sources.tables import read_readings
 
 
@@ -18,6 +19,12 @@ def current_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_readings(read_readings(spark, base_dir))
 
 
+def written_current_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current readings written once to the shared work folder, for jobs that scan
+    them more than once (bucket statistics, then the ordered scan itself)."""
+    return materialize(current_readings(spark, base_dir), "current-readings")
+
+
 def latest_readings_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Resolve redeliveries and corrections into one current row per pump and time."""
     return current_readings(spark, base_dir)
@@ -52,20 +59,20 @@ _FILL_COLUMNS = [*SENSOR_COLUMNS, STATUS]
 def forward_fill_job(spark: SparkSession, base_dir: str,
                      target_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Each gap takes the pump's last earlier value, for every sensor and the status."""
-    cur = current_readings(spark, base_dir).select(PUMP, TS, READING_ID, *_FILL_COLUMNS)
+    cur = written_current_readings(spark, base_dir).select(PUMP, TS, READING_ID, *_FILL_COLUMNS)
     return fill_gaps(cur, _FILL_COLUMNS, PUMP, TS, "forward", target_rows)
 
 
 def backward_fill_job(spark: SparkSession, base_dir: str,
                       target_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Each gap takes the pump's next later value, for every sensor and the status."""
-    cur = current_readings(spark, base_dir).select(PUMP, TS, READING_ID, *_FILL_COLUMNS)
+    cur = written_current_readings(spark, base_dir).select(PUMP, TS, READING_ID, *_FILL_COLUMNS)
     return fill_gaps(cur, _FILL_COLUMNS, PUMP, TS, "backward", target_rows)
 
 
 def operational_hours_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hours each pump has run since its first reading, counted in whole minutes."""
-    cur = current_readings(spark, base_dir).select(PUMP, TS, READING_ID)
+    cur = written_current_readings(spark, base_dir).select(PUMP, TS, READING_ID)
     return add_operational_hours(cur, PUMP, TS, "operational_hr")
 
 

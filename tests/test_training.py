@@ -205,3 +205,15 @@ def test_model_roundtrip_and_load_errors(spark, tmp_path):
     assert a.join(b, "reading_id").filter("NOT (a <=> b)").count() == 0
     with pytest.raises(Exception):
         TR.load_failure_model(str(tmp_path / "missing"))
+
+
+def test_split_first_evaluation_laws(spark):
+    # a short search keeps the test quick; the job's default is the full 50-trial search
+    row = TR.leakage_free_evaluation_job(spark, D, trials=8).first()
+    feats = TR.prepare_training(spark, D).feats.filter("complete")
+    n = feats.count()
+    assert row["n_test"] == math.ceil(0.3 * n) and row["n_train_real"] + row["n_test"] == n
+    assert row["tp"] + row["fp"] + row["fn"] + row["tn"] == row["n_test"]
+    split = S.train_test_split(feats.select(F.col("reading_id").alias("row_id"),
+                                            F.col("machine_status_BROKEN").alias("label")))
+    assert row["tp"] + row["fn"] == split.filter("split = 'test' AND label = 1").count()

@@ -2,7 +2,7 @@
 
 Exact search compares every failure row with every other one, which is
 quadratic, so the work is cut into blocks: rows are hashed to ``B`` blocks, each
-(probe block, reference block) pair is one group of a ``cogroup``, and each group
+(probe block, candidate block) pair is one group of a ``cogroup``, and each group
 returns only its best ``k`` candidates per probe row. No pair ever becomes a
 row, every task holds at most two blocks, and a final per-row top-k over
 ``B x k`` candidates gives the exact answer. Approximate search replaces the

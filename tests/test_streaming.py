@@ -95,3 +95,23 @@ def test_stream_fill_equals_batch_fill_for_time_ordered_feed(spark):
     run_to_end(forward_fill_stream(folder_stream(spark, f"{folder}/*", schema, 1), f"{work}/f", f"{work}/ckpt"))
     got = spark.read.parquet(f"{work}/f")
     match_sql(got, D, C.FORWARD_FILL_SQL, ["pump_id", "ts"])
+
+
+def test_stream_scoring_emits_only_predicted_failures(spark):
+    from pyspark.ml import PipelineModel
+
+    from pumpsight.operators.classifier import Candidate, fit_classifier
+    from pumpsight.operators.stages import PrincipalProjection, ZScoreFeatures
+    from pumpsight.plans import training as TR
+    from pumpsight.streaming.common import table_stream
+    from pumpsight.streaming.stateful import score_stream
+
+    data = TR.prepare_training(spark, sf_dir("sf0.01"))
+    gbt = fit_classifier(data.split.filter("split = 'train'"), Candidate(2, 5, 0.1, 100.0))
+    model = PipelineModel(stages=[ZScoreFeatures.from_stats(data.scaler),
+                                  PrincipalProjection.from_fit(data.pca), gbt])
+    work = fresh_work_dir(spark, "t-score")
+    run_to_end(score_stream(table_stream(spark, D, "pump_readings"), model, f"{work}/alerts", f"{work}/ckpt"))
+    alerts = spark.read.parquet(f"{work}/alerts")
+    assert alerts.filter("broken_pred <> 1 OR probability <= 0.5").count() == 0
+    assert set(alerts.columns) >= {"pump_id", "ts", "reading_id", "probability"}

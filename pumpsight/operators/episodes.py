@@ -117,3 +117,30 @@ def reading_gaps(latest: DataFrame, factor: float = 5.0,
     return (join_small(gaps, usual, PUMP, "inner")
             .filter(F.col("gap_minutes") > F.lit(factor) * F.col("usual_gap_minutes"))
             .select(PUMP, "gap_start", "gap_end", "gap_minutes", "usual_gap_minutes"))
+
+
+def pre_failure_drift(clean: DataFrame, episodes: DataFrame, sensors: list[str],
+                      window_hours: int = 24) -> DataFrame:
+    """How far each sensor's mean before a failure moved from the pump's normal baseline.
+
+    The baseline is the mean and population sd of the pump's exactly-NORMAL
+    clean rows; the window is the ``window_hours`` before the episode began.
+    ``drift`` is ``(window_mean - baseline_mean) / baseline_sd`` (NULL for a
+    constant or empty baseline). Both sides are per-pump aggregates before they
+    meet, so only small tables are joined.
+    """
+    window = pre_failure_readings(clean, episodes, sensors, window_hours)
+    win = window.groupBy(PUMP, "episode").agg(F.count(F.lit(1)).alias("window_rows"),
+                                               *[F.avg(c).alias(f"w_{c}") for c in sensors])
+    base = (clean.filter(F.col(STATUS) == NORMAL_STATUS).groupBy(PUMP)
+            .agg(*[F.avg(c).alias(f"m_{c}") for c in sensors],
+                 *[F.stddev_pop(c).alias(f"s_{c}") for c in sensors]))
+    joined = join_small(win, base, PUMP, "left")
+    per_sensor = F.array(*[F.struct(F.lit(c).alias("sensor"), F.col(f"w_{c}").alias("window_mean"),
+                                    F.col(f"m_{c}").alias("baseline_mean"),
+                                    F.col(f"s_{c}").alias("baseline_sd")) for c in sensors])
+    long = joined.select(PUMP, "episode", "window_rows", F.inline(per_sensor))
+    drift = F.try_divide(F.col("window_mean") - F.col("baseline_mean"),
+                         F.when(F.col("baseline_sd") > 0, F.col("baseline_sd")))
+    return long.select(PUMP, "episode", "sensor", F.col("window_rows").cast("bigint"), "window_mean",
+                       "baseline_mean", "baseline_sd", drift.alias("drift"))

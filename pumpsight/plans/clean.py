@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import LABEL, OPERATIONAL_HR, PUMP, SENSOR_COLUMNS, STATUS, TS, is_failure
 from ..operators.cleaning import (CleanTable, clean_readings, failure_snapshot, feature_table,
                                   order_by_time, with_operational_hours)
-from ..operators.episodes import (failure_episodes, pre_failure_readings, reading_gaps,
+from ..operators.episodes import (failure_episodes, pre_failure_drift, pre_failure_readings, reading_gaps,
                                   recovery_durations, tag_runs)
 from ..operators.explore import failure_overlay, hourly_rollup, sensor_histogram
 from ..operators.ordered import DEFAULT_BUCKET_ROWS
@@ -110,6 +110,13 @@ def pre_failure_readings_job(spark: SparkSession, base_dir: str, window_hours: i
     return pre_failure_readings(clean.df, eps, clean.kept_sensors, window_hours)
 
 
+def pre_failure_drift_job(spark: SparkSession, base_dir: str, window_hours: int = 24) -> DataFrame:
+    """Per episode and kept sensor: shift of the pre-failure mean from the pump's normal baseline."""
+    clean = clean_table(spark, base_dir)
+    eps = failure_episodes(tag_runs(with_operational_hours(clean.df)))
+    return pre_failure_drift(clean.df, eps, clean.kept_sensors, window_hours)
+
+
 def reading_gaps_job(spark: SparkSession, base_dir: str, factor: float = 5.0) -> DataFrame:
     """Silences much longer than the pump's usual reading interval."""
     return reading_gaps(written_current_readings(spark, base_dir), factor)

@@ -98,3 +98,25 @@ def test_standard_scale_job_laws(spark):
     for c in feats:
         assert abs(stats[f"m_{c}"]) < 1e-9
         assert stats[f"s_{c}"] == pytest.approx(1.0, abs=1e-9) or stats[f"s_{c}"] == 0.0
+
+
+def test_pre_failure_drift_against_pandas(spark):
+    d = sf_dir("sf0.01")
+    got = K.pre_failure_drift_job(spark, d).toPandas()
+    kept = _kept(d)
+    clean = duck_frame(d, f"{_clean_sql(kept)} SELECT * FROM clean")
+    eps = duck_frame(d, K.FAILURE_EPISODES_SQL)
+    for _, e in eps.iterrows():
+        win = clean[(clean.pump_id == e.pump_id) & (clean.ts >= e.start_ts - pd.Timedelta(hours=24))
+                    & (clean.ts < e.start_ts)]
+        if win.empty:
+            assert got[(got.pump_id == e.pump_id) & (got.episode == e.episode)].empty
+            continue
+        base = clean[(clean.pump_id == e.pump_id) & (clean.machine_status == "NORMAL")]
+        for s in kept[:5]:
+            row = got[(got.pump_id == e.pump_id) & (got.episode == e.episode) & (got.sensor == s)].iloc[0]
+            assert row.window_rows == len(win)
+            mean, m, sd = win[s].mean(), base[s].mean(), base[s].std(ddof=0)
+            assert row.window_mean == pytest.approx(mean, nan_ok=True)
+            if sd and sd > 0 and not pd.isna(mean):
+                assert row.drift == pytest.approx((mean - m) / sd, rel=1e-6)

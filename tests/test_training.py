@@ -217,3 +217,17 @@ def test_split_first_evaluation_laws(spark):
     split = S.train_test_split(feats.select(F.col("reading_id").alias("row_id"),
                                             F.col("machine_status_BROKEN").alias("label")))
     assert row["tp"] + row["fn"] == split.filter("split = 'test' AND label = 1").count()
+
+
+def test_approximate_samplers_within_error_bounds(spark):
+    data = TR.prepare_training(spark, D)
+    n0, n1 = S.class_counts(data.smoted)
+    au = S.approx_undersample(data.smoted)
+    kept0 = au.filter("label = 0").count()
+    assert abs(kept0 - 2 * n1) <= 3 * math.sqrt(2 * n1) + 1
+    assert au.filter("label = 1").count() == n1
+    assert au.count() == au.select("row_id").distinct().count()
+    assert au.join(data.smoted.select("row_id"), "row_id", "left_anti").count() == 0
+    m = data.undersampled.count()
+    test = S.approx_train_test_split(data.undersampled).filter("split = 'test'").count()
+    assert abs(test - 0.3 * m) <= 3 * math.sqrt(0.21 * m) + 1

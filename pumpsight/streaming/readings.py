@@ -114,7 +114,11 @@ def stream_merge_readings_job(spark: SparkSession, base_dir: str) -> DataFrame:
     run_to_end(merge_readings_stream(table_stream(spark, base_dir, "pump_readings"), f"{work}/current",
                                      f"{work}/null_ts", f"{work}/checkpoint"))
     cur = read_current(spark, f"{work}/current")
-    return cur.select(READING_ID, PUMP, TS, "ingested_at", *SENSOR_COLUMNS, STATUS)
+    cols = [READING_ID, PUMP, TS, "ingested_at", *SENSOR_COLUMNS, STATUS]
+    if cur is None:  # nothing with a reading time has arrived yet
+        schema = table_stream(spark, base_dir, "pump_readings").select(*cols).schema
+        return spark.createDataFrame([], schema)
+    return cur.select(*cols)
 
 
 def stream_status_windows_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -124,7 +128,11 @@ def stream_status_windows_job(spark: SparkSession, base_dir: str) -> DataFrame:
                             f"{work}/late", f"{work}/checkpoint")
     run_to_end(q1)
     run_to_end(q2)
-    return read_current(spark, f"{work}/counts").select(PUMP, "window_start", STATUS, "window_end", "readings")
+    counts = read_current(spark, f"{work}/counts")
+    if counts is None:  # no reading was counted yet
+        return spark.createDataFrame([], f"{PUMP} bigint, window_start timestamp_ntz, {STATUS} string, "
+                                         "window_end timestamp_ntz, readings bigint")
+    return counts.select(PUMP, "window_start", STATUS, "window_end", "readings")
 
 
 # ---------------------------------------------------------------------------

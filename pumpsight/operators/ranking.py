@@ -12,13 +12,23 @@ rows identically.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RANK = "_rank"
-#: Buckets used for hash-ordered ranks: top 10 bits of a 32-bit hash.
+#: Fewest buckets used for hash-ordered ranks: top 10 bits of a 32-bit hash.
 HASH_BUCKET_BITS = 10
+#: Rows a bucket should hold; a bucket is one window partition inside one task.
+ROWS_PER_BUCKET = 1_000_000
+
+
+def bucket_bits(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Hash bits giving buckets of about ``rows_per_bucket`` rows (10 to 32 bits)."""
+    need = max(1, math.ceil(rows / rows_per_bucket))
+    return min(32, max(HASH_BUCKET_BITS, math.ceil(math.log2(need))))
 
 
 def hash_bucket(h: str | Column, bits: int = HASH_BUCKET_BITS) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.hashing import DEFAULT_SEED, seeded_hash, unit_uniform
 from .knn import minority_knn
-from .ranking import RANK, exact_rank, hash_bucket
+from .ranking import RANK, bucket_bits, exact_rank, hash_bucket
 
 ROWS = ["row_id", "is_synthetic", "label", "features"]
 
@@ -72,7 +72,8 @@ def undersample(rows: DataFrame, ratio: float = 0.5, seed: int = DEFAULT_SEED) -
     if keep > n0:
         raise ValueError(f"need {keep} normal rows to undersample, only {n0} exist")
     normal = rows.filter(F.col("label") == 0).withColumn("_h", seeded_hash("under", "row_id", seed))
-    kept = exact_rank(normal, ["_h", "row_id"], hash_bucket("_h")).filter(F.col(RANK) <= keep).select(*ROWS)
+    bits = bucket_bits(n0)
+    kept = exact_rank(normal, ["_h", "row_id"], hash_bucket("_h", bits)).filter(F.col(RANK) <= keep).select(*ROWS)
     return rows.filter(F.col("label") == 1).select(*ROWS).unionByName(kept)
 
 
@@ -90,7 +91,7 @@ def train_test_split(rows: DataFrame, test_share: float = 0.3, seed: int = DEFAU
     m = rows.count()
     n_test = math.ceil(test_share * m)
     ranked = exact_rank(rows.withColumn("_h", seeded_hash("split", "row_id", seed)), ["_h", "row_id"],
-                        hash_bucket("_h"))
+                        hash_bucket("_h", bucket_bits(m)))
     split = F.when(F.col(RANK) <= n_test, "test").otherwise("train")
     return ranked.withColumn("split", split).drop("_h", RANK)
 
@@ -103,8 +104,9 @@ def approx_train_test_split(rows: DataFrame, test_share: float = 0.3, seed: int
 
 def stratified_folds(rows: DataFrame, folds: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:
     """Deal each label's rows, shuffled by a seeded hash, to folds 0..folds-1 in turn."""
-    n0, _ = class_counts(rows)
-    bucket = F.col("label").cast("long") * (1 << 10) + hash_bucket("_h")
+    n0, n1 = class_counts(rows)
+    bits = bucket_bits(max(n0, n1))
+    bucket = F.col("label").cast("long") * (1 << bits) + hash_bucket("_h", bits)
     ranked = exact_rank(rows.withColumn("_h", seeded_hash("fold", "row_id", seed)), ["label", "_h", "row_id"],
                         bucket)
     within = F.col(RANK) - F.when(F.col("label") == 1, F.lit(n0)).otherwise(F.lit(0)) - 1

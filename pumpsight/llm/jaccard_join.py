@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from ..session import materialize
 from .components import connected_components
 from .documents import join_id, read_table, shown_id
-from .packed import Outbox, Records, binary_rows, exchange, part_count, part_of, sorted_groups
+from .packed import Outbox, Records, binary_rows, exchange, part_count, part_of, same_owners, sorted_groups
 from .repeats import identified
 from .textblocks import Rolling, column_bytes, gram_rows, mix, per_row, text_blocks, word_hashes, word_spans
 
@@ -46,6 +46,7 @@ _FEW = 64
 _FIRST_PIVOTS = 8
 
 _CLASS = {"id": "<i8", "second": "<i8"}
+_MEETING, _PIVOTED = {"pivot": "<i8", "regions": "<u4"}, {"id": "<i8"}
 _TEXT = {"id": "<i8", "label": "<i8", "size": "<u4", "home": "<i8", "distance": "<f4"}
 
 
@@ -115,12 +116,20 @@ def _shared_shingles(docs: DataFrame) -> DataFrame:
         n = np.bincount(records.document[order], shared[group], len(records.owner["id"])).astype(np.int64)
         _, once = np.unique(records.owner["id"], return_index=True)  # other tasks may have sent the class too
         once = once[n[once] > 0]
-        yield pa.record_batch([pa.array(records.owner["id"][once]), pa.array(records.owner["second"][once]), pa.array(n[once])],
+        out = Outbox({"shared": "<u4"}, _CLASS)
+        owner = {c: v[once] for c, v in records.owner.items()}
+        out.add(owner, np.arange(len(once)), part_of(mix(owner["id"].view(np.uint64)), parts), shared=n[once])
+        yield from out.flush()
+
+    def add_up(records: Records):
+        first, group = same_owners(records.owner)
+        total = np.bincount(group[records.document], records.columns["shared"], len(first)).astype(np.int64)
+        yield pa.record_batch([pa.array(records.owner["id"][first]), pa.array(records.owner["second"][first]), pa.array(total)],
                               ["first", "second", "shared"])
 
     answers = exchange(docs.mapInArrow(send, Outbox({"key": "<u4"}, _CLASS).schema), {"key": "<u4"}, count,
-                       "first long, second long, shared long", _CLASS)
-    return answers.groupBy("first", "second").agg(F.sum("shared").alias("shared"))
+                       Outbox({"shared": "<u4"}, _CLASS).schema, _CLASS)
+    return exchange(answers, {"shared": "<u4"}, add_up, "first long, second long, shared long", _CLASS)
 
 
 def _sets(batches):
@@ -130,11 +139,12 @@ def _sets(batches):
 
 
 def _meetings(texts: DataFrame, pivots: tuple[int, int] | None) -> DataFrame:
-    """Pairs to compare: ``a``, the pivot ``b``, and in how many regions they meet.
+    """Pairs to compare: ``a`` and the pivot ``b``.
 
     ``texts`` has node, label, size, home, distance and shingles. Without ``pivots``, each
-    region's first text is its pivot; else the texts at these places are, and a pair with
-    ``a = b`` tells that a region has still more.
+    region's first text is its pivot, and ``a`` only gets the one that it meets in most
+    regions. Else the texts at these places are pivots, and a pair with ``a = b`` tells that
+    a region has still more.
     """
     parts = part_count(texts)
 
@@ -166,6 +176,7 @@ def _meetings(texts: DataFrame, pivots: tuple[int, int] | None) -> DataFrame:
         mixed = np.minimum.reduceat(label, heads) != np.maximum.reduceat(label, heads)
         place = np.arange(len(order)) - heads[group]
         first, last = pivots or (0, 1)
+        out = Outbox(_MEETING, _PIVOTED)
         for k in range(first, min(last, int(length[mixed].max(initial=0)))):
             a = np.flatnonzero(mixed[group] & (place > k))
             b = heads[group[a]] + k
@@ -173,13 +184,28 @@ def _meetings(texts: DataFrame, pivots: tuple[int, int] | None) -> DataFrame:
             close = 100 * np.minimum(size[a], size[b]).astype(np.int64) >= SIMILAR_PERCENT * np.maximum(size[a], size[b]).astype(np.int64)
             keep = (label[a] != label[b]) & close & ~apart
             pair, n = np.unique(np.stack([text[a[keep]], text[b[keep]]]), axis=1, return_counts=True)
-            yield pa.record_batch([pa.array(records.owner["id"][pair[0]]), pa.array(records.owner["id"][pair[1]]), pa.array(n)], ["a", "b", "n"])
+            ids = records.owner["id"][pair]
+            out.add({"id": ids[0]}, np.arange(len(n)), part_of(mix(ids[0].view(np.uint64)), parts), pivot=ids[1], regions=n)
+            yield from out.flush()
         if pivots and (mixed & (length > last)).any():
-            more = pa.array(records.owner["id"][text[heads[np.argmax(mixed & (length > last))]]][None])
-            yield pa.record_batch([more, more, pa.array([0])], ["a", "b", "n"])
+            more = records.owner["id"][text[heads[np.argmax(mixed & (length > last))]]][None]
+            out.add({"id": more}, np.zeros(1, np.int64), part_of(mix(more.view(np.uint64)), parts), pivot=more, regions=np.ones(1))
+            yield from out.flush()
+
+    def choose(records: Records):
+        pair = {"pivot": records.columns["pivot"], "id": records.owner["id"][records.document]}
+        at, group = same_owners(pair)
+        n = np.bincount(group, records.columns["regions"], len(at))
+        a, b = pair["id"][at], pair["pivot"][at]
+        if not pivots:
+            order = np.lexsort((b, n, a))
+            order = order[np.append(a[order[1:]] != a[order[:-1]], True)] if len(order) else order
+            a, b = a[order], b[order]
+        yield pa.record_batch([pa.array(a), pa.array(b)], ["a", "b"])
 
     sent = texts.mapInArrow(send, Outbox({"key": "<u8"}, _TEXT).schema)
-    return exchange(sent, {"key": "<u8"}, meet, "a long, b long, n long", _TEXT).groupBy("a", "b").agg(F.sum("n").alias("n"))
+    met = exchange(sent, {"key": "<u8"}, meet, Outbox(_MEETING, _PIVOTED).schema, _TEXT)
+    return exchange(met, _MEETING, choose, "a long, b long", _PIVOTED)
 
 
 def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -230,8 +256,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     labels = texts.select("node", F.col("node").alias("label"))
     alone = texts.withColumns({"label": F.col("node"), "home": F.col("node"), "distance": F.lit(0.0)})
-    nearest = _meetings(alone, None).groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
-    found = _compare(nearest, texts)
+    found = _compare(_meetings(alone, None), texts)
     homes = found.select(F.col("a").alias("node"), F.col("b").alias("home"), "distance")
     labels = _relabel(labels, found.where("linked"))
     pivots = (0, _FIRST_PIVOTS)

@@ -4,7 +4,7 @@ A key per few words of a corpus would cost more in row overhead than in content.
 collect such records in numpy arrays, deal them to parts by key, and emit one row per part
 with a binary value per column; the row's documents are listed once, with how many records
 each has. Spark shuffles the rows by part, and a task then sees all records of its keys as
-arrays again. The number of parts is ``spark.sql.shuffle.partitions``, so a part's size is
+arrays again. The number of tasks is ``spark.sql.shuffle.partitions``, so their size is
 set as for any other shuffle.
 """
 
@@ -15,12 +15,15 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-FLUSH_BYTES = 24 << 20
+FLUSH_BYTES = 12 << 20
+#: A task works through its share in so many parts, one after the other.
+PARTS_PER_TASK = 4
 
 
 def part_count(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return PARTS_PER_TASK * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
@@ -104,7 +107,7 @@ class Records:
 
         self.owner = {c: joined(c, kind) for c, kind in owner.items()}
         sizes = joined("sizes", "<u4")
-        self.document = np.repeat(np.arange(len(sizes)), sizes)
+        self.document = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
         self.columns = {c: joined(c, kind) for c, kind in columns.items()}
 
 
@@ -120,21 +123,15 @@ def exchange(packed: DataFrame, columns: dict[str, str], answer: Callable[[Recor
         while parts:
             yield from answer(Records(parts.popitem()[1], columns, owner))
 
-    return packed.repartition(part_count(packed), "part").mapInArrow(receive, schema)
+    tasks = part_count(packed) // PARTS_PER_TASK
+    return packed.repartitionById(tasks, (F.col("part") % tasks).cast("int")).mapInArrow(receive, schema)
 
 
-def by_document(records: Records, **chosen: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
-    """One row ``id, tag`` per document with any chosen records.
-
-    ``chosen`` gives for each binary column the records' indexes and their values.
-    """
-    hit = np.zeros(len(records.owner["id"]), bool)
-    for at, _ in chosen.values():
-        hit[records.document[at]] = True
-    rows = np.flatnonzero(hit)
-    values = []
-    for at, value in chosen.values():
-        order = np.argsort(records.document[at], kind="stable")
-        cuts = np.searchsorted(records.document[at][order], rows)
-        values.append(binary_rows(value[order], np.append(cuts, len(order))))
-    return pa.record_batch([pa.array(records.owner["id"][rows]), pa.array(records.owner["tag"][rows]), *values], ["id", "tag", *chosen])
+def same_owners(owner: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Documents may be listed by several senders: the first place of each, and each place's document."""
+    order = np.lexsort(tuple(owner.values()))
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([v[order[1:]] != v[order[:-1]] for v in owner.values()], axis=0)
+    group = np.empty(len(order), np.int64)
+    group[order] = np.cumsum(new) - 1
+    return order[new], group

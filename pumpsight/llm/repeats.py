@@ -27,12 +27,13 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from .documents import join_id
-from .packed import Outbox, Records, by_document, exchange, joined_bytes, part_count, part_of, sorted_groups
-from .textblocks import Rolling, gram_rows, text_blocks
+from .packed import PARTS_PER_TASK, Outbox, Records, binary_rows, exchange, joined_bytes, part_count, part_of, same_owners, sorted_groups
+from .textblocks import Rolling, gram_rows, mix, text_blocks
 
 _PLACE = np.uint64((1 << 28) - 1)
 _CONTEXT = {"anchor": "<u4", "context": "<u4", "start": "<u4", "span": "u1"}
 _WINDOW = {"key": "<u8", "start": "<u4"}
+_REPLY = {"start": "<u4", "last": "<u4", "asked": "u1"}
 _ALL = np.uint64(0xFFFFFFFF)
 
 
@@ -78,6 +79,32 @@ def _elsewhere(records: Records, order: np.ndarray, heads: np.ndarray, group: np
     return np.diff(np.append(heads, len(order)))[group] > 1, standing
 
 
+def _reply(records: Records, parts: int, chosen: np.ndarray, start: np.ndarray, last: np.ndarray, n_found: int):
+    """Send the chosen records' windows back to their documents; those after ``n_found`` are questions."""
+    order = np.argsort(records.document[chosen], kind="stable")
+    at = chosen[order]
+    out = Outbox(_REPLY)
+    part = part_of(mix(records.owner["id"].view(np.uint64)), parts)
+    out.add(records.owner, records.document[at], part[records.document[at]], start=start[at], last=last[at], asked=order >= n_found)
+    yield from out.flush()
+
+
+_ANSWERED = "id long, tag int, found binary, asked binary"
+
+
+def _by_document(records: Records):
+    """One row per document with all its answers and questions, as pairs of first and last start."""
+    first, group = same_owners(records.owner)
+    document = group[records.document]
+    pairs = np.stack([records.columns["start"], records.columns["last"]], 1)
+    values = []
+    for asked in (0, 1):
+        at = np.flatnonzero(records.columns["asked"] == asked)
+        at = at[np.argsort(document[at], kind="stable")]
+        values.append(binary_rows(pairs[at], np.searchsorted(document[at], np.arange(len(first) + 1))))
+    yield pa.record_batch([pa.array(records.owner["id"][first]), pa.array(records.owner["tag"][first]), *values], ["id", "tag", "found", "asked"])
+
+
 def repeated_windows(docs: DataFrame, find: Repeats) -> tuple[DataFrame, DataFrame]:
     """The texts of ``docs`` (id, tag, text) and, by id and tag, their repeated windows.
 
@@ -110,9 +137,8 @@ def repeated_windows(docs: DataFrame, find: Repeats) -> tuple[DataFrame, DataFra
         several = np.zeros(len(heads), bool)
         several[1:] = anchor[1:] == anchor[:-1]
         several[:-1] |= several[1:]
-        ranges = np.stack([c["start"], c["start"] + c["span"]], 1)
         found, asked = order[partnered], order[standing & several[group]]
-        yield by_document(records, found=(found, ranges[found]), asked=(asked, ranges[asked]))
+        yield from _reply(records, parts, np.concatenate([found, asked]), c["start"], c["start"] + c["span"], len(found))
 
     def send_windows(batches):
         out = Outbox(_WINDOW)
@@ -131,20 +157,17 @@ def repeated_windows(docs: DataFrame, find: Repeats) -> tuple[DataFrame, DataFra
     def compare_windows(records: Records):
         order, heads, group = sorted_groups(records.columns["key"])
         found = order[_elsewhere(records, order, heads, group, find.earlier_only)[0]] if len(order) else order
-        start = records.columns["start"][found]
-        yield by_document(records, found=(found, np.stack([start, start], 1)))
+        yield from _reply(records, parts, found, records.columns["start"], records.columns["start"], len(found))
 
     sent = docs.mapInArrow(send_contexts, Outbox(_CONTEXT).schema)
-    answers = exchange(sent, _CONTEXT, compare_contexts, "id long, tag int, found binary, asked binary")
-    contexts = materialize(answers.groupBy("id", "tag").agg(
-        F.collect_list("found").alias("found"), F.collect_list("asked").alias("asked"),
-        F.sum(F.octet_length("asked")).alias("n_asked")), "repeated-contexts")
+    answers = exchange(sent, _CONTEXT, compare_contexts, Outbox(_REPLY).schema)
+    contexts = materialize(exchange(answers, _REPLY, _by_document, _ANSWERED), "repeated-contexts")
     # Both uses of the texts need them by id and tag, so Spark shuffles them once.
-    texts = docs.repartition(parts, "id", "tag")
-    asking = texts.join(contexts.where("n_asked > 0").select("id", "tag", "asked"), ["id", "tag"])
-    windows = exchange(asking.mapInArrow(send_windows, Outbox(_WINDOW).schema), _WINDOW, compare_windows, "id long, tag int, found binary")
-    found = (contexts.select("id", "tag", "found").unionByName(windows.select("id", "tag", F.array("found").alias("found")))
-             .groupBy("id", "tag").agg(F.flatten(F.collect_list("found")).alias("found")))
+    texts = docs.repartition(parts // PARTS_PER_TASK, "id", "tag")
+    asking = texts.join(contexts.where("octet_length(asked) > 0").select("id", "tag", F.array("asked").alias("asked")), ["id", "tag"])
+    answers = exchange(asking.mapInArrow(send_windows, Outbox(_WINDOW).schema), _WINDOW, compare_windows, Outbox(_REPLY).schema)
+    windows = exchange(answers, _REPLY, _by_document, _ANSWERED)
+    found = contexts.unionByName(windows).groupBy("id", "tag").agg(F.collect_list("found").alias("found"))
     return texts, found
 
 

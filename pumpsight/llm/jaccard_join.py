@@ -8,15 +8,18 @@ share shingles can be told apart by one. The join therefore runs in these steps:
    each class goes on, so copies cost nothing further.
 2. A text with a near copy shares at least 80% of its shingles. Classes that can't, judged by
    the part of their shingles below a fixed hash, are alone and leave the join.
-3. Regions: two linked texts share one of the first ``n // 5 + 1`` shingles of each, in hash
-   order, so each text joins the regions of those shingles, as a window around its own. Each
-   text is compared with one pivot, the one it meets in most regions: its Voronoi cell.
-4. Recursion: regions whose texts are all connected are done. In the others more pivots are
-   taken, eight times as many each round, until every pair that is not yet connected has been
-   compared or ruled out: by size, or because distances to a common pivot differ by over 0.2.
-
-Every comparison that decides a link counts shared shingles exactly. No link is lost: a pair
-is skipped only if a bound excludes it or a chain of links already joins its texts.
+3. Regions: two linked texts share one of the first ``n // 5 + 1`` shingles of each, rarest
+   first. Each of these shingles is the pivot of a region, and a text is copied to all regions
+   in its window. Regions that share texts join into one.
+4. In a region, texts are compared with pivot documents, most central first. Texts that a
+   pivot links need no links among themselves. Another text becomes a pivot only while some
+   text outside its group might link with it: distances to the first pivot that differ by more
+   than 0.2 rule a pair out. Large regions are cut into blocks, and every pair of blocks is
+   joined, so a task holds at most two blocks.
+
+Every comparison that decides a link counts shared shingles exactly, and only links between
+groups leave a task. No link is lost: a pair is skipped only if a bound excludes it or a chain
+of links already joins its texts.
 
 Defined cases: null and empty texts have no shingles and link with nothing; a text of one to
 four words has one shingle, its whole sequence of words. Rows with the same doc_id and text
@@ -33,7 +36,7 @@ from pyspark.sql import functions as F
 from ..session import materialize
 from .components import connected_components
 from .documents import join_id, read_table, shown_id
-from .packed import Outbox, Records, binary_rows, exchange, part_count, part_of, same_owners, sorted_groups
+from .packed import Outbox, Records, binary_rows, exchange, part_count, part_of, reply_part, same_owners, sorted_groups
 from .repeats import identified
 from .textblocks import Rolling, column_bytes, gram_rows, mix, per_row, text_blocks, word_hashes, word_spans
 
@@ -43,11 +46,13 @@ SIMILAR_PERCENT = 80
 #: Step 2 looks at shingles below this hash, and at all of a text with few.
 _SAMPLED = np.uint64(0.35 * 2**64)
 _FEW = 64
-_FIRST_PIVOTS = 8
+#: Shingles in more texts than this come last, the most frequent ones at the end.
+_RARE = 16
+#: Shingles in a block of a large region.
+BLOCK_SHINGLES = 1 << 21
 
-_CLASS = {"id": "<i8", "second": "<i8"}
-_MEETING, _PIVOTED = {"pivot": "<i8", "regions": "<u4"}, {"id": "<i8"}
-_TEXT = {"id": "<i8", "label": "<i8", "size": "<u4", "home": "<i8", "distance": "<f4"}
+_CLASS, _NODE = {"id": "<i8", "second": "<i8"}, {"id": "<i8"}
+_SHARED, _PLACE, _COMMON, _PIVOT = {"shared": "<u4"}, {"key": "<u8", "place": "<u4"}, {"place": "<u4", "texts": "<u4"}, {"pivot": "<i8"}
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -107,19 +112,15 @@ def _shared_shingles(docs: DataFrame) -> DataFrame:
                 yield from out.flush()
         yield from out.flush()
 
-    def count(records: Records):
+    def count(records: Records, out: Outbox):
         order, heads, group = sorted_groups(records.columns["key"])
-        if not len(order):
-            return
         owner = records.owner["id"][records.document[order]]
         shared = np.minimum.reduceat(owner, heads) != np.maximum.reduceat(owner, heads)
         n = np.bincount(records.document[order], shared[group], len(records.owner["id"])).astype(np.int64)
         _, once = np.unique(records.owner["id"], return_index=True)  # other tasks may have sent the class too
         once = once[n[once] > 0]
-        out = Outbox({"shared": "<u4"}, _CLASS)
         owner = {c: v[once] for c, v in records.owner.items()}
-        out.add(owner, np.arange(len(once)), part_of(mix(owner["id"].view(np.uint64)), parts), shared=n[once])
-        yield from out.flush()
+        out.add(owner, np.arange(len(once)), reply_part(owner["id"], parts), shared=n[once])
 
     def add_up(records: Records):
         first, group = same_owners(records.owner)
@@ -128,8 +129,8 @@ def _shared_shingles(docs: DataFrame) -> DataFrame:
                               ["first", "second", "shared"])
 
     answers = exchange(docs.mapInArrow(send, Outbox({"key": "<u4"}, _CLASS).schema), {"key": "<u4"}, count,
-                       Outbox({"shared": "<u4"}, _CLASS).schema, _CLASS)
-    return exchange(answers, {"shared": "<u4"}, add_up, "first long, second long, shared long", _CLASS)
+                       owner=_CLASS, reply=(_SHARED, _CLASS))
+    return exchange(answers, _SHARED, add_up, "first long, second long, shared long", _CLASS)
 
 
 def _sets(batches):
@@ -138,104 +139,146 @@ def _sets(batches):
         yield pa.record_batch([rows.column("node"), pa.array(np.diff(first)), binary_rows(values, first)], ["node", "size", "shingles"])
 
 
-def _meetings(texts: DataFrame, pivots: tuple[int, int] | None) -> DataFrame:
-    """Pairs to compare: ``a`` and the pivot ``b``.
-
-    ``texts`` has node, label, size, home, distance and shingles. Without ``pivots``, each
-    region's first text is its pivot, and ``a`` only gets the one that it meets in most
-    regions. Else the texts at these places are pivots, and a pair with ``a = b`` tells that
-    a region has still more.
-    """
+def _frequent_shingles(texts: DataFrame) -> DataFrame:
+    """Per text, the places of its shingles that over ``_RARE`` texts have, and in how many they are."""
     parts = part_count(texts)
 
     def send(batches):
-        out = Outbox({"key": "<u8"}, _TEXT)
+        out = Outbox(_PLACE, _NODE)
         for batch in batches:
             raw, at = column_bytes(batch.column("shingles"))
-            values, first = raw.view(np.uint64), at // 8
-            size = np.diff(first)
-            reach = size * (100 - SIMILAR_PERCENT) // 100 + 1
-            row = np.repeat(np.arange(len(size)), np.minimum(reach, size))
-            place = np.arange(len(row)) - np.repeat(np.cumsum(np.minimum(reach, size)) - np.minimum(reach, size), np.minimum(reach, size))
-            key = mix(values[first[row] + place])
-            owner = {c: batch.column("node" if c == "id" else c).to_numpy(zero_copy_only=False) for c in _TEXT}
-            out.add(owner, row, part_of(key, parts), key=key)
+            size, key = np.diff(at) // 8, mix(raw.view(np.uint64))
+            row = np.repeat(np.arange(len(size)), size)
+            out.add({"id": batch.column("node").to_numpy()}, row, part_of(key, parts), key=key, place=np.arange(len(row)) - at[row] // 8)
             if out.full():
                 yield from out.flush()
         yield from out.flush()
 
-    def meet(records: Records):
-        text, key = records.document, records.columns["key"]
-        by_id = np.argsort(records.owner["id"][text], kind="stable")
-        order, heads, group = sorted_groups(key[by_id])
-        if not len(order):
-            return
-        text = text[by_id[order]]
-        label, size, home, distance = (records.owner[c][text] for c in ("label", "size", "home", "distance"))
-        length = np.diff(np.append(heads, len(order)))
-        mixed = np.minimum.reduceat(label, heads) != np.maximum.reduceat(label, heads)
-        place = np.arange(len(order)) - heads[group]
-        first, last = pivots or (0, 1)
-        out = Outbox(_MEETING, _PIVOTED)
-        for k in range(first, min(last, int(length[mixed].max(initial=0)))):
-            a = np.flatnonzero(mixed[group] & (place > k))
-            b = heads[group[a]] + k
-            apart = (home[a] == home[b]) & (np.abs(distance[a] - distance[b]) > (100 - SIMILAR_PERCENT) / 100 + 1e-5)
-            close = 100 * np.minimum(size[a], size[b]).astype(np.int64) >= SIMILAR_PERCENT * np.maximum(size[a], size[b]).astype(np.int64)
-            keep = (label[a] != label[b]) & close & ~apart
-            pair, n = np.unique(np.stack([text[a[keep]], text[b[keep]]]), axis=1, return_counts=True)
-            ids = records.owner["id"][pair]
-            out.add({"id": ids[0]}, np.arange(len(n)), part_of(mix(ids[0].view(np.uint64)), parts), pivot=ids[1], regions=n)
-            yield from out.flush()
-        if pivots and (mixed & (length > last)).any():
-            more = records.owner["id"][text[heads[np.argmax(mixed & (length > last))]]][None]
-            out.add({"id": more}, np.zeros(1, np.int64), part_of(mix(more.view(np.uint64)), parts), pivot=more, regions=np.ones(1))
-            yield from out.flush()
-
-    def choose(records: Records):
-        pair = {"pivot": records.columns["pivot"], "id": records.owner["id"][records.document]}
-        at, group = same_owners(pair)
-        n = np.bincount(group, records.columns["regions"], len(at))
-        a, b = pair["id"][at], pair["pivot"][at]
-        if not pivots:
-            order = np.lexsort((b, n, a))
-            order = order[np.append(a[order[1:]] != a[order[:-1]], True)] if len(order) else order
-            a, b = a[order], b[order]
-        yield pa.record_batch([pa.array(a), pa.array(b)], ["a", "b"])
+    def count(records: Records, out: Outbox):
+        order, heads, group = sorted_groups(records.columns["key"])
+        texts_with = np.empty(len(order), np.int64)
+        texts_with[order] = np.diff(np.append(heads, len(order)))[group]
+        at = np.flatnonzero(texts_with > _RARE)
+        document = records.document[at]
+        out.add(records.owner, document, reply_part(records.owner["id"], parts)[document], place=records.columns["place"][at], texts=texts_with[at])
 
-    sent = texts.mapInArrow(send, Outbox({"key": "<u8"}, _TEXT).schema)
-    met = exchange(sent, {"key": "<u8"}, meet, Outbox(_MEETING, _PIVOTED).schema, _TEXT)
-    return exchange(met, _MEETING, choose, "a long, b long", _PIVOTED)
+    def gather(records: Records):
+        first, group = same_owners(records.owner)
+        document = group[records.document]
+        order = np.argsort(document, kind="stable")
+        pairs = np.stack([records.columns["place"], records.columns["texts"]], 1)[order]
+        yield pa.record_batch([pa.array(records.owner["id"][first]), binary_rows(pairs, np.searchsorted(document[order], np.arange(len(first) + 1)))],
+                              ["node", "frequent"])
 
+    answers = exchange(texts.select("node", "shingles").mapInArrow(send, Outbox(_PLACE, _NODE).schema), _PLACE, count,
+                       owner=_NODE, reply=(_COMMON, _NODE))
+    return exchange(answers, _COMMON, gather, "node long, frequent binary", _NODE)
 
-def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Exact distance of each pair, and whether it is a link."""
 
-    def measure(batches):
+def _meetings(texts: DataFrame) -> DataFrame:
+    """Edges ``a, b`` that connect all texts of a region, by way of its text with the smallest number."""
+    parts = part_count(texts)
+
+    def send(batches):
+        out = Outbox({"key": "<u8"}, _NODE)
         for batch in batches:
-            one, at = column_bytes(batch.column("one"))
-            two, to = column_bytes(batch.column("two"))
-            one, two = one.view(np.uint64), two.view(np.uint64)
-            size, other = np.diff(at) // 8, np.diff(to) // 8
-            both = np.array([len(np.intersect1d(one[a // 8:b // 8], two[c // 8:d // 8], assume_unique=True))
-                             for a, b, c, d in zip(at[:-1], at[1:], to[:-1], to[1:], strict=True)], np.int64)
-            union = size + other - both
-            yield pa.record_batch([batch.column("a"), batch.column("b"), pa.array(1 - both / union), pa.array(100 * both >= SIMILAR_PERCENT * union)],
-                                  ["a", "b", "distance", "linked"])
-
-    sets = texts.select("node", "shingles")
-    joined = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("one")), "a")
-              .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("two")), "b"))
-    return materialize(joined.select("a", "b", "one", "two").mapInArrow(measure, "a long, b long, distance double, linked boolean"), "distances")
-
-
-def _relabel(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """Join the labels that links connect."""
-    edges = (links.join(labels.select(F.col("node").alias("a"), F.col("label").alias("one")), "a")
-             .join(labels.select(F.col("node").alias("b"), F.col("label").alias("two")), "b")
-             .select(F.col("one").alias("a"), F.col("two").alias("b")))
-    merged = connected_components(edges).select(F.col("node").alias("label"), "component")
-    return materialize(labels.join(merged, "label", "left").select("node", F.coalesce("component", "label").alias("label")), "labels")
+            raw, at = column_bytes(batch.column("shingles"))
+            values, first = raw.view(np.uint64), at // 8
+            size = np.diff(first)
+            row = np.repeat(np.arange(len(size)), size)
+            raw, at = column_bytes(batch.column("frequent"))
+            pairs = raw.view("<u4").reshape(-1, 2).astype(np.int64)
+            texts_with = np.zeros(len(values), np.int64)
+            texts_with[first[np.repeat(np.arange(len(size)), np.diff(at) // 8)] + pairs[:, 0]] = pairs[:, 1]
+            order = np.lexsort((texts_with, row))  # equally frequent ones stay in order of their hash
+            window = np.arange(len(row)) - first[row] <= size[row] * (100 - SIMILAR_PERCENT) // 100
+            key = mix(values[order[window]])
+            out.add({"id": batch.column("node").to_numpy()}, row[window], part_of(key, parts), key=key)
+            if out.full():
+                yield from out.flush()
+        yield from out.flush()
+
+    def meet(records: Records, out: Outbox):
+        node = records.owner["id"][records.document]
+        order, heads, group = sorted_groups(records.columns["key"])
+        pivot = np.minimum.reduceat(node[order], heads)[group] if len(order) else node
+        a, b = np.unique(np.stack([node[order], pivot]), axis=1)
+        a, b = a[a != b], b[a != b]
+        out.add({"id": a}, np.arange(len(a)), reply_part(a, parts), pivot=b)
+
+    def distinct(records: Records):
+        pair = {"pivot": records.columns["pivot"], "id": records.owner["id"][records.document]}
+        at, _ = same_owners(pair)
+        yield pa.record_batch([pa.array(pair["id"][at]), pa.array(pair["pivot"][at])], ["a", "b"])
+
+    met = exchange(texts.mapInArrow(send, Outbox({"key": "<u8"}, _NODE).schema), {"key": "<u8"}, meet, owner=_NODE, reply=(_PIVOT, _NODE))
+    return exchange(met, _PIVOT, distinct, "a long, b long", _NODE)
+
+
+def _places(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """All places of the given stretches, one after the other."""
+    return np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
+
+
+def spanning_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links that connect all sets which chains of links connect, each found by an exact comparison."""
+    size = np.array([len(s) for s in sets])
+    names, flat = np.unique(np.concatenate(sets), return_inverse=True)
+    first = np.cumsum(size) - size
+    seen = np.bincount(flat)
+    central = np.add.reduceat(seen[flat] > 1, first) / size
+
+    # Which sets have a shingle in their window: the rarest fifth, and one more.
+    row = np.repeat(np.arange(len(sets)), size)
+    order = np.lexsort((flat, seen[flat], row))
+    inside = np.arange(len(row)) - first[row] <= size[row] * (100 - SIMILAR_PERCENT) // 100
+    window, owner = flat[order[inside]], row[inside]
+    mine = np.searchsorted(owner, np.arange(len(sets) + 1))
+    holder = owner[np.argsort(window, kind="stable")]
+    count = np.bincount(window, minlength=len(names))
+    head = np.cumsum(count) - count
+
+    label, links, home = np.arange(len(sets)), [], None
+    has = np.zeros(len(names), bool)
+    for p in np.argsort(-central, kind="stable"):
+        keys = window[mine[p]:mine[p + 1]]
+        keys = keys[count[keys] > 1]
+        x = np.unique(holder[_places(head[keys], count[keys])])
+        x = x[label[x] != label[p]]
+        if home is not None:
+            x = x[np.abs(home[x] - home[p]) <= (100 - SIMILAR_PERCENT) / 100 + 1e-9]
+        if not len(x):
+            continue
+        own = flat[first[p]:first[p] + size[p]]
+        has[own] = True
+        if home is None:
+            both = np.add.reduceat(has[flat], first, dtype=np.int64)
+            home = 1 - both / (size + size[p] - both)
+        both = np.add.reduceat(has[flat[_places(first[x], size[x])]], np.cumsum(size[x]) - size[x], dtype=np.int64)
+        has[own] = False
+        for y in x[100 * both >= SIMILAR_PERCENT * (size[x] + size[p] - both)]:
+            if label[y] != label[p]:
+                links.append((int(p), int(y)))
+                label[label == label[y]] = label[p]
+    return links
+
+
+def _links(texts: DataFrame, regions: DataFrame) -> DataFrame:
+    """Links ``a, b`` between the texts of each region (node, component)."""
+    def join(table: pa.Table) -> pa.Table:
+        raw, at = column_bytes(table.column("shingles").combine_chunks())
+        node = table.column("node").to_numpy()
+        values = raw.view(np.uint64)
+        found = np.array(spanning_links([values[a // 8:b // 8] for a, b in zip(at[:-1], at[1:], strict=True)]), np.int64).reshape(-1, 2)
+        return pa.table({"a": node[found[:, 0]], "b": node[found[:, 1]]})
+
+    members = texts.join(regions, "node")
+    blocks = members.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    return (members.join(blocks, "component").withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+            .select("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "shingles")
+            .groupBy("component", "i", "j").applyInArrow(join, "a long, b long"))
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -254,24 +297,10 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     near = classes.where("near").select("id", "tag", "node")
     texts = materialize(docs.join(near, ["id", "tag"]).mapInArrow(_sets, "node long, size long, shingles binary").dropDuplicates(["node"]), "near-sets")
 
-    labels = texts.select("node", F.col("node").alias("label"))
-    alone = texts.withColumns({"label": F.col("node"), "home": F.col("node"), "distance": F.lit(0.0)})
-    found = _compare(_meetings(alone, None), texts)
-    homes = found.select(F.col("a").alias("node"), F.col("b").alias("home"), "distance")
-    labels = _relabel(labels, found.where("linked"))
-    pivots = (0, _FIRST_PIVOTS)
-    while True:
-        placed = (texts.join(labels, "node").join(homes, "node", "left")
-                  .withColumns({"home": F.coalesce("home", "node"), "distance": F.coalesce("distance", F.lit(0.0))}))
-        pairs = materialize(_meetings(placed, pivots), "pairs")
-        if pairs.isEmpty():
-            break
-        links = _compare(pairs.where("a <> b"), texts).where("linked")
-        if not links.isEmpty():
-            labels = _relabel(labels, links)
-        if pairs.where("a = b").isEmpty():
-            break
-        pivots = (pivots[1], pivots[1] * 8)
+    ordered = texts.join(_frequent_shingles(texts), "node", "left")
+    regions = connected_components(_meetings(ordered.select("node", "shingles", "frequent")))
+    regions = regions.unionByName(regions.select(F.col("component").alias("node"), "component").distinct())
+    labels = connected_components(_links(texts, regions)).select("node", F.col("component").alias("label"))
 
     grouped = classes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     components = grouped.groupBy("label").agg(F.min("id").alias("component"))

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .textblocks import column_bytes, mix
+
 FLUSH_BYTES = 12 << 20
 #: A task works through its share in so many parts, one after the other.
 PARTS_PER_TASK = 4
@@ -48,8 +50,6 @@ def binary_rows(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
 
 def joined_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """An array<binary> column as one byte array, with each row's offsets in it."""
-    from .textblocks import column_bytes
-
     raw, at = column_bytes(column.flatten())
     sizes = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
     return raw, at[np.concatenate([[0], np.cumsum(sizes)])]
@@ -111,20 +111,39 @@ class Records:
         self.columns = {c: joined(c, kind) for c, kind in columns.items()}
 
 
-def exchange(packed: DataFrame, columns: dict[str, str], answer: Callable[[Records], Iterable[pa.RecordBatch]], schema: str,
-             owner: dict[str, str] = OWNER) -> DataFrame:
-    """Bring each part's records together and return what ``answer`` makes of them."""
+def exchange(packed: DataFrame, columns: dict[str, str], answer: Callable[..., Iterable[pa.RecordBatch]], schema: str | None = None,
+             owner: dict[str, str] = OWNER, reply: tuple | None = None) -> DataFrame:
+    """Bring each part's records together and return what ``answer`` makes of them.
+
+    ``answer(records)`` yields rows of ``schema``. With ``reply``, the arguments of an ``Outbox``,
+    ``answer(records, outbox)`` adds records for a next exchange; a task sends them together.
+    """
+    tasks = part_count(packed) // PARTS_PER_TASK
 
     def receive(batches):
         parts: dict[int, list[dict]] = {}
         for batch in batches:
             for r in batch.to_pylist():
                 parts.setdefault(r["part"], []).append(r)
+        out = Outbox(*reply) if reply else None
         while parts:
-            yield from answer(Records(parts.popitem()[1], columns, owner))
-
-    tasks = part_count(packed) // PARTS_PER_TASK
-    return packed.repartitionById(tasks, (F.col("part") % tasks).cast("int")).mapInArrow(receive, schema)
+            records = Records(parts.popitem()[1], columns, owner)
+            if out is None:
+                yield from answer(records)
+            else:
+                answer(records, out)
+                if out.full():
+                    yield from out.flush()
+        if out:
+            yield from out.flush()
+
+    return (packed.repartitionById(tasks, (F.col("part") % tasks).cast("int"))
+            .mapInArrow(receive, Outbox(*reply).schema if reply else schema))
+
+
+def reply_part(ids: np.ndarray, parts: int) -> np.ndarray:
+    """Answers are few, so they are dealt to whole tasks."""
+    return part_of(mix(ids.view(np.uint64)), parts // PARTS_PER_TASK)
 
 
 def same_owners(owner: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from .documents import join_id
-from .packed import PARTS_PER_TASK, Outbox, Records, binary_rows, exchange, joined_bytes, part_count, part_of, same_owners, sorted_groups
-from .textblocks import Rolling, gram_rows, mix, text_blocks
+from .packed import PARTS_PER_TASK, Outbox, Records, binary_rows, exchange, joined_bytes, part_count, part_of, reply_part, same_owners, sorted_groups
+from .textblocks import Rolling, gram_rows, text_blocks
 
 _PLACE = np.uint64((1 << 28) - 1)
 _CONTEXT = {"anchor": "<u4", "context": "<u4", "start": "<u4", "span": "u1"}
@@ -79,14 +79,12 @@ def _elsewhere(records: Records, order: np.ndarray, heads: np.ndarray, group: np
     return np.diff(np.append(heads, len(order)))[group] > 1, standing
 
 
-def _reply(records: Records, parts: int, chosen: np.ndarray, start: np.ndarray, last: np.ndarray, n_found: int):
+def _reply(records: Records, out: Outbox, parts: int, chosen: np.ndarray, start: np.ndarray, last: np.ndarray, n_found: int) -> None:
     """Send the chosen records' windows back to their documents; those after ``n_found`` are questions."""
     order = np.argsort(records.document[chosen], kind="stable")
     at = chosen[order]
-    out = Outbox(_REPLY)
-    part = part_of(mix(records.owner["id"].view(np.uint64)), parts)
+    part = reply_part(records.owner["id"], parts)
     out.add(records.owner, records.document[at], part[records.document[at]], start=start[at], last=last[at], asked=order >= n_found)
-    yield from out.flush()
 
 
 _ANSWERED = "id long, tag int, found binary, asked binary"
@@ -128,7 +126,7 @@ def repeated_windows(docs: DataFrame, find: Repeats) -> tuple[DataFrame, DataFra
                 yield from out.flush()
         yield from out.flush()
 
-    def compare_contexts(records: Records):
+    def compare_contexts(records: Records, out: Outbox):
         c = records.columns
         order, heads, group = sorted_groups((c["anchor"].astype(np.uint64) << np.uint64(32)) | c["context"])
         partnered, standing = _elsewhere(records, order, heads, group, find.earlier_only)
@@ -138,7 +136,7 @@ def repeated_windows(docs: DataFrame, find: Repeats) -> tuple[DataFrame, DataFra
         several[1:] = anchor[1:] == anchor[:-1]
         several[:-1] |= several[1:]
         found, asked = order[partnered], order[standing & several[group]]
-        yield from _reply(records, parts, np.concatenate([found, asked]), c["start"], c["start"] + c["span"], len(found))
+        _reply(records, out, parts, np.concatenate([found, asked]), c["start"], c["start"] + c["span"], len(found))
 
     def send_windows(batches):
         out = Outbox(_WINDOW)
@@ -154,18 +152,18 @@ def repeated_windows(docs: DataFrame, find: Repeats) -> tuple[DataFrame, DataFra
                 yield from out.flush()
         yield from out.flush()
 
-    def compare_windows(records: Records):
+    def compare_windows(records: Records, out: Outbox):
         order, heads, group = sorted_groups(records.columns["key"])
         found = order[_elsewhere(records, order, heads, group, find.earlier_only)[0]] if len(order) else order
-        yield from _reply(records, parts, found, records.columns["start"], records.columns["start"], len(found))
+        _reply(records, out, parts, found, records.columns["start"], records.columns["start"], len(found))
 
     sent = docs.mapInArrow(send_contexts, Outbox(_CONTEXT).schema)
-    answers = exchange(sent, _CONTEXT, compare_contexts, Outbox(_REPLY).schema)
+    answers = exchange(sent, _CONTEXT, compare_contexts, reply=(_REPLY,))
     contexts = materialize(exchange(answers, _REPLY, _by_document, _ANSWERED), "repeated-contexts")
     # Both uses of the texts need them by id and tag, so Spark shuffles them once.
     texts = docs.repartition(parts // PARTS_PER_TASK, "id", "tag")
     asking = texts.join(contexts.where("octet_length(asked) > 0").select("id", "tag", F.array("asked").alias("asked")), ["id", "tag"])
-    answers = exchange(asking.mapInArrow(send_windows, Outbox(_WINDOW).schema), _WINDOW, compare_windows, Outbox(_REPLY).schema)
+    answers = exchange(asking.mapInArrow(send_windows, Outbox(_WINDOW).schema), _WINDOW, compare_windows, reply=(_REPLY,))
     windows = exchange(answers, _REPLY, _by_document, _ANSWERED)
     found = contexts.unionByName(windows).groupBy("id", "tag").agg(F.collect_list("found").alias("found"))
     return texts, found

@@ -62,8 +62,12 @@ def sensor_histogram(clean: DataFrame, sensors: list[str], bins: int = 50) -> Da
 
 
 def hourly_rollup(clean: DataFrame, sensors: list[str]) -> DataFrame:
-    """Hourly means per pump and the count of failure readings in each hour."""
-    return (clean.groupBy(PUMP, F.date_trunc("hour", F.col(TS)).alias("hour_start"))
+    """Hourly means per pump and the count of failure readings in each hour.
+
+    The hour is cut off in wall-clock time, so no session time zone can move it.
+    """
+    past_hour = F.make_dt_interval(mins=F.minute(TS), secs=F.expr(f"extract(SECOND FROM {TS})"))
+    return (clean.groupBy(PUMP, (F.col(TS) - past_hour).alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_if(is_failure(STATUS)).cast("bigint").alias("broken_rows"),
                  *[F.avg(c).alias(c) for c in sensors]))

@@ -82,7 +82,7 @@ def approx_minority_knn(rows: DataFrame, k: int = 3, bucket_length: float = 4.0,
 
     Each of ``tables`` hash functions floors the projection on a seeded random
     unit vector by ``bucket_length``; rows sharing a bucket are compared exactly
-    (a large bucket is cut into blocks of ``block_rows``). Candidates from all
+    (a large bucket is cut into blocks of ``block_rows``, and every pair of its blocks is compared). Candidates from all
     tables are merged and the best ``k`` kept, so every reported distance is exact
     but a true neighbour in no shared bucket may be missed.
     """
@@ -97,11 +97,12 @@ def approx_minority_knn(rows: DataFrame, k: int = 3, bucket_length: float = 4.0,
               .select("row_id", "features", F.posexplode(F.col("_h")).alias("_t", "_hv"))
               .select("row_id", "features", "_t", vector_to_array("_hv")[0].alias("_bucket")))
     sizes = hashed.groupBy("_t", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    with_blocks = hashed.join(sizes, ["_t", "_bucket"]).withColumn(
-        "_blk", F.pmod(F.xxhash64("row_id"), F.greatest(F.lit(1), F.ceil(F.col("_n") / block_rows))))
-    g = with_blocks.select("row_id", "features", "_t", "_bucket", "_blk")
-    g2 = g.select(F.col("row_id").alias("ref_id"), F.col("features").alias("ref_features"),
-                  F.col("_t").alias("_rt"), F.col("_bucket").alias("_rbucket"), F.col("_blk").alias("_rblk"))
-    cands = (g.groupBy("_t", "_bucket", "_blk").cogroup(g2.groupBy("_rt", "_rbucket", "_rblk"))
+    blocks = F.ceil(F.col("_n") / block_rows)
+    cut = hashed.join(sizes, ["_t", "_bucket"]).select(
+        "row_id", "features", "_t", "_bucket", F.pmod(F.xxhash64("row_id"), blocks).alias("_blk"),
+        F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("_other"))
+    ref = cut.select(F.col("row_id").alias("ref_id"), F.col("features").alias("ref_features"), F.col("_t").alias("_rt"),
+                     F.col("_bucket").alias("_rbucket"), F.col("_other").alias("_rblk"), F.col("_blk").alias("_rother"))
+    cands = (cut.groupBy("_t", "_bucket", "_blk", "_other").cogroup(ref.groupBy("_rt", "_rbucket", "_rblk", "_rother"))
              .applyInPandas(_block_topk(k), KNN_SCHEMA))
     return _best_k(cands, k)

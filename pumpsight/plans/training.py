@@ -80,9 +80,16 @@ def training_rows(clean: CleanTable, feats: DataFrame, scaler: ScalerStats) -> D
                                             scaled_feature_array(scaler).alias("features"))
 
 
+def _table_version(spark: SparkSession, base_dir: str) -> tuple:
+    """Changes when a file of the readings table is added, removed or rewritten; reads no column."""
+    files = spark.read.parquet(f"{base_dir}/pump_readings.parquet").select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return tuple(files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first())
+
+
 def prepare_training(spark: SparkSession, base_dir: str, seed: int = SEED) -> TrainingData:
-    """Build (once per session and folder) every stage of training preparation."""
-    key = (spark.sparkContext.applicationId, base_dir.rstrip("/"), seed)
+    """Build every stage of training preparation, once per session and state of the readings table."""
+    key = (spark.sparkContext.applicationId, base_dir.rstrip("/"), seed, *_table_version(spark, base_dir))
     if key in _PREPARED:
         return _PREPARED[key]
     clean = clean_table(spark, base_dir)
@@ -227,7 +234,7 @@ def run_search(spark: SparkSession, base_dir: str, method: str = "bayes", trials
         means = scorer.mean_f1(cands)
         tried = list(zip(cands, means))
     else:
-        tried = bayes_search(space_candidates(), scorer.mean_f1, trials, 8, parallelism, d.seed)
+        tried = bayes_search(space_candidates(), scorer.mean_f1, trials, seed=d.seed)
     per_fold = scorer.scores([c for c, _ in tried])
     best = _best_index([s for _, s in tried])
     model = fit_classifier(d.split.filter(F.col("split") == "train"), tried[best][0], d.seed)
@@ -402,7 +409,7 @@ def leakage_free_evaluation_job(spark: SparkSession, base_dir: str, seed: int =
         eval_pcs = folded.filter(F.col("fold") == f).select("row_id", "label", *fold_pca.projection("features"))
         pairs.append((fit_pcs, eval_pcs))
     scorer = FoldScorer(None, 3, parallelism, seed, pairs=pairs)
-    tried = bayes_search(space_candidates(), scorer.mean_f1, trials, 8, parallelism, seed)
+    tried = bayes_search(space_candidates(), scorer.mean_f1, trials, seed=seed)
     best = tried[_best_index([s for _, s in tried])][0]
     train_pcs, pca = _resample_and_reduce(train_rows, seed, "lf-train")
     model = fit_classifier(train_pcs, best, seed)

@@ -120,3 +120,17 @@ def test_pre_failure_drift_against_pandas(spark):
             assert row.window_mean == pytest.approx(mean, nan_ok=True)
             if sd and sd > 0 and not pd.isna(mean):
                 assert row.drift == pytest.approx((mean - m) / sd, rel=1e-6)
+
+
+def test_hours_keep_wall_clock_time(spark):
+    from pumpsight.operators.explore import hourly_rollup
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = spark.sql("SELECT 1L AS pump_id, TIMESTAMP_NTZ'2025-03-09 02:30:15.5' AS ts, 'NORMAL' AS machine_status, 1.0D AS s")
+        out = hourly_rollup(rows, ["s"])
+        assert dict(out.dtypes)["hour_start"] == "timestamp_ntz"
+        assert str(out.first().hour_start) == "2025-03-09 02:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -231,3 +231,15 @@ def test_approximate_samplers_within_error_bounds(spark):
     m = data.undersampled.count()
     test = S.approx_train_test_split(data.undersampled).filter("split = 'test'").count()
     assert abs(test - 0.3 * m) <= 3 * math.sqrt(0.21 * m) + 1
+
+
+def test_approximate_neighbours_in_large_buckets(spark):
+    random = np.random.default_rng(9)
+    points = random.normal(0, 1, (1500, 6))
+    rows = spark.createDataFrame([(i, 1, [float(x) for x in p]) for i, p in enumerate(points)],
+                                 "row_id long, label int, features array<double>")
+    near = {(r.row_id, r.neighbour_id) for r in approx_minority_knn(rows, 3, block_rows=200).collect()}
+    d2 = ((points[:, None] - points[None]) ** 2).sum(2)
+    np.fill_diagonal(d2, np.inf)
+    true = {(i, int(j)) for i, order in enumerate(d2.argsort(1)[:, :3]) for j in order}
+    assert len(near & true) >= 0.9 * len(true)

@@ -1,8 +1,8 @@
 """Write a corpus as compressed token ids and read it back.
 
 Documents are tokenised whole, each followed by an end id, and written in ascending doc_id
-order. One pass counts all ids; the counts give a canonical Huffman code of at most 16 bits.
-A second pass writes the files:
+order. Their plain ids go to a work table first, so that no text is tokenised twice. Counts of
+all ids give a canonical Huffman code of at most 16 bits, in which the files are written:
 
 ``codebook``  Parquet, one row per used id: ``id, length``. The codes follow from the lengths.
 ``blocks``    Parquet, one row per block of whole documents: ``part`` and ``block`` give the
@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,7 @@ class WordTokenizer:
     """Token ids of whole blocks of text, by way of a table of the words seen so far."""
 
     def __init__(self, definition: str, end_id: int):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has given the other cores to other tasks
         from tokenizers import Tokenizer
 
         self.tokenizer, self.end_id = Tokenizer.from_str(definition), end_id
@@ -56,15 +58,15 @@ class WordTokenizer:
         self.ids, self.start, self.size = np.array([self.end_id], np.uint32), np.zeros(1, np.int64), np.ones(1, np.int64)
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+        """Add new words, given in the order of their hashes."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         size = np.fromiter(map(len, found), np.int64, len(found))
-        fresh = np.concatenate([np.asarray(x, np.uint32) for x in found])
-        entry = len(self.size) + np.arange(len(found))
+        at = np.searchsorted(self.known, hashes)
+        self.known = np.insert(self.known, at, hashes)
+        self.entry = np.insert(self.entry, at, len(self.size) + np.arange(len(found)))
         self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(size) - size])
-        self.ids, self.size = np.concatenate([self.ids, fresh]), np.concatenate([self.size, size])
-        known, entries = np.concatenate([self.known, hashes]), np.concatenate([self.entry, entry])
-        order = np.argsort(known, kind="stable")
-        self.known, self.entry = known[order], entries[order]
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, size.sum())])
+        self.size = np.concatenate([self.size, size])
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the block, and how many each row has."""
@@ -98,20 +100,43 @@ def _word_tokenizer(definition: str, end_id: int) -> WordTokenizer:
     return _tokenizers[key]
 
 
-def count_ids(docs: DataFrame, definition: str, end_id: int = END_ID) -> np.ndarray:
+_BLOCK = "part long, block long, before long, n_ids long, doc_ids binary, counts binary"
+
+
+def tokenise(docs: DataFrame, definition: str, end_id: int = END_ID) -> DataFrame:
+    """Blocks of whole documents in ascending doc_id order, with plain ``ids`` (uint32)."""
+
+    def encode(batches):
+        part, block, before = TaskContext.get().partitionId(), 0, 0
+        for rows, data, offsets in text_blocks(batches, block_bytes=BLOCK_IDS * 3):
+            ids, counts = _word_tokenizer(definition, end_id).encode(data, offsets)
+            doc_ids = rows.column("id").to_numpy(zero_copy_only=False).astype("<i8").tobytes()
+            yield pa.record_batch([pa.array([part]), pa.array([block]), pa.array([before]), pa.array([len(ids)]), pa.array([doc_ids]),
+                                   pa.array([counts.astype("<u4").tobytes()]), pa.array([ids.astype("<u4").tobytes()])],
+                                  ["part", "block", "before", "n_ids", "doc_ids", "counts", "ids"])
+            block, before = block + 1, before + len(ids)
+
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = ["id", F.xxhash64("text")]
+    return (docs.select(join_id().alias("id"), "text").repartitionByRange(parts, *order).sortWithinPartitions(*order)
+            .mapInArrow(encode, f"{_BLOCK}, ids binary"))
+
+
+def count_ids(blocks: DataFrame) -> np.ndarray:
     """How often each id occurs; as many numbers as the vocabulary has ids."""
 
     def count(batches):
         total = np.zeros(0, np.int64)
-        for _, data, offsets in text_blocks(batches):
-            seen = np.bincount(_word_tokenizer(definition, end_id).encode(data, offsets)[0])
-            if len(seen) > len(total):
-                total, seen = seen, total
-            total[:len(seen)] += seen
+        for batch in batches:
+            for ids in batch.column("ids"):
+                seen = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
+                if len(seen) > len(total):
+                    total, seen = seen, total
+                total[:len(seen)] += seen
         used = np.flatnonzero(total)
         yield pa.record_batch([pa.array(used), pa.array(total[used])], ["id", "n"])
 
-    rows = docs.select("text").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
+    rows = blocks.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
     counts = np.zeros(max((r.id for r in rows), default=0) + 1, np.int64)
     for r in rows:
         counts[r.id] = r.n
@@ -123,27 +148,21 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     spark = docs.sparkSession
     with open(tokenizer_path, encoding="utf-8") as f:
         definition = f.read()
-    lengths = huffman.code_lengths(count_ids(docs, definition, end_id))
+    work = fresh_work_dir(spark, "plain-ids")
+    tokenise(docs, definition, end_id).write.option("compression", "zstd").parquet(work)
+    plain = spark.read.parquet(work)
+    lengths = huffman.code_lengths(count_ids(plain))
     codes = huffman.canonical_codes(lengths)
     used = np.flatnonzero(lengths)
     spark.createDataFrame([(int(i), int(lengths[i])) for i in used], "id int, length int").coalesce(1).write.parquet(f"{folder}/codebook")
 
-    def encode(batches):
-        part, block, before = TaskContext.get().partitionId(), 0, 0
-        for rows, data, offsets in text_blocks(batches, block_bytes=BLOCK_IDS * 3):
-            ids, counts = _word_tokenizer(definition, end_id).encode(data, offsets)
-            bits, runs = huffman.encode(ids, codes, lengths)
-            doc_ids = rows.column("id").to_numpy(zero_copy_only=False).astype("<i8").tobytes()
-            yield pa.record_batch([pa.array([part]), pa.array([block]), pa.array([before]), pa.array([len(ids)]), pa.array([doc_ids]),
-                                   pa.array([counts.astype("<u4").tobytes()]), pa.array([bits]), pa.array([runs])],
-                                  ["part", "block", "before", "n_ids", "doc_ids", "counts", "bits", "runs"])
-            block, before = block + 1, before + len(ids)
+    def compress(batches):
+        for batch in batches:
+            coded = [huffman.encode(np.frombuffer(ids.as_buffer(), "<u4"), codes, lengths) for ids in batch.column("ids")]
+            yield pa.record_batch([*batch.columns[:-1], pa.array([b for b, _ in coded], pa.binary()), pa.array([r for _, r in coded], pa.binary())],
+                                  [*batch.schema.names[:-1], "bits", "runs"])
 
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = ["id", F.xxhash64("text")]
-    (docs.select(join_id().alias("id"), "text").repartitionByRange(parts, *order).sortWithinPartitions(*order)
-     .mapInArrow(encode, "part long, block long, before long, n_ids long, doc_ids binary, counts binary, bits binary, runs binary")
-     .write.parquet(f"{folder}/blocks"))
+    plain.mapInArrow(compress, f"{_BLOCK}, bits binary, runs binary").write.parquet(f"{folder}/blocks")
 
 
 def read_token_files(spark: SparkSession, folder: str, digests: bool = False) -> DataFrame:

@@ -1,26 +1,19 @@
-"""Boosted-tree failure classifier on the principal components, and its tuning.
+"""Boosted-tree failure classifier on the principal components, and its candidates.
 
 Fitting uses Spark ML's ``GBTClassifier`` (logistic loss), with the positive
-weight carried in a weight column. Tuning scores candidates by positive-class
-F1 over stratified folds; the fits of different candidates and folds are
-independent Spark jobs and run concurrently from a small thread pool, which is
-how Spark ML's own ``CrossValidator`` parallelises.
+weight carried in a weight column.
 """
 
 from __future__ import annotations
 
 import itertools
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
-import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.metrics import confusion_counts
-
 PCS = ["pc1", "pc2", "pc3"]
 DEFAULT_SEED = 42
 
@@ -77,35 +70,3 @@ def predict(model: GBTClassificationModel, df: DataFrame, keep: list[str]) -> Da
     prob = vector_to_array("probability")[1]
     return scored.select(*keep, prob.alias("probability"),
                          (prob > 0.5).cast("int").alias("broken_pred"))
-
-
-def f1_score(pred: DataFrame) -> tuple[float, int]:
-    """(positive-class F1, rows) of a frame with ``label`` and ``broken_pred``."""
-    r = pred.agg(*confusion_counts(F.col("label"), F.col("broken_pred"))).first()
-    tp, fp, fn, tn = r["tp"], r["fp"], r["fn"], r["tn"]
-    den = 2 * tp + fp + fn
-    return (2.0 * tp / den if den else 0.0), int(tp + fp + fn + tn)
-
-
-def fold_scores(folded: DataFrame, cands: list[Candidate], folds: int = 3, parallelism: int = 8,
-                seed: int = DEFAULT_SEED) -> list[list[tuple[float, int, int]]]:
-    """For each candidate, per fold: (F1 on the fold, rows fitted, rows scored)."""
-    sizes = {r["fold"]: r["n"] for r in folded.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
-    total = sum(sizes.values())
-
-    def run(job):
-        ci, f = job
-        model = fit_classifier(folded.filter(F.col("fold") != f), cands[ci], seed)
-        score, n = f1_score(predict(model, folded.filter(F.col("fold") == f), ["label"]))
-        return ci, f, (score, total - sizes.get(f, 0), n)
-
-    jobs = [(ci, f) for ci in range(len(cands)) for f in range(folds)]
-    out = [[None] * folds for _ in cands]
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        for ci, f, res in pool.map(run, jobs):
-            out[ci][f] = res
-    return out
-
-
-def mean_f1(scores: list[tuple[float, int, int]]) -> float:
-    return float(np.mean([s[0] for s in scores]))

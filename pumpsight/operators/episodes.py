@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import (NORMAL_STATUS, OPERATIONAL_HR, PUMP, RECOVERING_STATUS, STATUS,
-                                 TS, hours_between, is_failure, minutes_between)
+from ..functions.columns import (FAILURE_STATUS, NORMAL_STATUS, OPERATIONAL_HR, PUMP, RECOVERING_STATUS, STATUS,
+                                 TS, hours_between, is_failure, micros_between, minutes_between)
 from .joins import join_small
 from ..session import materialize
 from .ordered import BUCKET, DEFAULT_BUCKET_ROWS, add_time_buckets, fill_gaps, with_previous
@@ -144,3 +144,26 @@ def pre_failure_drift(clean: DataFrame, episodes: DataFrame, sensors: list[str],
                          F.when(F.col("baseline_sd") > 0, F.col("baseline_sd")))
     return long.select(PUMP, "episode", "sensor", F.col("window_rows").cast("bigint"), "window_mean",
                        "baseline_mean", "baseline_sd", drift.alias("drift"))
+
+
+def down_times(timeline: DataFrame, target_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Observed time, down time (microseconds) and number of down stretches per pump.
+
+    A pump is down from a 'BROKEN' row until its next 'NORMAL' row, or else its last
+    row. Only rows of these two statuses change that state: the time after each
+    'BROKEN' one, up to the next of them, is down time.
+    """
+    events = materialize(timeline.filter(F.col(STATUS).isin(FAILURE_STATUS, NORMAL_STATUS))
+                         .select(PUMP, TS, is_failure(STATUS).alias("_b")), "status-events")
+    was_down = F.coalesce(F.col("prev_b"), F.lit(False))
+    per_pump = (with_previous(events.withColumn("_at", F.col(TS)), ["_b", "_at"], PUMP, TS, "prev", target_rows)
+                .groupBy(PUMP)
+                .agg(F.count_if(F.col("_b") & ~was_down).alias("failures"),
+                     F.sum(F.when(was_down, micros_between("prev_at", TS))).alias("_down"),
+                     F.max_by(F.struct("_b", TS), TS).alias("_last")))
+    span = timeline.groupBy(PUMP).agg(F.min(TS).alias("_t0"), F.max(TS).alias("_t1"))
+    still_down = F.when(F.col("_last._b"), micros_between(f"_last.{TS}", "_t1"))
+    return span.join(per_pump, PUMP, "left").select(
+        PUMP, micros_between("_t0", "_t1").alias("observed_us"),
+        (F.coalesce("_down", F.lit(0)) + F.coalesce(still_down, F.lit(0))).alias("down_us"),
+        F.coalesce("failures", F.lit(0)).alias("failures"))

@@ -24,28 +24,39 @@ from .joins import join_small
 BUCKET = "_bucket"
 #: Rows per time bucket; a bucket is one window partition inside one task.
 DEFAULT_BUCKET_ROWS = 1_000_000
+#: Time slots in which the readings of busy pumps are counted: an hour, a minute, a second, a millisecond.
+SLOT_MICROS = (3_600_000_000, 60_000_000, 1_000_000, 1_000)
 
 
 def add_time_buckets(df: DataFrame, key: str = PUMP, order: str = TS,
                      target_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
-    """Add ``_bucket``: equal-width time slices per key, sized to ~``target_rows`` rows.
+    """Add ``_bucket``: consecutive time slices per key, each of at most twice ``target_rows`` rows.
 
-    The width is ``span * target_rows / rows`` of each key, so a pump with a high
-    reading rate gets narrow buckets and a quiet one a single bucket. A frame
-    that already carries ``_bucket`` is returned unchanged, so chained scans
+    Keys within the target form one bucket. For the others, rows are counted per
+    time slot, and a running sum over these counts cuts the slots into buckets, so
+    neither a burst nor a stray time far from the rest makes a bucket overflow.
+    Slots are hours, or the first shorter unit in which none exceeds the target. A
+    frame that already carries ``_bucket`` is returned unchanged, so chained scans
     share one bucketing.
     """
     if BUCKET in df.columns:
         return df
-    stats = (df.groupBy(key)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_t0"),
-                  F.max(order).alias("_t1")))
-    span = micros_between("_t0", "_t1").cast("double") + F.lit(1.0)
-    width = F.greatest(F.ceil(span * F.lit(float(target_rows)) / F.col("_n")), F.lit(1))
-    stats = stats.select(key, "_t0", width.cast("long").alias("_width"))
-    joined = join_small(df, stats, key, "left")
-    bucket = F.floor(micros_between("_t0", order) / F.col("_width")).cast("long")
-    return joined.withColumn(BUCKET, bucket).drop("_t0", "_width")
+    busy = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+            .filter(F.col("_n") > target_rows).select(key))
+    if busy.isEmpty():
+        return df.withColumn(BUCKET, F.lit(0).cast("long"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    for width in SLOT_MICROS:
+        slot = F.floor(micros_between(epoch, F.col(order)) / F.lit(width)).cast("long")
+        counts = (join_small(df.select(key, slot.alias("_slot")), busy, key, "inner")
+                  .groupBy(key, "_slot").agg(F.count(F.lit(1)).alias("_n")))
+        if counts.filter(F.col("_n") > target_rows).isEmpty():
+            break
+    before = Window.partitionBy(key).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    rows_before = F.coalesce(F.sum("_n").over(before), F.lit(0))
+    buckets = counts.select(key, "_slot", F.floor(rows_before / F.lit(target_rows)).cast("long").alias(BUCKET))
+    return (join_small(df.withColumn("_slot", slot), buckets, [key, "_slot"], "left")
+            .select(*df.columns, F.coalesce(F.col(BUCKET), F.lit(0)).alias(BUCKET)))
 
 
 def fill_gaps(df: DataFrame, columns: list[str], key: str = PUMP, order: str = TS,

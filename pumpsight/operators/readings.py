@@ -17,26 +17,25 @@ from ..functions.columns import (PUMP, READING_ID, SENSOR_COLUMNS, STATUS, TS,
                                  micros_between, nan_to_null)
 from .joins import join_small
 
-LATEST_COLUMNS = [READING_ID, PUMP, TS, "ingested_at", *SENSOR_COLUMNS, STATUS]
-
-
-def latest_readings(readings: DataFrame) -> DataFrame:
+def latest_readings(readings: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One current row per (pump_id, ts); rows with a NULL ts are left out.
 
+    ``columns`` names the sensors and status a job needs (default: all of them);
+    the others are neither read nor shuffled. Ids and times always stay.
+
     A single aggregation keeps the maximum of ``(ingested_at, reading_id, ...)``
     per key; Spark combines partial maxima before the shuffle, so repeated
     deliveries cost little, and the key is fine-grained enough that a busy
     pump spreads over all reducers. NaN sensor values become NULL.
     """
-    payload = F.struct(F.col("ingested_at"), F.col(READING_ID),
-                       *[F.col(c) for c in SENSOR_COLUMNS], F.col(STATUS))
+    columns = [*SENSOR_COLUMNS, STATUS] if columns is None else columns
+    payload = F.struct("ingested_at", READING_ID, *columns)
     kept = (readings.filter(F.col(TS).isNotNull())
             .groupBy(PUMP, TS).agg(F.max(payload).alias("_r")))
     return kept.select(
         F.col(f"_r.{READING_ID}").alias(READING_ID), F.col(PUMP), F.col(TS),
         F.col("_r.ingested_at").alias("ingested_at"),
-        *[nan_to_null(f"_r.{c}").alias(c) for c in SENSOR_COLUMNS],
-        F.col(f"_r.{STATUS}").alias(STATUS))
+        *[(F.col(f"_r.{c}") if c == STATUS else nan_to_null(f"_r.{c}")).alias(c) for c in columns])
 
 
 def null_ts_readings(readings: DataFrame) -> DataFrame:

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import LABEL, OPERATIONAL_HR, PUMP, SENSOR_COLUMNS, STATUS, TS, is_failure
+from ..functions.columns import (LABEL, OPERATIONAL_HR, PUMP, SENSOR_COLUMNS, STANDARD_STATUSES, STATUS, TS,
+                                 is_failure)
 from ..operators.cleaning import (CleanTable, clean_readings, failure_snapshot, feature_table,
                                   order_by_time, with_operational_hours)
 from ..operators.episodes import (failure_episodes, pre_failure_drift, pre_failure_readings, reading_gaps,
                                   recovery_durations, tag_runs)
 from ..operators.explore import failure_overlay, hourly_rollup, sensor_histogram
-from ..operators.ordered import DEFAULT_BUCKET_ROWS
+from ..operators.encoding import one_hot
+from ..operators.ordered import DEFAULT_BUCKET_ROWS, fill_gaps
 from ..operators.scaling import apply_scaler, fit_scaler
+from ..session import fresh_work_dir
 from .current import FORWARD_FILL_SQL, LATEST_READINGS_SQL, NULL_PROFILE_SQL, written_current_readings
 
 
@@ -29,8 +32,26 @@ def clean_table(spark: SparkSession, base_dir: str, max_null_share: float = 0.5,
 
 
 def clean_readings_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Bronze to silver, ordered by reading time then pump."""
-    return order_by_time(clean_table(spark, base_dir).df)
+    """Bronze to silver: write the clean table, its failure subset and the kept sensor
+    list; return the clean table ordered by reading time, then pump."""
+    out = fresh_work_dir(spark, "clean-tables")
+    write_clean_tables(spark, base_dir, out)
+    return order_by_time(spark.read.parquet(f"{out}/clean").drop("reading_date"))
+
+
+def status_indicators_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean readings with one 0/1 column per standard status in place of the status text."""
+    return one_hot(clean_table(spark, base_dir).df, STATUS, values=sorted(STANDARD_STATUSES))
+
+
+def filled_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clean table's status column, without reading or filling any sensor."""
+    return fill_gaps(written_current_readings(spark, base_dir, [STATUS]).drop("ingested_at"), [STATUS])
+
+
+def status_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Filled status and operating hours of every current reading."""
+    return with_operational_hours(filled_status(spark, base_dir))
 
 
 def write_clean_tables(spark: SparkSession, base_dir: str, out_dir: str) -> list[str]:
@@ -40,9 +61,10 @@ def write_clean_tables(spark: SparkSession, base_dir: str, out_dir: str) -> list
     prune files; the sensor list is stored so scoring replays the same columns.
     """
     clean = clean_table(spark, base_dir)
-    (clean.df.withColumn("reading_date", F.to_date(TS))
+    (clean.df.withColumn("reading_date", F.to_date(TS)).repartitionByRange("reading_date", TS)
      .write.mode("errorifexists").partitionBy("reading_date").parquet(f"{out_dir}/clean"))
-    (clean.df.filter(is_failure(STATUS)).orderBy(TS, PUMP)
+    written = spark.read.parquet(f"{out_dir}/clean").drop("reading_date")
+    (written.filter(is_failure(STATUS)).orderBy(TS, PUMP)
      .write.mode("errorifexists").parquet(f"{out_dir}/failures"))
     (spark.createDataFrame([(clean.kept_sensors,)], "kept_sensors array<string>")
      .coalesce(1).write.mode("errorifexists").json(f"{out_dir}/kept_sensors"))
@@ -92,14 +114,12 @@ def hourly_rollup_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def failure_episodes_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Consecutive failure readings grouped into episodes per pump."""
-    clean = clean_table(spark, base_dir)
-    return failure_episodes(tag_runs(with_operational_hours(clean.df)))
+    return failure_episodes(tag_runs(status_timeline(spark, base_dir)))
 
 
 def recovery_durations_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Time each pump spent recovering after each failure episode."""
-    clean = clean_table(spark, base_dir)
-    tagged = tag_runs(with_operational_hours(clean.df))
+    tagged = tag_runs(status_timeline(spark, base_dir))
     return recovery_durations(tagged, failure_episodes(tagged))
 
 
@@ -119,7 +139,7 @@ def pre_failure_drift_job(spark: SparkSession, base_dir: str, window_hours: int
 
 def reading_gaps_job(spark: SparkSession, base_dir: str, factor: float = 5.0) -> DataFrame:
     """Silences much longer than the pump's usual reading interval."""
-    return reading_gaps(written_current_readings(spark, base_dir), factor)
+    return reading_gaps(written_current_readings(spark, base_dir, []), factor)
 
 
 # ---------------------------------------------------------------------------

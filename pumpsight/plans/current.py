@@ -10,24 +10,30 @@ from ..operators.explore import approx_sensor_quantiles, sensor_profile_per_pump
 from ..operators.ordered import DEFAULT_BUCKET_ROWS, fill_gaps
 from ..operators.readings import (add_operational_hours, latest_readings, null_profile,
                                   null_ts_readings)
-from ..session import materialize
+from ..session import fresh_work_dir, materialize
 from ..sources.tables import read_readings
 
 
-def current_readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current readings (one row per pump and time) from the raw deliveries."""
-    return latest_readings(read_readings(spark, base_dir))
+def current_readings(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Current readings (one row per pump and time) from the raw deliveries, with the
+    sensors and status in ``columns`` (default: all)."""
+    return latest_readings(read_readings(spark, base_dir), columns)
 
 
-def written_current_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+def written_current_readings(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
     """Current readings written once to the shared work folder, for jobs that scan
     them more than once (bucket statistics, then the ordered scan itself)."""
-    return materialize(current_readings(spark, base_dir), "current-readings")
+    return materialize(current_readings(spark, base_dir, columns), "current-readings")
 
 
 def latest_readings_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Resolve redeliveries and corrections into one current row per pump and time."""
-    return current_readings(spark, base_dir)
+    """Resolve redeliveries and corrections into one current row per pump and time.
+
+    Writes the table and, beside it, the readings without a time; returns the table.
+    """
+    out = fresh_work_dir(spark, "latest-readings")
+    write_current_readings(spark, base_dir, f"{out}/current", f"{out}/null_ts")
+    return spark.read.parquet(f"{out}/current")
 
 
 def write_current_readings(spark: SparkSession, base_dir: str, out_path: str,
@@ -37,8 +43,8 @@ def write_current_readings(spark: SparkSession, base_dir: str, out_path: str,
     read co-located rows."""
     raw = read_readings(spark, base_dir)
     cur = latest_readings(raw)
-    n = partitions or spark.sparkContext.defaultParallelism
-    (cur.repartition(n, PUMP, TS).sortWithinPartitions(PUMP, TS)
+    by_key = cur.repartitionByRange(partitions, PUMP, TS) if partitions else cur.repartitionByRange(PUMP, TS)
+    (by_key.sortWithinPartitions(PUMP, TS)
      .write.mode("errorifexists").parquet(out_path))
     null_ts_readings(raw).write.mode("errorifexists").parquet(null_ts_path)
 
@@ -72,13 +78,13 @@ def backward_fill_job(spark: SparkSession, base_dir: str,
 
 def operational_hours_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hours each pump has run since its first reading, counted in whole minutes."""
-    cur = written_current_readings(spark, base_dir).select(PUMP, TS, READING_ID)
+    cur = written_current_readings(spark, base_dir, []).select(PUMP, TS, READING_ID)
     return add_operational_hours(cur, PUMP, TS, "operational_hr")
 
 
 def status_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings per pump and status text (as written), with their time range."""
-    cur = current_readings(spark, base_dir)
+    cur = current_readings(spark, base_dir, [STATUS])
     return (cur.groupBy(PUMP, STATUS)
             .agg(F.count(F.lit(1)).alias("rows"), F.min(TS).alias("first_ts"),
                  F.max(TS).alias("last_ts")))

@@ -6,19 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import PUMP, READING_ID, SENSOR_COLUMNS, STATUS, TS, nan_to_null
-from ..operators.merge import keep_newest, upsert
-from ..sources.exports import parse_export_lines, rejected_rows, valid_rows
+from ..operators.merge import keep_newest, read_current, upsert
+from ..session import fresh_work_dir
+from ..sources.exports import parse_export_lines, rejected_rows, valid_rows, write_export_tables
 from ..sources.tables import read_export_lines, read_readings
 from .current import LATEST_READINGS_SQL, current_readings, nan_test_sql
 
 MERGED_COLUMNS = [PUMP, TS, "source", READING_ID, "file_id", "arrived_at", *SENSOR_COLUMNS, STATUS]
 
 
-def ingest_export_files_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def export_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed readings from every valid gateway export line."""
     return valid_rows(parse_export_lines(read_export_lines(spark, base_dir)))
 
 
+def ingest_export_files_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the valid gateway export lines as typed readings and quarantine the others;
+    return the typed readings."""
+    out = fresh_work_dir(spark, "export-tables")
+    write_export_tables(read_export_lines(spark, base_dir), out)
+    return spark.read.parquet(f"{out}/readings")
+
+
 def export_line_errors_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every rejected export line with the first reason it fails."""
     return rejected_rows(parse_export_lines(read_export_lines(spark, base_dir)))
@@ -26,7 +35,7 @@ def export_line_errors_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def export_reconcile_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Compare recovered export readings with the stream's current readings."""
-    exports = ingest_export_files_job(spark, base_dir)
+    exports = export_readings(spark, base_dir)
     newest = keep_newest(exports, [PUMP, TS], ["uploaded_at", "file_id", "line_no"])
     cur = current_readings(spark, base_dir).select(
         PUMP, TS, F.lit(True).alias("_in_stream"),
@@ -50,7 +59,7 @@ def merge_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
                       F.col("ingested_at").alias("arrived_at"),
                       *[nan_to_null(c).alias(c) for c in SENSOR_COLUMNS], F.col(STATUS),
                       F.lit(None).cast("int").alias("line_no")))
-    exports = (ingest_export_files_job(spark, base_dir)
+    exports = (export_readings(spark, base_dir)
                .select(PUMP, TS, F.lit("export").alias("source"),
                        F.lit(None).cast("bigint").alias(READING_ID), "file_id",
                        F.col("uploaded_at").alias("arrived_at"), *SENSOR_COLUMNS, STATUS, "line_no"))
@@ -64,9 +73,11 @@ def merge_order() -> list:
 
 
 def merge_readings_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One current row per (pump_id, ts) from stream and export candidates; newest arrival wins."""
-    merged = keep_newest(merge_candidates(spark, base_dir), [PUMP, TS], merge_order())
-    return merged.select(*MERGED_COLUMNS)
+    """Upsert stream and export candidates into a new readings table, one row per
+    (pump_id, ts), the newest arrival winning; return the table."""
+    out = fresh_work_dir(spark, "merged-readings")
+    merge_readings_into(spark, base_dir, out)
+    return read_current(spark, out).select(*MERGED_COLUMNS)
 
 
 def merge_readings_into(spark: SparkSession, base_dir: str, target_dir: str) -> str:

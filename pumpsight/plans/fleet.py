@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import (PUMP, READING_ID, SENSOR_COLUMNS, STANDARD_STATUSES, STATUS, TS,
                                  hours_between, is_failure)
+from ..operators.episodes import down_times
 from ..operators.joins import join_small
 from ..sources.tables import read_pumps, read_readings
-from .current import LATEST_READINGS_SQL, current_readings, nan_test_sql
+from .clean import filled_status
+from .current import FORWARD_FILL_SQL, LATEST_READINGS_SQL, current_readings, nan_test_sql
 
 
 def failures_by_site_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -18,7 +20,7 @@ def failures_by_site_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
     Readings are first reduced to one row per pump, so only that small table
     meets the registry; pumps missing from the registry form the NULL group.
     """
-    per_pump = (current_readings(spark, base_dir).groupBy(PUMP)
+    per_pump = (current_readings(spark, base_dir, [STATUS]).groupBy(PUMP)
                 .agg(F.count(F.lit(1)).alias("_rows"),
                      F.count_if(is_failure(STATUS)).alias("_broken")))
     reg = read_pumps(spark, base_dir).select(PUMP, "site_code", "model")
@@ -29,6 +31,20 @@ def failures_by_site_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
             .withColumn("failure_share", F.col("failure_rows") / F.col("readings")))
 
 
+def reliability_by_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Failures, down time, availability and mean times between failures and to repair
+    per registry model (outer spaces and case ignored); unregistered pumps form the NULL group."""
+    reg = read_pumps(spark, base_dir).select(PUMP, F.upper(F.trim("model")).alias("model"))
+    down = down_times(filled_status(spark, base_dir))
+    observed, stopped, failures = F.col("observed_hours"), F.col("down_hours"), F.col("failures")
+    return (join_small(down, reg, PUMP, "left").groupBy("model")
+            .agg(F.count(F.lit(1)).alias("pumps"), (F.sum("observed_us") / F.lit(3.6e9)).alias("observed_hours"),
+                 F.sum("failures").alias("failures"), (F.sum("down_us") / F.lit(3.6e9)).alias("down_hours"))
+            .select("*", (F.lit(1.0) - F.try_divide(stopped, observed)).alias("availability"),
+                    F.try_divide(observed - stopped, failures).alias("mtbf_hours"),
+                    F.try_divide(stopped, failures).alias("mttr_hours")))
+
+
 def orphan_pumps_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pumps that report but are unregistered, and registered pumps that never report."""
     reporting = read_readings(spark, base_dir).groupBy(PUMP).agg(
@@ -133,3 +149,24 @@ SELECT pump_id, day, CAST(count(*) AS BIGINT) AS rows,
        CAST(count(*) FILTER (WHERE lag < 0) AS BIGINT) AS ahead_rows, max(lag) AS max_lag_hours
 FROM l GROUP BY pump_id, day
 """
+
+#: Reliability per model: each row's time up to the next one is down time while the last
+#: NORMAL or BROKEN status is BROKEN.
+RELIABILITY_BY_MODEL_SQL = f"""
+WITH filled AS ({FORWARD_FILL_SQL}),
+st AS (SELECT pump_id, ts, coalesce(last_value(CASE WHEN machine_status IN ('NORMAL', 'BROKEN') THEN machine_status END
+                                               IGNORE NULLS) OVER (PARTITION BY pump_id ORDER BY ts) = 'BROKEN', false) AS down
+       FROM filled),
+n AS (SELECT *, lead(ts) OVER w AS next_ts, coalesce(lag(down) OVER w, false) AS was_down
+      FROM st WINDOW w AS (PARTITION BY pump_id ORDER BY ts)),
+p AS (SELECT pump_id, date_diff('microsecond', min(ts), max(ts)) / 3.6e9 AS observed,
+             count(*) FILTER (WHERE down AND NOT was_down) AS failures,
+             coalesce(sum(date_diff('microsecond', ts, next_ts)) FILTER (WHERE down), 0) / 3.6e9 AS stopped
+      FROM n GROUP BY pump_id)
+SELECT upper(trim(model)) AS model, count(*) AS pumps, sum(observed) AS observed_hours,
+       CAST(sum(failures) AS BIGINT) AS failures, sum(stopped) AS down_hours,
+       CASE WHEN sum(observed) > 0 THEN 1 - sum(stopped) / sum(observed) END AS availability,
+       CASE WHEN sum(failures) > 0 THEN (sum(observed) - sum(stopped)) / sum(failures) END AS mtbf_hours,
+       CASE WHEN sum(failures) > 0 THEN sum(stopped) / sum(failures) END AS mttr_hours
+FROM p LEFT JOIN pumps USING (pump_id) GROUP BY upper(trim(model))
+"""

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..functions.columns import STATUS
 from ..operators import evaluation as E
+from ..operators.episodes import failure_episodes, tag_runs
 from ..sources.tables import read_scores
+from .clean import FAILURE_EPISODES_SQL, status_timeline
 from .current import LATEST_READINGS_SQL, current_readings
 
 
 def _scored(spark: SparkSession, base_dir: str):
-    latest = current_readings(spark, base_dir)
+    latest = current_readings(spark, base_dir, [STATUS])
     scores = read_scores(spark, base_dir)
     return latest, scores, E.scored_rows(latest, scores)
 
@@ -60,6 +63,19 @@ def model_run_comparison_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.model_run_comparison(scored)
 
 
+def alert_threshold_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well each stored run ranks failures, and its alert threshold with the best F1."""
+    _, _, scored = _scored(spark, base_dir)
+    return E.alert_thresholds(scored)
+
+
+def failure_warning_times_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How early, or late, each stored run flagged each failure episode."""
+    _, scores, scored = _scored(spark, base_dir)
+    tags = sorted(r[0] for r in scores.select(E.TAG).distinct().collect())
+    return E.failure_warning_times(scored, failure_episodes(tag_runs(status_timeline(spark, base_dir))), tags)
+
+
 # ---------------------------------------------------------------------------
 # The same results in SQL over the raw tables.
 
@@ -146,3 +162,29 @@ SELECT a.model_tag AS model_a, b.model_tag AS model_b, a.label, a.broken_pred AS
        b.broken_pred AS pred_b, CAST(count(*) AS BIGINT) AS rows
 FROM s a JOIN s b ON a.reading_id = b.reading_id AND a.model_tag < b.model_tag
 GROUP BY ALL"""
+
+#: Ranking quality and best threshold per stored run, by comparing every threshold.
+ALERT_THRESHOLD_SQL = f"""WITH {_SCORED_CTES},
+v AS (SELECT model_tag, probability AS p, sum(label) AS pos, sum(1 - label) AS neg
+      FROM scored WHERE probability IS NOT NULL AND NOT isnan(probability) GROUP BY ALL),
+c AS (SELECT *, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp, sum(pos) OVER t AS np, sum(neg) OVER t AS nn
+      FROM v WINDOW w AS (PARTITION BY model_tag ORDER BY p DESC), t AS (PARTITION BY model_tag))
+SELECT model_tag, CAST(max(np) AS BIGINT) AS positives, CAST(max(nn) AS BIGINT) AS negatives,
+       CASE WHEN max(np) > 0 AND max(nn) > 0
+            THEN sum(pos * (nn - fp + neg / 2.0)) / (CAST(max(np) AS DOUBLE) * max(nn)) END AS roc_auc,
+       CASE WHEN max(np) > 0 THEN sum(pos * tp / CAST(tp + fp AS DOUBLE)) / max(np) END AS average_precision,
+       CASE WHEN max(np) > 0 THEN arg_max(p, (2.0 * tp / (tp + fp + np), p)) END AS best_threshold,
+       CASE WHEN max(np) > 0 THEN max(2.0 * tp / (tp + fp + np)) END AS best_f1
+FROM c GROUP BY model_tag"""
+
+#: First alert per stored run and failure episode.
+FAILURE_WARNING_TIMES_SQL = f"""WITH {_SCORED_CTES},
+ep AS (SELECT *, lag(end_ts) OVER (PARTITION BY pump_id ORDER BY episode) AS after_ts FROM ({FAILURE_EPISODES_SQL})),
+g AS (SELECT * FROM ep, (SELECT DISTINCT model_tag FROM pump_scores))
+SELECT g.model_tag, g.pump_id, g.episode, g.start_ts, count(s.reading_id) AS scored,
+       count(*) FILTER (WHERE s.broken_pred = 1) AS alerts,
+       min(s.ts) FILTER (WHERE s.broken_pred = 1) AS first_alert_ts,
+       date_diff('microsecond', min(s.ts) FILTER (WHERE s.broken_pred = 1), g.start_ts) / 3.6e9 AS lead_hours
+FROM g LEFT JOIN scored s ON s.model_tag = g.model_tag AND s.pump_id = g.pump_id AND s.broken_pred IS NOT NULL
+  AND s.ts BETWEEN g.start_ts - INTERVAL 24 HOUR AND g.end_ts AND (g.after_ts IS NULL OR s.ts > g.after_ts)
+GROUP BY g.model_tag, g.pump_id, g.episode, g.start_ts"""

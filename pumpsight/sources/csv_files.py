@@ -3,19 +3,22 @@
 Exporters write missing values as several tokens (empty, ``NA``, ``NaN``,
 ``null``) and a blank first header field for the row index. Spark's CSV reader
 takes a single ``nullValue``, so every column is read as text, the token list
-is turned into NULL, and the columns are then cast: ``timestamp`` to a zoneless
-timestamp, ``machine_status`` kept as text, everything else to double. The
-blank header arrives as ``_c0``; the caller may keep it as ``row_id``.
+is turned into NULL, and the columns are then cast. Times are read as written,
+without a zone. Quoted text may hold commas, quotes (doubled) and line breaks.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from .exports import MISSING_TOKENS, NUMBER_PATTERN
+from .exports import MISSING_TOKENS
 
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+
+def _read_text_columns(spark: SparkSession, path: str) -> DataFrame:
+    return (spark.read.option("header", True).option("inferSchema", False).option("multiLine", True)
+            .option("escape", '"').csv(path))
 
 
 def read_sensor_csv(spark: SparkSession, path: str, id_column: str | None = "_c0",
@@ -23,18 +26,38 @@ def read_sensor_csv(spark: SparkSession, path: str, id_column: str | None = "_c0
     """Typed readings from headed CSV file(s) at ``path``.
 
     ``id_column`` (the exporter's row index, default the blank header) becomes a
-    ``row_id`` long; pass None to drop nothing and generate no id.
+    ``row_id`` long; pass None to drop nothing and generate no id. The time becomes
+    a zoneless timestamp, the status stays text, everything else becomes a double.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = _read_text_columns(spark, path)
     cols = []
     for c in raw.columns:
         text = F.when(~F.trim(F.col(f"`{c}`")).isin(*MISSING_TOKENS), F.trim(F.col(f"`{c}`")))
         if c == id_column:
-            cols.append(text.cast("long").alias("row_id"))
+            cols.append(text.try_cast("long").alias("row_id"))
         elif c == time_column:
-            cols.append(F.try_to_timestamp(text, F.lit(TIME_FORMAT)).cast("timestamp_ntz").alias(c))
+            cols.append(text.try_cast("timestamp_ntz").alias(c))
         elif c == status_column:
             cols.append(text.alias(c))
         else:
-            cols.append(F.when(text.rlike(NUMBER_PATTERN), text.cast("double")).alias(c))
+            cols.append(text.try_cast("double").alias(c))
+    return raw.select(*cols)
+
+
+def read_table_csv(spark: SparkSession, path: str, schema: StructType,
+                   headers: dict[str, str] | None = None) -> DataFrame:
+    """CSV file(s) at ``path`` as a table with the names and types of ``schema``.
+
+    ``headers`` gives the header text of columns that the file names differently; a
+    blank text stands for the column whose header is blank. A field that is exactly a
+    missing-value token reads as NULL; other text comes back as written, outer spaces
+    included. Malformed values read as NULL.
+    """
+    raw = _read_text_columns(spark, path)
+    blank = next((c for i, c in enumerate(raw.columns) if c == f"_c{i}"), None)
+    cols = []
+    for f in schema.fields:
+        name = (headers or {}).get(f.name, f.name) or blank
+        text = F.when(~F.col(f"`{name}`").isin(*MISSING_TOKENS), F.col(f"`{name}`"))
+        cols.append(text.try_cast(f.dataType).alias(f.name))
     return raw.select(*cols)

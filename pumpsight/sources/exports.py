@@ -29,7 +29,7 @@ MISSING_TOKENS = ["", "NA", "NaN", "null"]
 #: A decimal number, optionally signed, with an optional exponent.
 NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 #: Reading time as written by gateways.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d$"
 
 LINE_KEYS = ["file_id", "line_no"]
 PARSED_COLUMNS = ["file_id", "line_no", "pump_id", "uploaded_at", "ts", *SENSOR_COLUMNS, STATUS]
@@ -100,7 +100,7 @@ def rejected_rows(parsed: DataFrame) -> DataFrame:
 def write_export_tables(lines: DataFrame, out_dir: str) -> None:
     """Write the typed export table and the quarantine, from one parse of the lines."""
     parsed = parse_export_lines(lines)
-    parsed.write.mode("errorifexists").parquet(f"{out_dir}/_parsed")
-    p = lines.sparkSession.read.parquet(f"{out_dir}/_parsed")
+    parsed.write.mode("errorifexists").parquet(f"{out_dir}/parsed")
+    p = lines.sparkSession.read.parquet(f"{out_dir}/parsed")
     valid_rows(p).write.mode("errorifexists").parquet(f"{out_dir}/readings")
     rejected_rows(p).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")

@@ -18,13 +18,16 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def table_stream(spark: SparkSession, base_dir: str, table: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, max_bytes: int | None = None) -> DataFrame:
     """Stream the parquet files of ``table`` from ``base_dir`` (``<table>.parquet`` or
-    a folder ``<table>/`` of part files), in file order."""
+    a folder ``<table>/`` of part files), in file order. ``max_bytes``
+    bounds the files taken into one micro-batch."""
     schema = spark.read.parquet(f"{base_dir.rstrip('/')}/{table}.parquet").schema
     reader = spark.readStream.format("parquet").schema(schema).option("pathGlobFilter", f"{table}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    elif max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     return reader.load(base_dir)
 
 

@@ -53,8 +53,10 @@ def merge_readings_stream(stream: DataFrame, target_dir: str, null_ts_dir: str,
         rows = batch.select(*[nan_to_null(c).alias(c) if c in SENSOR_COLUMNS else F.col(c) for c in cols])
         timed = rows.filter(F.col(TS).isNotNull())
         upsert(timed, target_dir, [PUMP, TS], LATEST_ORDER)
+        # a replayed batch overwrites its own partition
         (rows.filter(F.col(TS).isNull()).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("append").partitionBy("batch_id").parquet(null_ts_dir))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(null_ts_dir))
 
     w = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w).start()

@@ -1,9 +1,11 @@
 """Per-pump state carried across micro-batches: forward fill and live scoring.
 
-``applyInPandasWithState`` keeps, for every pump, the last non-null value of
-each column, the last and first reading time. Each micro-batch's rows of a pump
-are filled in time order from that state, which is then updated; a pump's work
-per batch is bounded by the batch, never by its history.
+``applyInPandasWithState`` keeps, for every pump, each column's newest non-null value
+with its reading time, and the pump's first reading time. Each micro-batch's rows of a
+pump are filled in time order. A gap takes the nearest earlier value among the batch
+and the state, never a later one, and a late reading never replaces a newer value. A gap
+older than the value in the state stays empty unless its own batch can fill it. The
+streams of the jobs bound a micro-batch's input bytes, and so a pump's rows in one call.
 """
 
 from __future__ import annotations
@@ -23,8 +25,10 @@ FILL_COLUMNS = [*SENSOR_COLUMNS, STATUS]
 OUT_SCHEMA = (f"{PUMP} long, {TS} timestamp_ntz, {READING_ID} long, "
               + ", ".join(f"{c} double" for c in SENSOR_COLUMNS)
               + f", {STATUS} string, _first_ts timestamp_ntz")
-STATE_SCHEMA = (", ".join(f"{c} double" for c in SENSOR_COLUMNS)
-                + f", {STATUS} string, last_ts timestamp_ntz, first_ts timestamp_ntz")
+STATE_SCHEMA = ("first_ts timestamp_ntz, " + ", ".join(f"{c} double, {c}_ts timestamp_ntz" for c in SENSOR_COLUMNS)
+                + f", {STATUS} string, {STATUS}_ts timestamp_ntz")
+#: Input of one micro-batch of the per-pump jobs (Parquet bytes; one larger file is still read whole).
+MICRO_BATCH_BYTES = 1 << 30
 
 
 def _fill_function():
@@ -33,26 +37,26 @@ def _fill_function():
     sensors = list(SENSOR_COLUMNS)
 
     def _fill_group(key, pdfs, state):
-        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values([TS, READING_ID], kind="mergesort")
-        if state.exists:
-            saved = state.get
-            carry = {c: saved[i] for i, c in enumerate(columns)}
-            first_ts = saved[len(columns) + 1]
-        else:
-            carry = {c: None for c in columns}
-            first_ts = None
-        for c in columns:
-            col = pdf[c].astype(object).where(pdf[c].notna(), None)
-            if carry[c] is not None and len(col) and col.iloc[0] is None:
-                col.iloc[0] = carry[c]
-            pdf[c] = col.ffill()
-            last = pdf[c].dropna()
-            if len(last):
-                carry[c] = last.iloc[-1]
-        batch_first = pdf[TS].min()
-        first_ts = batch_first if first_ts is None else min(first_ts, batch_first)
-        state.update(tuple([*(None if carry[c] is None else carry[c] for c in columns),
-                            pdf[TS].max(), first_ts]))
+        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values([TS, READING_ID], kind="mergesort",
+                                                                   ignore_index=True)
+        saved = list(state.get) if state.exists else [None] * (1 + 2 * len(columns))
+        times = pdf[TS]
+        first_ts = times.iloc[0] if saved[0] is None else min(pd.Timestamp(saved[0]), times.iloc[0])
+        kept = [first_ts.to_pydatetime()]
+        for i, c in enumerate(columns):
+            value, at = saved[1 + 2 * i], saved[2 + 2 * i]
+            present = pdf[c].notna()
+            seen_at = times.where(present).ffill()
+            pdf[c] = pdf[c].ffill()
+            if at is not None:
+                at = pd.Timestamp(at)
+                pdf.loc[~present & (times >= at) & (seen_at.isna() | (seen_at < at)), c] = value
+            if present.any() and (at is None or seen_at.iloc[-1] >= at):
+                last = present[present].index[-1]
+                value, at = pdf[c].iloc[last], times.iloc[last]
+            kept += [value if c == STATUS or value is None else float(value),
+                     None if at is None else at.to_pydatetime()]
+        state.update(tuple(kept))
         pdf["_first_ts"] = first_ts
         for c in sensors:
             pdf[c] = pd.to_numeric(pdf[c])
@@ -62,9 +66,9 @@ def _fill_function():
 
 
 def filled_stream(stream: DataFrame) -> DataFrame:
-    """Readings with a time, each gap filled from the pump's last values so far."""
+    """Readings with a time, once each, every gap filled from the pump's earlier values so far."""
     use_rocksdb_state(stream.sparkSession)
-    rows = (stream.filter(F.col(TS).isNotNull())
+    rows = (stream.filter(F.col(TS).isNotNull()).dropDuplicates([READING_ID])
             .select(PUMP, TS, READING_ID, *[nan_to_null(c).alias(c) for c in SENSOR_COLUMNS], STATUS))
     return rows.groupBy(PUMP).applyInPandasWithState(
         _fill_function(), OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
@@ -102,17 +106,19 @@ def score_stream(stream: DataFrame, model, out_path: str, checkpoint: str,
 def stream_forward_fill_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings filled per pump as they stream in, once the whole feed has arrived."""
     work = fresh_work_dir(spark, "stream-fill")
-    run_to_end(forward_fill_stream(table_stream(spark, base_dir, "pump_readings"), f"{work}/filled",
-                                   f"{work}/checkpoint"))
+    feed = table_stream(spark, base_dir, "pump_readings", max_bytes=MICRO_BATCH_BYTES)
+    run_to_end(forward_fill_stream(feed, f"{work}/filled", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/filled")
 
 
-def stream_score_readings_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Predicted failures emitted by scoring the feed with the tuned, saved model."""
+def stream_score_readings_job(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Predicted failures emitted by scoring the feed with the model saved at ``model_path``,
+    or with one tuned and saved first."""
     from ..plans.training import failure_model, load_failure_model, save_failure_model
     work = fresh_work_dir(spark, "stream-score")
-    save_failure_model(failure_model(spark, base_dir), f"{work}/model")
-    model = load_failure_model(f"{work}/model")
-    run_to_end(score_stream(table_stream(spark, base_dir, "pump_readings"), model, f"{work}/alerts",
-                            f"{work}/checkpoint"))
+    if model_path is None:
+        model_path = f"{work}/model"
+        save_failure_model(failure_model(spark, base_dir), model_path)
+    feed = table_stream(spark, base_dir, "pump_readings", max_bytes=MICRO_BATCH_BYTES)
+    run_to_end(score_stream(feed, load_failure_model(model_path), f"{work}/alerts", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/alerts")

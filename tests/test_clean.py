@@ -134,3 +134,19 @@ def test_hours_keep_wall_clock_time(spark):
         assert str(out.first().hour_start) == "2025-03-09 02:00:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_written_clean_tables_read_back(spark):
+    from pumpsight.functions.columns import SENSOR_COLUMNS
+    from pumpsight.plans import clean as plans
+    from pumpsight.session import fresh_work_dir
+
+    out = fresh_work_dir(spark, "t-clean")
+    kept = plans.write_clean_tables(spark, sf_dir("sf0.01"), out)
+    table = spark.read.parquet(f"{out}/clean")
+    failures = spark.read.parquet(f"{out}/failures")
+    assert plans.read_kept_sensors(spark, out) == kept == [c for c in SENSOR_COLUMNS if c in table.columns]
+    assert failures.count() == table.filter("machine_status = 'BROKEN'").count() > 0
+    indicators = plans.status_indicators_job(spark, sf_dir("sf0.01"))
+    assert indicators.columns[-3:] == [f"machine_status_{s}" for s in ("BROKEN", "NORMAL", "RECOVERING")]
+    assert indicators.filter("machine_status_BROKEN = 1").count() == failures.count()

@@ -9,7 +9,7 @@ from pumpsight.functions.columns import SENSOR_COLUMNS
 from pumpsight.operators.merge import read_current, upsert
 from pumpsight.plans import exports as X
 from pumpsight.session import fresh_work_dir
-from pumpsight.sources.exports import parse_export_lines
+from pumpsight.sources.exports import parse_export_lines, write_export_tables
 
 from .conftest import match_sql, sf_dir
 
@@ -79,3 +79,20 @@ def test_merge_keys_unique_and_newest_wins(spark):
     merged = X.merge_readings_job(spark, d)
     assert merged.count() == merged.select("pump_id", "ts").distinct().count()
     assert set(merged.columns) >= {"source", "arrived_at", *SENSOR_COLUMNS}
+
+
+def test_leap_seconds_are_rejected(spark):
+    lines = spark.createDataFrame(
+        [(1, 1, "f", None, 0, ",timestamp,sensor_00,machine_status"),
+         (1, 1, "f", None, 1, "0,2025-03-01 10:00:60,1,NORMAL"), (1, 1, "f", None, 2, "1,2025-03-01 10:00:59,1,NORMAL")],
+        "file_id long, pump_id long, file_name string, uploaded_at timestamp_ntz, line_no int, line string")
+    got = {r["line_no"]: r["reason"] for r in parse_export_lines(lines).collect()}
+    assert got == {1: "bad_timestamp", 2: None}
+
+
+def test_export_tables_split_into_readings_and_quarantine(spark):
+    out = fresh_work_dir(spark, "t-export-tables")
+    lines = spark.read.parquet(f"{sf_dir('sf0.001')}/export_lines.parquet")
+    write_export_tables(lines, out)
+    match_sql(spark.read.parquet(f"{out}/readings"), sf_dir("sf0.001"), X.INGEST_EXPORT_FILES_SQL, ["file_id", "line_no"])
+    match_sql(spark.read.parquet(f"{out}/quarantine"), sf_dir("sf0.001"), X.EXPORT_LINE_ERRORS_SQL, ["file_id", "line_no"])

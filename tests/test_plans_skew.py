@@ -45,3 +45,33 @@ def test_hot_pump_spreads_over_buckets_and_fills_exactly(spark):
     pdf = pd.DataFrame(rows, columns=["pump_id", "ts", "v"]).sort_values(["pump_id", "ts"]).reset_index(drop=True)
     pdf["v"] = pdf.groupby("pump_id")["v"].ffill()
     assert small["v"].fillna(-1).tolist() == pdf["v"].fillna(-1).tolist()
+
+
+NO_SENSORS = [current.status_counts_job, current.operational_hours_job, clean.reading_gaps_job,
+              clean.failure_episodes_job, stored_scores.confusion_matrix_job,
+              stored_scores.attach_predictions_job, fleet.failures_by_site_model_job]
+
+
+@pytest.mark.parametrize("job", NO_SENSORS, ids=[j.__name__ for j in NO_SENSORS])
+def test_jobs_without_sensors_read_none(spark, job, monkeypatch):
+    plans = []
+    write = current.materialize
+
+    def seen(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, name)
+
+    monkeypatch.setattr(current, "materialize", seen)
+    plans.append(job(spark, sf_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString())
+    assert not [p for p in plans if "sensor_" in p]
+
+
+def test_bursts_and_stray_times_do_not_overfill_a_bucket(spark):
+    t0 = dt.datetime(2025, 3, 1)
+    rows = [(1, t0 + dt.timedelta(seconds=i), float(i) if i % 7 == 0 else None) for i in range(20_000)]
+    rows += [(1, dt.datetime(1970, 1, 1), None), (1, t0 + dt.timedelta(days=40), None)]
+    df = spark.createDataFrame(rows, "pump_id long, ts timestamp_ntz, v double")
+    sizes = [r["count"] for r in add_time_buckets(df, target_rows=1000).groupBy(BUCKET).count().collect()]
+    assert max(sizes) <= 2000 and sum(sizes) == len(rows)
+    got = [r["v"] for r in fill_gaps(df, ["v"], target_rows=1000).orderBy("ts").collect()]
+    assert got == [None, *[float(i // 7 * 7) for i in range(20_000)], 19_999 // 7 * 7.0]

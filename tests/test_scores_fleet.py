@@ -1,9 +1,13 @@
 """Stored-score evaluation and fleet reports against SQL, and metric golden values."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from pumpsight.functions.metrics import metric_columns
+from pumpsight.operators.episodes import down_times
+from pumpsight.operators.evaluation import alert_thresholds
 from pumpsight.plans import fleet as P
 from pumpsight.plans import stored_scores as S
 
@@ -18,6 +22,9 @@ CASES = [
     (S.per_pump_metrics_job, S.PER_PUMP_METRICS_SQL, ["model_tag", "pump_id"]),
     (S.model_run_comparison_job, S.MODEL_RUN_COMPARISON_SQL, ["model_a", "model_b", "label", "pred_a", "pred_b"]),
     (P.failures_by_site_model_job, P.FAILURES_BY_SITE_MODEL_SQL, ["site_code", "model"]),
+    (S.alert_threshold_job, S.ALERT_THRESHOLD_SQL, ["model_tag"]),
+    (S.failure_warning_times_job, S.FAILURE_WARNING_TIMES_SQL, ["model_tag", "pump_id", "episode"]),
+    (P.reliability_by_model_job, P.RELIABILITY_BY_MODEL_SQL, ["model"]),
     (P.orphan_pumps_job, P.ORPHAN_PUMPS_SQL, ["pump_id"]),
     (P.delivery_quality_job, P.DELIVERY_QUALITY_SQL, ["pump_id"]),
     (P.arrival_lag_job, P.ARRIVAL_LAG_SQL, ["pump_id", "day"]),
@@ -56,3 +63,24 @@ def test_confusion_cells_sum_to_counted_rows(spark):
     assert cm.groupBy("model_tag").count().filter("count <> 4").count() == 0
     pred_ones = cm.filter("model_tag = 'gbt-2025-03' AND predicted = 1").agg(F.sum("rows")).first()[0]
     assert S.predicted_failures_job(spark, d).count() == pred_ones
+
+
+def test_threshold_golden_values(spark):
+    rows = [("a", 0.9, 1), ("a", 0.4, 1), ("a", 0.4, 0), ("a", 0.1, 0), ("none", 0.5, 0), ("all", 0.5, 1)]
+    out = {r["model_tag"]: r for r in alert_thresholds(
+        spark.createDataFrame(rows, "model_tag string, probability double, label int")).collect()}
+    a = out["a"]
+    assert [a[c] for c in ("roc_auc", "average_precision", "best_threshold", "best_f1")] == pytest.approx(
+        [0.875, 5 / 6, 0.4, 0.8])
+    assert [out["none"][c] for c in ("roc_auc", "average_precision", "best_threshold", "best_f1")] == [None] * 4
+    assert out["all"]["roc_auc"] is None and out["all"]["best_f1"] == 1.0
+
+
+def test_down_time_of_a_worked_pump(spark):
+    t0 = dt.datetime(2025, 3, 1)
+    status = ["BROKEN", "RECOVERING", "BROKEN", "NORMAL", "NORMAL", "BROKEN", "RECOVERING"]
+    df = spark.createDataFrame([(1, t0 + dt.timedelta(hours=i), s) for i, s in enumerate(status)],
+                               "pump_id long, ts timestamp_ntz, machine_status string")
+    for target in (1, 2, 1000):
+        r = down_times(df, target).first()
+        assert (r["observed_us"] / 3.6e9, r["down_us"] / 3.6e9, r["failures"]) == (6.0, 4.0, 2)

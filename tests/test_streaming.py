@@ -1,7 +1,10 @@
 """Streaming jobs over split feeds, with stops and restarts."""
 
+import datetime as dt
+
 import pyspark.sql.functions as F
 
+from pumpsight.functions.columns import SENSOR_COLUMNS
 from pumpsight.operators.merge import read_current
 from pumpsight.plans import current as C
 from pumpsight.plans import exports as X
@@ -115,3 +118,38 @@ def test_stream_scoring_emits_only_predicted_failures(spark):
     alerts = spark.read.parquet(f"{work}/alerts")
     assert alerts.filter("broken_pred <> 1 OR probability <= 0.5").count() == 0
     assert set(alerts.columns) >= {"pump_id", "ts", "reading_id", "probability"}
+
+
+def _readings(spark, rows):
+    """Readings of pump 1 from (reading_id, hour, sensor_00 value)."""
+    t0 = dt.datetime(2025, 3, 1)
+    df = spark.createDataFrame([(i, 1, None if h is None else t0 + dt.timedelta(hours=h), v) for i, h, v in rows],
+                               "reading_id long, pump_id long, ts timestamp_ntz, sensor_00 double")
+    return df.select("*", F.col("ts").alias("ingested_at"),
+                     *[F.lit(None).cast("double").alias(c) for c in SENSOR_COLUMNS[1:]],
+                     F.lit("NORMAL").alias("machine_status"))
+
+
+def test_stream_fill_never_takes_a_later_value(spark):
+    folder, work = fresh_work_dir(spark, "feed-late"), fresh_work_dir(spark, "t-late")
+    batches = [[(1, 10, 100.0)],
+               [(2, 3, 5.0), (3, 4, None), (4, 2, None)],   # late: an old value, a gap after it, a gap before it
+               [(5, 11, None), (1, 10, 100.0), (6, 9, None)]]  # a new gap, a redelivery, a late gap
+    for i, rows in enumerate(batches):
+        df = _readings(spark, rows)
+        df.coalesce(1).write.parquet(f"{folder}/part{i}")
+        run_to_end(forward_fill_stream(folder_stream(spark, f"{folder}/*", df.schema, 1), f"{work}/f", f"{work}/ckpt"))
+    got = {r["reading_id"]: r["sensor_00"] for r in spark.read.parquet(f"{work}/f").collect()}
+    assert got == {1: 100.0, 2: 5.0, 3: 5.0, 4: None, 5: 100.0, 6: None}
+    assert spark.read.parquet(f"{work}/f").count() == 6
+
+
+def test_replayed_batch_leaves_the_null_time_table_unchanged(spark):
+    folder, work = fresh_work_dir(spark, "feed-null"), fresh_work_dir(spark, "t-null")
+    df = _readings(spark, [(1, None, 1.0), (2, 5, 2.0)])
+    df.coalesce(1).write.parquet(f"{folder}/part0")
+    for attempt in range(2):  # a new checkpoint replays batch 0
+        run_to_end(merge_readings_stream(folder_stream(spark, f"{folder}/*", df.schema), f"{work}/cur",
+                                         f"{work}/nullts", f"{work}/ckpt{attempt}"))
+    assert [r["reading_id"] for r in spark.read.parquet(f"{work}/nullts").collect()] == [1]
+    assert read_current(spark, f"{work}/cur").count() == 1

@@ -11,7 +11,8 @@ so that phrases common to many items count little.
 
 The benchmark is broadcast in slices of at most ``SLICE_ITEMS`` items and about
 ``SLICE_BYTES`` of text; a larger benchmark takes more passes over the corpus, with the same
-result.
+result. For that, every slice also knows the weights of all shingles that several items hold,
+in whichever slice; any other shingle weighs 1.
 
 Defined cases: null and empty texts hold no leak. Items of under ``MIN_ITEM_WORDS`` words are
 too short to tell from chance and are not searched for. A repeated item is reported under its
@@ -36,6 +37,8 @@ RADIUS = 15
 SLICE_ITEMS = 20_000
 SLICE_BYTES = 16 << 20
 _WINDOWS_AT_ONCE = 2_000
+_PAIRS_AT_ONCE = 4_000_000
+_COMPARED_AT_ONCE = 50_000
 
 
 def _shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -49,35 +52,59 @@ def _spread(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
 
 
+def _item_shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Rows that are long enough to search for, how many shingles each has, and each shingle's place in its item and hash."""
+    shingles, first = _shingles(data, offsets)
+    size = np.diff(first) - SHINGLE_WORDS + 1
+    items = np.flatnonzero(size >= MIN_ITEM_WORDS - SHINGLE_WORDS + 1)
+    at = _spread(first[items], size[items])
+    return items, size[items], at - np.repeat(first[items], size[items]), shingles[at]
+
+
+def shared_shingles(items: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that several of the items hold, in ascending order, and how many hold each."""
+
+    def held(batches):
+        for _, data, offsets in text_blocks(batches):
+            items, size, _, values = _item_shingles(data, offsets)
+            once = np.unique(np.stack([np.repeat(items, size).astype(np.uint64), values]), axis=1)[1]
+            yield pa.record_batch([pa.array(once.view(np.int64))], ["shingle"])
+
+    table = items.select("text").mapInArrow(held, "shingle long").groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").toArrow()
+    names, n = table["shingle"].to_numpy().view(np.uint64), table["n"].to_numpy()
+    order = np.argsort(names)
+    return names[order], n[order]
+
+
 class Benchmark:
-    """The items of one slice: shingles with weights, where each occurs, fingerprints and lookup tables."""
-
-    def __init__(self, item_ids: np.ndarray, texts: pa.Array):
-        shingles, first = _shingles(*column_bytes(texts))
-        size = np.diff(first) - SHINGLE_WORDS + 1
-        items = np.flatnonzero(size >= MIN_ITEM_WORDS - SHINGLE_WORDS + 1)
-        self.ids, self.size = item_ids[items], size[items]
-        at = _spread(first[items], self.size)
-        self.item, self.offset, values = np.repeat(np.arange(len(items)), self.size), at - np.repeat(first[items], self.size), shingles[at]
+    """The items of one slice: shingles with weights, where each occurs, fingerprints and lookup tables.
+
+    ``names`` also has the ``shared`` shingles that occur in other slices only.
+    """
+
+    def __init__(self, item_ids: np.ndarray, texts: pa.Array, shared: tuple[np.ndarray, np.ndarray]):
+        items, self.size, self.offset, values = _item_shingles(*column_bytes(texts))
+        self.ids, self.item = item_ids[items], np.repeat(np.arange(len(items)), self.size)
         order = np.argsort(values, kind="stable")
         self.item, self.offset, self.values = self.item[order], self.offset[order], values[order]
-        self.names, self.head = np.unique(self.values, return_index=True)
-        self.head = np.append(self.head, len(self.values))
-        holders = np.unique(np.stack([np.searchsorted(self.names, self.values), self.item]), axis=1)
-        self.weight = 1 / np.maximum(1, np.bincount(holders[0], minlength=len(self.names)))
-        by_item = np.argsort(holders[1], kind="stable")
-        self.sets = np.split(holders[0][by_item], np.cumsum(np.bincount(holders[1], minlength=len(items)))[:-1]) if len(items) else []
-        self.total = np.array([self.weight[s].sum() for s in self.sets])
+        self.names = np.union1d(self.values, shared[0])
+        self.head = np.append(np.searchsorted(self.values, self.names), len(self.values))
+        self.weight = np.ones(len(self.names))
+        self.weight[np.searchsorted(self.names, shared[0])] = 1 / shared[1]
+        self.held = np.unique(self.item * len(self.names) + np.searchsorted(self.names, self.values))
+        holder, place = np.divmod(self.held, max(1, len(self.names)))
+        self.total = np.bincount(holder, self.weight[place], len(items))
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[(self.names & np.uint64(0xFFFFF)).astype(np.int64)] = True
         back = np.argsort(self.item, kind="stable")
         self.prints = self.fingerprints(self.values[back], self.size)
-        flips = np.append(0, 1 << np.arange(8)).astype(np.uint8)
+        flips = np.arange(256, dtype=np.uint8)
+        flips = flips[np.bitwise_count(flips) <= 1]
         self.tables = []
         for byte in self.prints.T:
             near = (byte[:, None] ^ flips).ravel()
             order = np.argsort(near, kind="stable")
-            self.tables.append((order // len(flips), np.searchsorted(near[order], np.arange(257))))
+            self.tables.append(((order // len(flips)).astype(np.int32), np.searchsorted(near[order], np.arange(257))))
 
     def find(self, values: np.ndarray) -> np.ndarray:
         """The place of each shingle in ``names``, -1 for those that no item has."""
@@ -100,13 +127,40 @@ class Benchmark:
 
     def resembling(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of fingerprint and item within the radius."""
-        pairs = []
+        pairs, own, theirs = [], prints.view(np.uint64).ravel(), self.prints.view(np.uint64).ravel()
         for byte, (items, cuts) in zip(prints.T, self.tables, strict=True):
             low, size = cuts[byte], cuts[byte.astype(np.int64) + 1] - cuts[byte]
-            pairs.append(np.repeat(np.arange(len(prints)), size) * len(self.ids) + items[_spread(low, size)])
-        window, item = np.divmod(np.unique(np.concatenate(pairs)), len(self.ids))
-        near = np.bitwise_count(prints[window] ^ self.prints[item]).sum(1) <= RADIUS
-        return window[near], item[near]
+            window, item = np.repeat(np.arange(len(prints)), size), items[_spread(low, size)]
+            near = np.bitwise_count(own[window] ^ theirs[item]) <= RADIUS
+            pairs.append(window[near] * len(self.ids) + item[near])
+        return np.divmod(np.unique(np.concatenate(pairs)), len(self.ids))
+
+    def similar(self, values: np.ndarray, place: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Window, item and similarity of all pairs that are similar enough, for runs of shingles with their places in ``names``."""
+        window, item = self.resembling(self.fingerprints(values, size))
+        run = np.repeat(np.arange(len(size)), size)
+        order = np.lexsort((values, run))
+        new = np.ones(len(order), bool)
+        new[1:] = (np.diff(run[order]) != 0) | (values[order[1:]] != values[order[:-1]])
+        run, place = run[order[new]], place[order[new]]
+        total = np.bincount(run, np.where(place >= 0, self.weight[place], 1), len(size))
+        run, place = run[place >= 0], place[place >= 0]
+        cuts = np.searchsorted(run, np.arange(len(size) + 1))
+        # What two sets share is at most the smaller one, and what they have together at least the larger.
+        least = MIN_SIMILARITY - 1e-9
+        able = np.minimum(total[window], self.total[item]) >= least * np.maximum(total[window], self.total[item])
+        window, item = window[able], item[able]
+        both = np.zeros(len(window))
+        for at in range(0, len(window), _COMPARED_AT_ONCE):
+            w, i = window[at:at + _COMPARED_AT_ONCE], item[at:at + _COMPARED_AT_ONCE]
+            known = cuts[w + 1] - cuts[w]
+            shingle = place[_spread(cuts[w], known)]
+            key = np.repeat(i, known) * len(self.names) + shingle
+            shared = self.held[np.minimum(np.searchsorted(self.held, key), len(self.held) - 1)] == key
+            both[at:at + len(w)] = np.bincount(np.repeat(np.arange(len(w)), known), self.weight[shingle] * shared, len(w))
+        similarity = both / (self.total[item] + total[window] - both)
+        found = similarity >= least
+        return window[found], item[found], similarity[found]
 
 
 def _leaks_in(found: Benchmark, values: np.ndarray, first: np.ndarray) -> list[tuple[int, int, float, int]]:
@@ -125,17 +179,13 @@ def _leaks_in(found: Benchmark, values: np.ndarray, first: np.ndarray) -> list[t
     start = np.maximum(first[row[seed]], np.minimum(seed - found.offset[origin], end - size))
     windows = np.unique(np.stack([start, np.minimum(size, end - start)]), axis=1)
     leaks = []
-    for at in range(0, windows.shape[1], _WINDOWS_AT_ONCE):
-        start, size = windows[:, at:at + _WINDOWS_AT_ONCE]
-        window, item = found.resembling(found.fingerprints(values[_spread(start, size)], size))
-        for w, i in zip(window, item, strict=True):
-            inside = place[start[w]:start[w] + size[w]]
-            known = np.unique(inside[inside >= 0])
-            other = len(np.unique(values[start[w]:start[w] + size[w]][inside < 0]))
-            both = found.weight[np.intersect1d(known, found.sets[i], assume_unique=True)].sum()
-            similar = both / (found.total[i] + found.weight[known].sum() + other - both)
-            if similar >= MIN_SIMILARITY - 1e-9:
-                leaks.append((int(row[start[w]]), int(i), float(similar), int(start[w] - first[row[start[w]]])))
+    step = max(1, min(_WINDOWS_AT_ONCE, _PAIRS_AT_ONCE // len(found.ids)))
+    for at in range(0, windows.shape[1], step):
+        start, size = windows[:, at:at + step]
+        inside = _spread(start, size)
+        window, item, similar = found.similar(values[inside], place[inside], size)
+        begin = start[window]
+        leaks += zip(row[begin].tolist(), item.tolist(), similar.tolist(), (begin - first[row[begin]]).tolist(), strict=True)
     return leaks
 
 
@@ -149,9 +199,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = docs.select(join_id().alias("id"), F.hash("text").alias("tag"), "text")
     schema = "id long, tag int, item_id long, similarity double, first_word long"
     leaks = spark.createDataFrame([], schema)
+    shared = shared_shingles(items)
     for k in range(slices):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(slices)) == k).orderBy("item_id", "text").collect()
-        found = Benchmark(np.array([r.item_id if r.item_id is not None else -1 for r in part], np.int64), pa.array([r.text for r in part], pa.string()))
+        found = Benchmark(np.array([r.item_id if r.item_id is not None else -1 for r in part], np.int64), pa.array([r.text for r in part], pa.string()), shared)
         if not len(found.ids):
             continue
 

@@ -210,6 +210,21 @@ def test_leaks(spark, docs, nothing):
     assert decontamination.find_leaks(nothing, benchmark).count() == 0
 
 
+def test_leaks_do_not_depend_on_slices(spark, monkeypatch):
+    phrase, own = words(80, 14), words(81, 34)
+    texts = [" ".join([*phrase, *own[4:]]), " ".join([*phrase, *words(82, 30)]), *(" ".join(words(83 + i, 30)) for i in range(6))]
+    benchmark = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    dirty = spark.createDataFrame([(1, " ".join([*phrase[10:], *own[4:]])), (2, " ".join(words(95, 20)) + " " + texts[1])], "doc_id long, text string")
+
+    def found():
+        return {(r.id, r.item_id, round(r.similarity, 9), r.first_word) for r in decontamination.find_leaks(dirty, benchmark).collect()}
+
+    whole = found()
+    assert {x[:2] for x in whole} == {(1, 0), (2, 1)}
+    monkeypatch.setattr(decontamination, "SLICE_ITEMS", 2)
+    assert found() == whole
+
+
 def test_quality_keeps_clean_documents(spark, docs, nothing):
     made = [(i, " ".join(words(i, 60 + i % 200, 9000)), "en", "s") for i in range(300)]
     junk = [(1000 + i, " ".join(f"{w}{'#$%' * 2}" for w in words(i, 100, 9000)), "en", "s") for i in range(40)]

@@ -4,8 +4,9 @@ Documents are read in windows of an item's length. Only a window that holds at l
 the benchmark's five-word shingles can resemble an item, so these are the windows looked at,
 each lined up with the item that the shingle comes from. A window's 64-bit SimHash is looked
 up in eight tables, one per byte of the fingerprint, which list the items whose byte differs
-in at most one bit. Fingerprints within ``RADIUS`` = 15 bits differ by at most one bit in some
-byte, so the tables miss none of them. The items found are then compared exactly: shared over
+in at most two bits. Fingerprints within ``RADIUS`` = 23 bits differ by at most two bits in some
+byte, so the tables miss none of them. Pairs of the least similarity lie about 10 bits apart,
+with a standard deviation of 3. The items found are then compared exactly: shared over
 all shingles of window and item, weighted by one over the number of items that hold a shingle,
 so that phrases common to many items count little.
 
@@ -33,7 +34,7 @@ from .textblocks import Rolling, column_bytes, gram_rows, mix, text_blocks, word
 SHINGLE_WORDS = 5
 MIN_ITEM_WORDS = 8
 MIN_SIMILARITY = 0.8
-RADIUS = 15
+RADIUS = 23
 SLICE_ITEMS = 20_000
 SLICE_BYTES = 16 << 20
 _WINDOWS_AT_ONCE = 2_000
@@ -99,7 +100,7 @@ class Benchmark:
         back = np.argsort(self.item, kind="stable")
         self.prints = self.fingerprints(self.values[back], self.size)
         flips = np.arange(256, dtype=np.uint8)
-        flips = flips[np.bitwise_count(flips) <= 1]
+        flips = flips[np.bitwise_count(flips) <= 2]
         self.tables = []
         for byte in self.prints.T:
             near = (byte[:, None] ^ flips).ravel()

@@ -225,6 +225,14 @@ def test_leaks_do_not_depend_on_slices(spark, monkeypatch):
     assert found() == whole
 
 
+def test_leaks_of_least_similarity_are_all_found(spark):
+    items = [words(1000 + i, 49, 10**6) for i in range(600)]
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    # One changed word leaves 40 of 50 shingles in common: a similarity of exactly 0.8.
+    dirty = spark.createDataFrame([(i, " ".join([*w[:20], "changed", *w[21:]])) for i, w in enumerate(items)], "doc_id long, text string")
+    assert {(r.id, r.item_id) for r in decontamination.find_leaks(dirty, benchmark).collect()} == {(i, i) for i in range(600)}
+
+
 def test_quality_keeps_clean_documents(spark, docs, nothing):
     made = [(i, " ".join(words(i, 60 + i % 200, 9000)), "en", "s") for i in range(300)]
     junk = [(1000 + i, " ".join(f"{w}{'#$%' * 2}" for w in words(i, 100, 9000)), "en", "s") for i in range(40)]

@@ -31,7 +31,8 @@ from .packed import PARTS_PER_TASK, Outbox, Records, binary_rows, exchange, join
 from .textblocks import Rolling, gram_rows, text_blocks
 
 _PLACE = np.uint64((1 << 28) - 1)
-_CONTEXT = {"anchor": "<u4", "context": "<u4", "start": "<u4", "span": "u1"}
+#: ``far`` holds the upper half of a start: mostly zeros, which take no room once compressed.
+_CONTEXT = {"anchor": "<u4", "context": "<u8", "start": "<u2", "far": "<u2", "span": "u1"}
 _WINDOW = {"key": "<u8", "start": "<u4"}
 _REPLY = {"start": "<u4", "last": "<u4", "asked": "u1"}
 _ALL = np.uint64(0xFFFFFFFF)
@@ -119,16 +120,16 @@ def repeated_windows(docs: DataFrame, find: Repeats) -> tuple[DataFrame, DataFra
             grams = text.grams(find.gram)
             anchor, start, last = served_windows(grams, first, find.window, find.gram)
             row = np.searchsorted(first, start, "right") - 1
-            key = grams[anchor]
-            out.add(owners(rows), row, part_of(key, parts), anchor=key & _ALL,
-                    context=text.ranges(start, last + find.window) & _ALL, start=start - first[row], span=last - start)
+            key, place = grams[anchor], start - first[row]
+            out.add(owners(rows), row, part_of(key, parts), anchor=key & _ALL, context=text.ranges(start, last + find.window),
+                    start=place & 0xFFFF, far=place >> 16, span=last - start)
             if out.full():
                 yield from out.flush()
         yield from out.flush()
 
     def compare_contexts(records: Records, out: Outbox):
         c = records.columns
-        order, heads, group = sorted_groups((c["anchor"].astype(np.uint64) << np.uint64(32)) | c["context"])
+        order, heads, group = sorted_groups(c["anchor"], c["context"])
         partnered, standing = _elsewhere(records, order, heads, group, find.earlier_only)
         # Anchors with more than one context: their windows have to be looked at one by one.
         anchor = c["anchor"][order[heads]]
@@ -136,7 +137,8 @@ def repeated_windows(docs: DataFrame, find: Repeats) -> tuple[DataFrame, DataFra
         several[1:] = anchor[1:] == anchor[:-1]
         several[:-1] |= several[1:]
         found, asked = order[partnered], order[standing & several[group]]
-        _reply(records, out, parts, np.concatenate([found, asked]), c["start"], c["start"] + c["span"], len(found))
+        start = c["start"] | c["far"].astype(np.uint32) << np.uint32(16)
+        _reply(records, out, parts, np.concatenate([found, asked]), start, start + c["span"], len(found))
 
     def send_windows(batches):
         out = Outbox(_WINDOW)

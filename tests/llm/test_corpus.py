@@ -7,11 +7,13 @@ from collections import Counter
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from pumpsight.llm import (decontamination, huffman, jaccard_join, language_id, line_dedup, quality_rules, source_mix,
                            substring_dedup, suffix_dedup, token_files, toxicity)
+from pumpsight.llm.textblocks import Rolling, column_bytes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id long, tag string, size string"
@@ -111,6 +113,18 @@ def test_earlier_strings_equal_brute_force(docs, nothing):
     assert suffix_dedup.remove_earlier_strings(nothing).count() == 0
 
 
+def test_texts_whose_hashes_share_32_bits_are_no_copies(spark):
+    common = " ".join(words(5, 34))
+    texts = pa.array([f"v{i} {common}" for i in range(200_000)])
+    symbols, first = substring_dedup._words(*column_bytes(texts))
+    low = Rolling(symbols).ranges(first[:-1], first[1:]) & np.uint64(0xFFFFFFFF)
+    value, times = np.unique(low, return_counts=True)
+    alike = np.flatnonzero(np.isin(low, value[times > 1]))
+    assert len(alike) > 1
+    docs = spark.createDataFrame([(int(i), texts[i].as_py()) for i in alike], "doc_id long, text string")
+    assert {r.n_removed for r in substring_dedup.remove_repeated_passages(docs).collect()} == {0}
+
+
 def test_common_lines_equal_sql(spark, nothing):
     plain = [r for i, r in enumerate(rows()) if i < len(rows()) - 3]
     docs = spark.createDataFrame(plain, SCHEMA)

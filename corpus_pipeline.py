@@ -7,13 +7,15 @@ on all of it:
 2. near copies: of each group of similar documents, one stays
 3. decontamination: documents that hold a benchmark item go
 4. source mix: documents are left out or repeated so that sources meet their target shares
-5. token files: the mix is tokenised and written; the result is an index of the files
+5. token files: the mix is tokenised and written in its training order; the result is an index
+   of the files
 
 ``run(spark, tables_dir)`` applies them to the ``documents`` table.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,9 +41,20 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files to a new folder under spark.checkpoint.dir; ``folder`` names it."""
+    """Write token files to a new folder under spark.checkpoint.dir; ``folder`` names it.
+
+    ``docs`` is a table as read from its files, and documents keep the order in which it is
+    stored: by file, then by row. Rows that come from no file are stored first.
+    """
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        docs = materialize(docs, "training-order")
     folder = fresh_work_dir(spark, "token-files")
-    token_files.write_token_files(docs, token_files.default_tokenizer(), folder)
+    path = F.col("_metadata.file_path")
+    # File numbers have five digits or more, so a longer path comes later.
+    order = [F.length(path), path, F.col("_metadata.row_index")]
+    token_files.write_token_files(docs, token_files.default_tokenizer(), folder, order=order)
     return token_files.read_token_files(spark, folder, digests=True).withColumn("folder", F.lit(folder))
 
 

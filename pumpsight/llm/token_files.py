@@ -1,7 +1,7 @@
 """Write a corpus as compressed token ids and read it back.
 
 Documents are tokenised whole, each followed by an end id, and written in ascending doc_id
-order. Their plain ids go to a work table first, so that no text is tokenised twice. Counts of
+order, or in the order of columns that the caller names. Their plain ids go to a work table first, so that no text is tokenised twice. Counts of
 all ids give a canonical Huffman code of at most 16 bits, in which the files are written:
 
 ``codebook``  Parquet, one row per used id: ``id, length``. The codes follow from the lengths.
@@ -24,12 +24,13 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections.abc import Sequence
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import fresh_work_dir
@@ -103,8 +104,8 @@ def _word_tokenizer(definition: str, end_id: int) -> WordTokenizer:
 _BLOCK = "part long, block long, before long, n_ids long, doc_ids binary, counts binary"
 
 
-def tokenise(docs: DataFrame, definition: str, end_id: int = END_ID) -> DataFrame:
-    """Blocks of whole documents in ascending doc_id order, with plain ``ids`` (uint32)."""
+def tokenise(docs: DataFrame, definition: str, end_id: int = END_ID, order: Sequence[Column] = ()) -> DataFrame:
+    """Blocks of whole documents with plain ``ids`` (uint32), in ascending order of doc_id or of the columns ``order``."""
 
     def encode(batches):
         part, block, before = TaskContext.get().partitionId(), 0, 0
@@ -117,9 +118,10 @@ def tokenise(docs: DataFrame, definition: str, end_id: int = END_ID) -> DataFram
             block, before = block + 1, before + len(ids)
 
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = ["id", F.xxhash64("text")]
-    return (docs.select(join_id().alias("id"), "text").repartitionByRange(parts, *order).sortWithinPartitions(*order)
-            .mapInArrow(encode, f"{_BLOCK}, ids binary"))
+    keys = [c.alias(f"_key{i}") for i, c in enumerate(order or (join_id(), F.xxhash64("text")))]
+    names = [f"_key{i}" for i in range(len(keys))]
+    return (docs.select(join_id().alias("id"), "text", *keys).repartitionByRange(parts, *names).sortWithinPartitions(*names)
+            .select("id", "text").mapInArrow(encode, f"{_BLOCK}, ids binary"))
 
 
 def count_ids(blocks: DataFrame) -> np.ndarray:
@@ -143,13 +145,13 @@ def count_ids(blocks: DataFrame) -> np.ndarray:
     return counts
 
 
-def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int = END_ID) -> None:
-    """Write ``docs`` (doc_id, text) to the new folder ``folder``."""
+def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int = END_ID, order: Sequence[Column] = ()) -> None:
+    """Write ``docs`` (doc_id, text) to the new folder ``folder``, sorted by doc_id or by the columns ``order``."""
     spark = docs.sparkSession
     with open(tokenizer_path, encoding="utf-8") as f:
         definition = f.read()
     work = fresh_work_dir(spark, "plain-ids")
-    tokenise(docs, definition, end_id).write.option("compression", "zstd").parquet(work)
+    tokenise(docs, definition, end_id, order).write.option("compression", "zstd").parquet(work)
     plain = spark.read.parquet(work)
     lengths = huffman.code_lengths(count_ids(plain))
     codes = huffman.canonical_codes(lengths)

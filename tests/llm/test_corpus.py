@@ -14,6 +14,7 @@ import corpus_pipeline
 from pumpsight.llm import (decontamination, huffman, jaccard_join, language_id, line_dedup, quality_rules, source_mix,
                            substring_dedup, suffix_dedup, token_files, toxicity)
 from pumpsight.llm.textblocks import Rolling, column_bytes
+from pumpsight.session import materialize
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id long, tag string, size string"
@@ -257,6 +258,14 @@ def test_quality_keeps_clean_documents(spark, docs, nothing):
     assert quality_rules.keep_good_documents(nothing).count() == 0
 
 
+def test_token_files_keep_the_order_of_the_mix(spark):
+    docs = spark.createDataFrame([(i, " ".join(words(i, 20 + i % 7)), f"s{i % 3}") for i in range(200)], "doc_id long, text string, source string")
+    expected = [i for _, i in sorted((p, r.doc_id) for r in source_mix.mix_sources(docs).collect() for p in r.positions)]
+    mixed = materialize(corpus_pipeline.mix(spark, docs, ""), "mix")
+    got = corpus_pipeline.tokens(spark, mixed, "").orderBy("start").collect()
+    assert [r.doc_id for r in got] == expected
+
+
 def test_pipeline_stages(spark, docs, nothing, tmp_path):
     spark.createDataFrame([(1, " ".join(words(70, 40)))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     assert [name for name, _ in corpus_pipeline.STAGES] == ["quality rules", "near copies", "decontamination", "source mix", "token files"]

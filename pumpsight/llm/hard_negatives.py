@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .packed import binary_rows
+from .packed import FEW_ROWS_AT_ONCE, binary_rows
 from .shortlists import Shortlists
 
 #: Vectors are multiplied by this and rounded down.
@@ -194,7 +194,7 @@ def mine(vectors: DataFrame, is_anchor: Column, positives: int = 5, negatives: i
     fields = Fields(max(size or 1, 1), int(SCALE * (largest or 0)) + 1)
     if fields.size * fields.bias**2 >= 2**55:
         raise ValueError(f"scores of vectors with components up to {largest} don't fit 64-bit integers")
-    blocks = materialize(_blocks(rows, fields), "packed-vectors")
+    blocks = materialize(_blocks(rows, fields), "packed-vectors", **FEW_ROWS_AT_ONCE)
     anchors = materialize(rows.where("is_anchor").groupBy("vec_id").agg(F.min(F.struct("label", "vector")).alias("r")).select("vec_id", "r.*"), "anchors")
     own = materialize(_best_rows(blocks, anchors.withColumn("ranges", F.array().cast("array<long>")), fields, positives), "positives")
     # Ceiling and floor of the limits; an anchor with fewer positives gets empty ranges for the rest.

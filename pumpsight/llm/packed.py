@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from .textblocks import column_bytes, mix
 
 FLUSH_BYTES = 12 << 20
+#: Parquet options for rows of megabytes: readers load a row group at once, so it holds few of them.
+FEW_ROWS_AT_ONCE = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1, "parquet.block.size.row.check.min": 1,
+                    "parquet.block.size.row.check.max": 1}
 #: A task works through its share in so many parts, one after the other.
 PARTS_PER_TASK = 4
 

@@ -28,14 +28,14 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from .documents import join_id, read_table, shown_id
-from .packed import binary_rows
+from .packed import FEW_ROWS_AT_ONCE, binary_rows
 from .shortlists import Shortlists, ranked, run_starts
 from .textblocks import per_row, text_blocks, word_hashes, word_spans
 
 #: Terms are runs of ASCII digits, ASCII letters and all characters beyond ASCII.
 IS_TERM = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 #: Text in one block of the index.
-GRID_BYTES = 16 << 20
+GRID_BYTES = 8 << 20
 #: Terms of items that are searched for at once: in all tasks together, and in one descent.
 SLICE_TERMS, DESCENT_TERMS = 1_000_000, 1_000
 #: Ranges of documents that are split in one step, for each item.
@@ -129,7 +129,7 @@ def build_index(docs: DataFrame, corpus: Corpus) -> DataFrame:
             some = sizes > 0
             if not some.any():
                 continue
-            held.append((rows.column("_id").to_numpy()[some], known + np.repeat(np.arange(some.sum()), sizes[some]),
+            held.append((rows.column("_id").to_numpy()[some], known + np.repeat(np.arange(some.sum(), dtype=np.int32), sizes[some]),
                          word_hashes(data, start, end, fold=True)))
             known, size = known + int(some.sum()), size + len(data)
             if size >= GRID_BYTES:
@@ -157,7 +157,7 @@ class Treap:
     def search(self, item: np.ndarray, row: np.ndarray, weight: np.ndarray, best: Shortlists) -> None:
         """Add this block's best documents; terms come sorted by item."""
         # An open range: its item, level, number on that level and highest score, and where its terms' cells stand.
-        cells, rows, at = np.zeros(len(item), np.int64), np.arange(len(item)), run_starts(item)
+        cells, rows, at = np.zeros(len(item), np.int32), np.arange(len(item), dtype=np.int32), run_starts(item)
         ranges = np.stack([item[at], at * 0, at * 0, np.full(len(at), 2**62), at, np.diff(np.append(at, len(item)))])
         used = len(item)
         while ranges.shape[1]:
@@ -176,7 +176,7 @@ class Treap:
                 start = np.concatenate([[0], np.cumsum(counts)])
                 score = per_row(weight[term[there]] * self.impacts[child].astype(np.int64), start)
                 if used + len(child) > len(cells):
-                    cells, rows = (np.concatenate([x[:used], np.empty(used + 2 * len(child), np.int64)]) for x in (cells, rows))
+                    cells, rows = (np.concatenate([x[:used], np.empty(used + 2 * len(child), np.int32)]) for x in (cells, rows))
                 cells[used:used + len(child)], rows[used:used + len(child)] = child, term[there]
                 new = np.stack([split[0], split[1] + 1, 2 * split[2] + half, score, used + start[:-1], counts])[:, score > 0]
                 used += len(child)
@@ -263,5 +263,5 @@ def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50 documents closest to each benchmark item."""
     docs = read_table(spark, tables_dir, "documents")
     corpus = measure(docs)
-    index = materialize(build_index(docs, corpus), "search-index")
+    index = materialize(build_index(docs, corpus), "search-index", **FEW_ROWS_AT_ONCE)
     return search(index, corpus, read_table(spark, tables_dir, "benchmark"))

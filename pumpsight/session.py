@@ -50,13 +50,15 @@ def fresh_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/pumpsight/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, **options: str | int) -> DataFrame:
     """Write ``df`` to a fresh shared folder and read it back, cutting its lineage.
 
+    ``options`` go to the Parquet writer.
+
     Used before iterative work (model fitting, repeated sampling) so that a lost
     executor recomputes from the written table, not from the raw input.
     """
     spark = df.sparkSession
     path = fresh_work_dir(spark, name)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").options(**options).parquet(path)
     return spark.read.parquet(path)

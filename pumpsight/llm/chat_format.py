@@ -110,6 +110,19 @@ def _rows(frames) -> Iterator:
     return (row for frame in frames for row in frame.itertuples(index=False))
 
 
+def _frames(records: Iterator[dict]) -> Iterator[pd.DataFrame]:
+    """Records in frames of up to 1000, or fewer where texts are long."""
+    held, chars = [], 0
+    for record in records:
+        held.append(record)
+        chars += len(record.get("formatted", ""))
+        if len(held) == 1000 or chars > 4_000_000:
+            yield pd.DataFrame(held).astype({"conv_id": "Int64"})
+            held, chars = [], 0
+    if held:
+        yield pd.DataFrame(held).astype({"conv_id": "Int64"})
+
+
 def _key(conv_id) -> int | None:
     return None if pd.isna(conv_id) else int(conv_id)
 
@@ -132,13 +145,12 @@ def format_conversations(turns: DataFrame) -> DataFrame:
                 visitor.turn(row.role, [] if row.parts is None else row.parts)
             yield result(conv_id, piece, visitor)
 
-    def result(conv_id, piece, visitor) -> pd.DataFrame:
-        return pd.DataFrame({"conv_id": pd.array([conv_id], "Int64"), "piece": [piece], "formatted": ["".join(visitor.written)],
-                             "loss": [visitor.loss], "attachments": [visitor.attachments]})
+    def result(conv_id, piece, visitor) -> dict:
+        return {"conv_id": conv_id, "piece": piece, "formatted": "".join(visitor.written), "loss": visitor.loss, "attachments": visitor.attachments}
 
     ordered = turns.select(F.col("conv_id").cast("long"), "turn", F.coalesce("role", F.lit("")).alias("role"), "parts")
     return (ordered.repartition("conv_id").sortWithinPartitions("conv_id", F.col("turn").asc_nulls_last(), "role", "parts")
-            .select("conv_id", "role", "parts").mapInPandas(write, FORMATTED))
+            .select("conv_id", "role", "parts").mapInPandas(lambda frames: _frames(write(frames)), FORMATTED))
 
 
 def read_turns(formatted: str) -> list[tuple[str, str]]:
@@ -168,8 +180,8 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
                 n["formatted_chars"] += len(p.formatted)
                 n["n_attachments"] += len(p.attachments)
                 n["attachment_tokens"] += sum(a["n_tokens"] for a in p.attachments)
-            yield pd.DataFrame({"conv_id": pd.array([conv_id], "Int64"), "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest(), **n})
+            yield {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest(), **n}
 
     return (formatted.repartition("conv_id").sortWithinPartitions("conv_id", "piece").mapInPandas(
-        read, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, "
+        lambda frames: _frames(read(frames)), "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, "
               "n_attachments long, attachment_tokens long"))

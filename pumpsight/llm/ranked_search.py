@@ -35,7 +35,7 @@ from .textblocks import per_row, text_blocks, word_hashes, word_spans
 #: Terms are runs of ASCII digits, ASCII letters and all characters beyond ASCII.
 IS_TERM = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 #: Text in one block of the index.
-GRID_BYTES = 8 << 20
+GRID_BYTES = 4 << 20
 #: Terms of items that are searched for at once: in all tasks together, and in one descent.
 SLICE_TERMS, DESCENT_TERMS = 1_000_000, 1_000
 #: Ranges of documents that are split in one step, for each item.

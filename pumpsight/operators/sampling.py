@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.hashing import DEFAULT_SEED, seeded_hash, unit_uniform
-from .knn import minority_knn
+from ..session import materialize
+from .knn import neighbour_pairs
 from .ranking import RANK, bucket_bits, exact_rank, hash_bucket
 
 ROWS = ["row_id", "is_synthetic", "label", "features"]
@@ -45,22 +46,15 @@ def smote(rows: DataFrame, k: int = 3, ratio: float = 0.1, seed: int = DEFAULT_S
         raise ValueError(f"smote needs at least {k + 1} failure rows, found {n1}")
     if rows.filter(F.exists("features", lambda v: v.isNull() | F.isnan(v))).limit(1).count():
         raise ValueError("smote needs complete features; found a null or NaN feature")
-    spark = rows.sparkSession
-    minority = rows.filter(F.col("label") == 1).select("row_id", "features")
-    indexed = exact_rank(minority.select("row_id"), ["row_id"]).select(
-        "row_id", (F.col(RANK) - 1).alias("_idx"))
-    nbrs = minority_knn(rows, k, block_rows).select("row_id", "rank", "neighbour_id")
-    p = seeded_hash("smote_pair", F.col("id"), seed) % F.lit(n1 * k)
-    draws = spark.range(n_new).select(
-        F.col("id").alias("_j"), F.floor(p / k).alias("_idx"), (p % k + 1).cast("int").alias("rank"),
+    # Pairs are numbered by failure row, then by how near the neighbour is.
+    pairs = neighbour_pairs(rows, k, block_rows).select("row_id", "rank", "features", "neighbour_features")
+    pairs = exact_rank(materialize(pairs, "failure-pairs"), ["row_id", "rank"]).withColumn("_pair", F.col(RANK) - 1)
+    draws = rows.sparkSession.range(n_new).select(
+        F.col("id").alias("_j"), (seeded_hash("smote_pair", F.col("id"), seed) % F.lit(n1 * k)).alias("_pair"),
         unit_uniform("smote_step", F.col("id"), seed).alias("_u"))
-    x = minority.select("row_id", F.col("features").alias("_x"))
-    y = minority.select(F.col("row_id").alias("neighbour_id"), F.col("features").alias("_y"))
-    synth = (draws.join(indexed, "_idx").join(nbrs, ["row_id", "rank"]).join(x, "row_id")
-             .join(y, "neighbour_id")
-             .select((-(F.col("_j") + 1)).alias("row_id"), F.lit(True).alias("is_synthetic"),
-                     F.lit(1).alias("label"),
-                     F.zip_with("_x", "_y", lambda a, b: a + F.col("_u") * (b - a)).alias("features")))
+    synth = draws.join(pairs, "_pair").select(
+        (-(F.col("_j") + 1)).alias("row_id"), F.lit(True).alias("is_synthetic"), F.lit(1).alias("label"),
+        F.zip_with("features", "neighbour_features", lambda a, b: a + F.col("_u") * (b - a)).alias("features"))
     real = rows.select("row_id", F.lit(False).alias("is_synthetic"), F.col("label").cast("int"), "features")
     return real.unionByName(synth)
 

@@ -7,6 +7,7 @@ whole-stage code generation.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -40,6 +41,27 @@ def fit_scaler(df: DataFrame, features: list[str]) -> ScalerStats:
                        [row[f"s{i}"] for i in range(len(features))])
 
 
+def merge_scalers(parts: list[tuple[list[int], ScalerStats]]) -> ScalerStats:
+    """Statistics of several parts together, from each part's non-null counts and statistics."""
+    features, means, stds = parts[0][1].features, [], []
+    for i in range(len(features)):
+        known = [(n[i], s.means[i], s.stds[i]) for n, s in parts if n[i]]
+        total = sum(n for n, _, _ in known)
+        mean = sum(n * m for n, m, _ in known) / total if total else None
+        means.append(mean)
+        stds.append(math.sqrt(sum(n * (s**2 + (m - mean) ** 2) for n, m, s in known) / total) if total else None)
+    return ScalerStats(features, means, stds)
+
+
+def fit_group_scalers(df: DataFrame, features: list[str], group: str) -> dict:
+    """For each value of ``group``: non-null counts and statistics of its rows, in one pass."""
+    aggs = [f(c).alias(f"{name}{i}") for i, c in enumerate(features)
+            for name, f in (("n", F.count), ("m", F.avg), ("s", F.stddev_pop))]
+    column = lambda row, name: [row[f"{name}{i}"] for i in range(len(features))]
+    return {r[group]: (column(r, "n"), ScalerStats(list(features), column(r, "m"), column(r, "s")))
+            for r in df.groupBy(group).agg(*aggs).collect()}
+
+
 def apply_scaler(df: DataFrame, stats: ScalerStats) -> DataFrame:
     """Replace each feature column by its z-score, keeping column order."""
     idx = {c: i for i, c in enumerate(stats.features)}

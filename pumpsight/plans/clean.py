@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import (LABEL, OPERATIONAL_HR, PUMP, SENSOR_COLUMNS, STANDARD_STATUSES, STATUS, TS,
+from ..functions.columns import (LABEL, OPERATIONAL_HR, PUMP, READING_ID, SENSOR_COLUMNS, STANDARD_STATUSES, STATUS, TS,
                                  is_failure)
+from ..operators.clustering import cluster_impute
 from ..operators.cleaning import (CleanTable, clean_readings, failure_snapshot, feature_table,
                                   order_by_time, with_operational_hours)
 from ..operators.episodes import (failure_episodes, pre_failure_drift, pre_failure_readings, reading_gaps,
@@ -14,20 +15,22 @@ from ..operators.episodes import (failure_episodes, pre_failure_drift, pre_failu
 from ..operators.explore import failure_overlay, hourly_rollup, sensor_histogram
 from ..operators.encoding import one_hot
 from ..operators.ordered import DEFAULT_BUCKET_ROWS, fill_gaps
+from ..operators.readings import kept_columns, null_profile
 from ..operators.scaling import apply_scaler, fit_scaler
 from ..session import fresh_work_dir
+from ..sources.tables import READINGS
 from .current import FORWARD_FILL_SQL, LATEST_READINGS_SQL, NULL_PROFILE_SQL, written_current_readings
 
 
 def clean_table(spark: SparkSession, base_dir: str, max_null_share: float = 0.5,
-                target_rows: int = DEFAULT_BUCKET_ROWS) -> CleanTable:
+                target_rows: int = DEFAULT_BUCKET_ROWS, table: str = READINGS) -> CleanTable:
     """Clean readings (and kept sensors) built from the raw deliveries.
 
     The current readings are written once to the shared work folder: the
     sparsity profile, the bucket statistics and the fill each read that table
     instead of re-resolving (and re-shuffling) every raw delivery.
     """
-    current = written_current_readings(spark, base_dir)
+    current = written_current_readings(spark, base_dir, table=table)
     return clean_readings(current, max_null_share, target_rows)
 
 
@@ -94,6 +97,13 @@ def standard_scale_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return apply_scaler(feats.select(PUMP, TS, *clean.features, LABEL), stats)
 
 
+def cluster_impute_job(spark: SparkSession, base_dir: str, k: int = 8, seed: int = 42) -> DataFrame:
+    """Current readings with every gap filled from similar readings."""
+    current = written_current_readings(spark, base_dir)
+    sensors = kept_columns(null_profile(current, SENSOR_COLUMNS), SENSOR_COLUMNS)
+    return cluster_impute(current.select(PUMP, TS, READING_ID, *sensors), sensors, [PUMP, TS], k, seed)
+
+
 def failure_overlay_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Long per-sensor series of the clean table with failures marked."""
     clean = clean_table(spark, base_dir)

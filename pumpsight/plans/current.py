@@ -11,19 +11,21 @@ from ..operators.ordered import DEFAULT_BUCKET_ROWS, fill_gaps
 from ..operators.readings import (add_operational_hours, latest_readings, null_profile,
                                   null_ts_readings)
 from ..session import fresh_work_dir, materialize
-from ..sources.tables import read_readings
+from ..sources.tables import READINGS, read_readings
 
 
-def current_readings(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+def current_readings(spark: SparkSession, base_dir: str, columns: list[str] | None = None,
+                     table: str = READINGS) -> DataFrame:
     """Current readings (one row per pump and time) from the raw deliveries, with the
     sensors and status in ``columns`` (default: all)."""
-    return latest_readings(read_readings(spark, base_dir), columns)
+    return latest_readings(read_readings(spark, base_dir, table), columns)
 
 
-def written_current_readings(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+def written_current_readings(spark: SparkSession, base_dir: str, columns: list[str] | None = None,
+                             table: str = READINGS) -> DataFrame:
     """Current readings written once to the shared work folder, for jobs that scan
     them more than once (bucket statistics, then the ordered scan itself)."""
-    return materialize(current_readings(spark, base_dir, columns), "current-readings")
+    return materialize(current_readings(spark, base_dir, columns, table), "current-readings")
 
 
 def latest_readings_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -42,7 +42,8 @@ def _write(df: DataFrame, name: str, rows: int | None = None) -> DataFrame:
     spark = df.sparkSession
     path = fresh_work_dir(spark, name)
     if rows is not None:
-        df = df.repartition(max(1, math.ceil(rows / MODEL_ROWS_PER_PARTITION)))
+        # By id and sorted, so that a fit reads the same rows in the same order each time.
+        df = df.repartition(max(1, math.ceil(rows / MODEL_ROWS_PER_PARTITION)), "row_id").sortWithinPartitions("row_id")
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
@@ -52,7 +53,7 @@ class TrainingData:
     """Every stage of training preparation, each a written table."""
 
     clean: CleanTable
-    feats: DataFrame
+    feats_path: str
     scaler: ScalerStats
     rows: DataFrame          # row_id, label, features: complete rows, z-scored
     smoted: DataFrame        # row_id, is_synthetic, label, features
@@ -64,9 +65,13 @@ class TrainingData:
     scorer: FoldScorer | None = None
     results: dict = field(default_factory=dict)
 
-    def fold_scorer(self, parallelism: int = 8) -> FoldScorer:
+    @property
+    def feats(self) -> DataFrame:
+        return self.rows.sparkSession.read.parquet(self.feats_path)
+
+    def fold_scorer(self) -> FoldScorer:
         if self.scorer is None:
-            self.scorer = FoldScorer(self.folds, 3, parallelism, self.seed)
+            self.scorer = FoldScorer.of_folds(self.folds, 3, self.seed)
         return self.scorer
 
 
@@ -93,7 +98,9 @@ def prepare_training(spark: SparkSession, base_dir: str, seed: int = SEED) -> Tr
     if key in _PREPARED:
         return _PREPARED[key]
     clean = clean_table(spark, base_dir)
-    feats = _write(feature_table(clean), "features")
+    feats_path = fresh_work_dir(spark, "features")
+    feature_table(clean).write.parquet(feats_path)
+    feats = spark.read.parquet(feats_path)
     scaler = fit_scaler(feats, clean.features)
     rows = _write(training_rows(clean, feats, scaler), "training-rows")
     smoted = _write(S.smote(rows, 3, 0.1, seed), "smote")
@@ -103,7 +110,7 @@ def prepare_training(spark: SparkSession, base_dir: str, seed: int = SEED) -> Tr
     projected = under.select("row_id", "label", *fit.projection("features"))
     split = _write(S.train_test_split(projected, 0.3, seed), "split", m)
     folds = _write(S.stratified_folds(split.filter(F.col("split") == "train"), 3, seed), "folds", m)
-    data = TrainingData(clean, feats, scaler, rows, smoted, under, fit, split, folds, seed)
+    data = TrainingData(clean, feats_path, scaler, rows, smoted, under, fit, split, folds, seed)
     _PREPARED[key] = data
     return data
 
@@ -221,14 +228,13 @@ def _best_index(scores: list[float]) -> int:
     return best
 
 
-def run_search(spark: SparkSession, base_dir: str, method: str = "bayes", trials: int = 50,
-               parallelism: int = 8) -> dict:
+def run_search(spark: SparkSession, base_dir: str, method: str = "bayes", trials: int = 50) -> dict:
     """Run a grid or Bayesian search once per session and folder; refit the best on
     all training rows and write its trial log (partitioned by run, appended)."""
     d = prepare_training(spark, base_dir)
     if method in d.results:
         return d.results[method]
-    scorer = d.fold_scorer(parallelism)
+    scorer = d.fold_scorer()
     if method == "grid":
         cands = grid_candidates()
         means = scorer.mean_f1(cands)
@@ -299,9 +305,10 @@ def save_failure_model(model: PipelineModel, path: str, overwrite: bool = False)
     writer.save(path)
 
 
-def load_failure_model(path: str) -> PipelineModel:
-    """Read a saved model; a missing or damaged folder raises."""
-    return PipelineModel.load(path)
+def load_failure_model(path: str, spark: SparkSession | None = None) -> PipelineModel:
+    """Read a saved model into ``spark`` or else the active session; a missing or damaged folder raises."""
+    reader = PipelineModel.read()
+    return (reader.session(spark) if spark else reader).load(path)
 
 
 def train_failure_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -335,48 +342,47 @@ def score_features(model: PipelineModel, feats: DataFrame, features: list[str])
 
 
 def model_save_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Predictions of the in-memory model and of its reloaded copy, side by side."""
+    """Predictions of the in-memory model and of its copy in a fresh session, side by side."""
     d = prepare_training(spark, base_dir)
     model = failure_model(spark, base_dir)
-    path = fresh_work_dir(spark, "failure-model")
-    save_failure_model(model, path)
+    work = fresh_work_dir(spark, "failure-model")
+    save_failure_model(model, f"{work}/model")
     fresh = spark.newSession()
-    reloaded = load_failure_model(path)
-    feats = d.feats.filter("complete")
-    before = score_features(model, feats, d.clean.features).select(PUMP, TS, F.col("broken_pred").alias("pred_before"))
-    after = score_features(reloaded, fresh.read.parquet(*feats.inputFiles()).filter("complete"),
-                           d.clean.features).select(PUMP, TS, F.col("broken_pred").alias("pred_after"))
-    return before.join(after, [PUMP, TS], "inner")
+    again = score_features(load_failure_model(f"{work}/model", fresh), fresh.read.parquet(d.feats_path).filter("complete"), d.clean.features)
+    again.write.parquet(f"{work}/predictions")
+    before = score_features(model, d.feats.filter("complete"), d.clean.features)
+    after = spark.read.parquet(f"{work}/predictions")
+    return before.select(PUMP, TS, F.col("broken_pred").alias("pred_before")).join(
+        after.select(PUMP, TS, F.col("broken_pred").alias("pred_after")), [PUMP, TS])
 
 
 def score_fleet_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every feature row scored by the saved model, with hit / miss / false alarm."""
-    d = prepare_training(spark, base_dir)
-    path = fresh_work_dir(spark, "failure-model")
-    save_failure_model(failure_model(spark, base_dir), path)
-    scored = score_features(load_failure_model(path), d.feats, d.clean.features)
-    outcome = (F.when((F.col(LABEL) == 1) & (F.col("broken_pred") == 1), "hit")
-               .when((F.col(LABEL) == 1) & (F.col("broken_pred") == 0), "miss")
-               .when((F.col(LABEL) == 0) & (F.col("broken_pred") == 1), "false_alarm"))
-    return scored.select(PUMP, TS, READING_ID, LABEL, "broken_pred", outcome.alias("outcome"))
+    """Every feature row scored by the saved model, with hit, miss or false alarm.
+
+    Writes the scored history, the alert list and a report per pump; returns the history.
+    """
+    work = fresh_work_dir(spark, "scored-history")
+    save_failure_model(failure_model(spark, base_dir), f"{work}/model")
+    write_scored_history(spark, base_dir, f"{work}/model", work)
+    return spark.read.parquet(f"{work}/scored")
 
 
 def write_scored_history(spark: SparkSession, base_dir: str, model_path: str, out_dir: str) -> None:
-    """Score the history with a saved model; write it, the alert list and a per-pump report."""
+    """Score the history with a saved model: ``scored``, ``alerts`` and ``per_pump`` under ``out_dir``."""
     d = prepare_training(spark, base_dir)
-    scored = score_features(load_failure_model(model_path), d.feats, d.clean.features)
+    failed, alarm = F.col(LABEL) == 1, F.col("broken_pred") == 1
+    outcome = F.when(failed & alarm, "hit").when(failed & ~alarm, "miss").when(~failed & alarm, "false_alarm")
+    scored = score_features(load_failure_model(model_path), d.feats, d.clean.features).withColumn("outcome", outcome)
     scored.write.mode("errorifexists").parquet(f"{out_dir}/scored")
     hist = spark.read.parquet(f"{out_dir}/scored")
-    hist.filter(F.col("broken_pred") == 1).orderBy(TS, PUMP).write.mode("errorifexists").parquet(f"{out_dir}/alerts")
-    (hist.groupBy(PUMP).agg(F.count_if((F.col(LABEL) == 1) & (F.col("broken_pred") == 1)).alias("hits"),
-                            F.count_if((F.col(LABEL) == 1) & (F.col("broken_pred") == 0)).alias("misses"),
-                            F.count_if((F.col(LABEL) == 0) & (F.col("broken_pred") == 1)).alias("false_alarms"))
-     .write.mode("errorifexists").parquet(f"{out_dir}/per_pump"))
+    hist.filter(alarm).orderBy(TS, PUMP).write.mode("errorifexists").parquet(f"{out_dir}/alerts")
+    counts = [F.count_if(F.col("outcome") == o).alias(name) for o, name in (("hit", "hits"), ("miss", "misses"), ("false_alarm", "false_alarms"))]
+    hist.groupBy(PUMP).agg(*counts).write.mode("errorifexists").parquet(f"{out_dir}/per_pump")
 
 
 # --- evaluation with the split made first ---------------------------------------
 
-def _resample_and_reduce(rows: DataFrame, seed: int, name: str) -> tuple[DataFrame, PCAFit]:
+def resample_and_reduce(rows: DataFrame, seed: int, name: str) -> tuple[DataFrame, PCAFit]:
     """SMOTE, exact undersampling and a 3-component PCA fitted on ``rows`` only."""
     smoted = _write(S.smote(rows, 3, 0.1, seed), f"{name}-smote")
     under = _write(S.undersample(smoted, 0.5, seed), f"{name}-under")
@@ -386,7 +392,7 @@ def _resample_and_reduce(rows: DataFrame, seed: int, name: str) -> tuple[DataFra
 
 
 def leakage_free_evaluation_job(spark: SparkSession, base_dir: str, seed: int = SEED,
-                                trials: int = 50, parallelism: int = 8) -> DataFrame:
+                                trials: int = 50) -> DataFrame:
     """Split the real rows first; fit scaling, resampling, components and the search on
     training rows only (resampling inside each fold); score the untouched test rows."""
     clean = clean_table(spark, base_dir)
@@ -405,13 +411,13 @@ def leakage_free_evaluation_job(spark: SparkSession, base_dir: str, seed: int =
     pairs = []
     for f in range(3):
         fit_rows = folded.filter(F.col("fold") != f).select("row_id", "label", "features")
-        fit_pcs, fold_pca = _resample_and_reduce(fit_rows, seed, f"lf-fold{f}")
+        fit_pcs, fold_pca = resample_and_reduce(fit_rows, seed, f"lf-fold{f}")
         eval_pcs = folded.filter(F.col("fold") == f).select("row_id", "label", *fold_pca.projection("features"))
         pairs.append((fit_pcs, eval_pcs))
-    scorer = FoldScorer(None, 3, parallelism, seed, pairs=pairs)
+    scorer = FoldScorer(pairs, seed)
     tried = bayes_search(space_candidates(), scorer.mean_f1, trials, seed=seed)
     best = tried[_best_index([s for _, s in tried])][0]
-    train_pcs, pca = _resample_and_reduce(train_rows, seed, "lf-train")
+    train_pcs, pca = resample_and_reduce(train_rows, seed, "lf-train")
     model = fit_classifier(train_pcs, best, seed)
     test_pcs = scaled(test).select("row_id", "label", *pca.projection("features"))
     pred = predict(model, test_pcs, ["label"])

@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 READINGS = "pump_readings"
+#: Readings of pumps that a test stand wears to failure; columns as in ``pump_readings``.
+STAND_READINGS = "stand_readings"
 PUMPS = "pumps"
 EXPORT_LINES = "export_lines"
 SCORES = "pump_scores"
-TABLES = (READINGS, PUMPS, EXPORT_LINES, SCORES)
+TABLES = (READINGS, STAND_READINGS, PUMPS, EXPORT_LINES, SCORES)
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -23,9 +25,9 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def read_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+def read_readings(spark: SparkSession, base_dir: str, table: str = READINGS) -> DataFrame:
     """Raw deliveries: one row per delivered record, redeliveries included."""
-    return read_table(spark, base_dir, READINGS)
+    return read_table(spark, base_dir, table)
 
 
 def read_pumps(spark: SparkSession, base_dir: str) -> DataFrame:

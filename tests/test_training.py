@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pumpsight.functions.hashing import seeded_hash
 from pumpsight.operators import sampling as S
 from pumpsight.operators.classifier import Candidate, grid_candidates, space_candidates
+from pumpsight.operators import knn
 from pumpsight.operators.knn import approx_minority_knn, minority_knn
 from pumpsight.operators.pca import fit_pca, project
 from pumpsight.operators.ranking import exact_rank, hash_bucket
@@ -68,6 +69,34 @@ def test_knn_against_brute_force_and_approx_recall(spark):
     assert len(found & expected) >= 0.9 * len(expected)
 
 
+def test_knn_over_pivot_groups_equals_brute_force(spark):
+    draw = np.random.default_rng(4)
+    points = draw.normal(0, 1, (3000, 6)) + 12 * draw.integers(0, 3, (3000, 1))
+    points[1000:1900] = points[1000]                       # a third of all failures are copies of one
+    points[2999] = 500                                     # and one lies far from all others
+    ids = draw.permutation(3000)
+    rows = spark.createDataFrame([(int(i), 1, p.tolist()) for i, p in zip(ids, points)], "row_id long, label int, features array<double>")
+    got = minority_knn(rows, 3, block_rows=100).toPandas().sort_values(["row_id", "rank"])
+    d2 = np.round(((points[:, None] - points[None]) ** 2).sum(2), 9)
+    np.fill_diagonal(d2, np.inf)
+    order = np.argsort(ids)
+    near = {int(ids[i]): [int(ids[j]) for j in np.lexsort((ids, d2[i]))[:3]] for i in order}
+    assert got.groupby("row_id")["neighbour_id"].agg(list).to_dict() == near
+    d = {int(i): p for i, p in zip(ids, points)}
+    assert np.allclose(got.distance, [np.linalg.norm(d[a] - d[b]) for a, b in zip(got.row_id, got.neighbour_id)])
+
+
+def test_only_rows_in_reach_are_copied(spark):
+    draw = np.random.default_rng(4)
+    points = draw.normal(0, 1, (2000, 6)) + 12 * draw.integers(0, 3, (2000, 1))
+    minority = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "row_id long, features array<double>")
+    pivots = points[:20]
+    located = knn._around_pivots(minority, pivots, 100)
+    own = knn._compare_blocks(located, located, ["group", "block"], 3)
+    blocks = located.select("group", "block").distinct().count()
+    assert knn._rows_in_reach(located, own, pivots, 3).count() < 0.4 * 2000 * blocks
+
+
 def test_smote_laws(spark):
     data = TR.prepare_training(spark, D)
     n0, n1 = S.class_counts(data.rows)
@@ -76,24 +105,14 @@ def test_smote_laws(spark):
     assert (sm.label == 1).sum() == n1 + n_new and (sm.label == 0).sum() == n0
     synth = sm[sm.is_synthetic]
     assert sorted(synth.row_id) == list(range(-n_new, 0))
-    real = data.rows.filter("label = 1").toPandas()
-    R = np.stack(real.features.to_numpy())
-    for f in synth.features.head(50):
-        v = np.asarray(f)
-        ok = False
-        for a in R:
-            for b in R:
-                ab = b - a
-                den = ab @ ab
-                if den == 0:
-                    continue
-                u = ((v - a) @ ab) / den
-                if -1e-9 <= u <= 1 + 1e-9 and np.abs(a + u * ab - v).max() < 1e-9:
-                    ok = True
-                    break
-            if ok:
-                break
-        assert ok
+    failures = {r.row_id: np.array(r.features) for r in data.rows.filter("label = 1").collect()}
+    pairs = [(failures[r.row_id], failures[r.neighbour_id]) for r in minority_knn(data.rows, 3).collect()]
+    a, ab = np.array([x for x, _ in pairs]), np.array([y - x for x, y in pairs])
+    for v in np.stack(synth.features.to_numpy()):
+        # Where on each segment the row lies, and how far from that point.
+        u = np.einsum("ij,ij->i", v - a, ab) / np.maximum(np.einsum("ij,ij->i", ab, ab), 1e-300)
+        off = np.abs(a + u[:, None] * ab - v).max(axis=1)
+        assert ((off < 1e-9) & (u > -1e-9) & (u < 1 + 1e-9)).any()
 
 
 def test_smote_needs_enough_failures(spark):

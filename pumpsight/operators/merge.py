@@ -1,22 +1,28 @@
-"""Keeping a current-state table keyed by (pump_id, ts) up to date.
+"""Keeping a current-state table up to date, one part at a time.
 
 Merging is "newest arrival wins" over the union of what the table holds and
 what arrives; taking a maximum is idempotent and order-free, so replaying the
 same inputs, in any order or batch split, leaves the same table.
 
-Without a transactional table format, a merge writes a new snapshot folder and
-then appends a commit record naming it; readers follow the latest commit. A run
-stopped before its commit leaves an unused folder and the old snapshot current,
-so rerunning it produces the same table. Nothing is ever deleted.
+Without a transactional table format, a merge writes the parts that it touches
+(such as reading dates) to a new folder and then appends a commit that names
+them; readers take each part from its latest commit. A run stopped before its
+commit leaves an unused folder and the old parts current, so rerunning it
+produces the same table. Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+PART = "_part"
+#: The only part of a table that isn't divided.
+WHOLE = "all"
+
 
 def keep_newest(df: DataFrame, keys: list[str], order: list[str | Column]) -> DataFrame:
     """One row per key: the row with the largest ``order`` tuple (partial aggregation)."""
@@ -27,39 +33,48 @@ def keep_newest(df: DataFrame, keys: list[str], order: list[str | Column]) -> Da
     return best.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in payload])
 
 
-def _commits(spark: SparkSession, target_dir: str) -> DataFrame | None:
-    path = f"{target_dir}/_commits"
+def current_parts(spark: SparkSession, target_dir: str) -> tuple[int, dict[str, str]]:
+    """Number of the latest commit, and each part's current folder; (0, {}) for a new table."""
     try:
-        return spark.read.schema("seq long, snapshot string").json(path)
-    except Exception as exc:  # a missing commit log means an empty table
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
+        commits = spark.read.schema("seq long, part string, folder string").json(f"{target_dir}/_commits")
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return 0, {}
         raise
+    rows = commits.groupBy("part").agg(F.max("seq").alias("seq"), F.max_by("folder", "seq").alias("folder")).collect()
+    return max((r.seq for r in rows), default=0), {r.part: r.folder for r in rows}
 
 
-def current_snapshot(spark: SparkSession, target_dir: str) -> tuple[int, str | None]:
-    """(sequence number, folder) of the latest committed snapshot; (0, None) when empty."""
-    commits = _commits(spark, target_dir)
-    if commits is None:
-        return 0, None
-    row = commits.orderBy(F.col("seq").desc()).first()
-    return (0, None) if row is None else (int(row["seq"]), row["snapshot"])
-
+def read_current(spark: SparkSession, target_dir: str, first: str | None = None, last: str | None = None) -> DataFrame | None:
+    """The table as of its latest commits, or its parts from ``first`` to ``last``; None where there are none."""
+    _, folders = current_parts(spark, target_dir)
+    wanted = [folder for part, folder in sorted(folders.items()) if (first or part) <= part <= (last or part)]
+    return spark.read.parquet(*wanted) if wanted else None
 
-def read_current(spark: SparkSession, target_dir: str) -> DataFrame | None:
-    """The table as of its latest commit, or None before the first one."""
-    _, snap = current_snapshot(spark, target_dir)
-    return None if snap is None else spark.read.parquet(snap)
 
+def upsert(incoming: DataFrame, target_dir: str, keys: list[str], order: list[str | Column], part: Column | None = None) -> None:
+    """Merge ``incoming`` into the table at ``target_dir``.
 
-def upsert(incoming: DataFrame, target_dir: str, keys: list[str], order: list[str | Column]) -> str:
-    """Merge ``incoming`` into the table at ``target_dir``; returns the new snapshot folder."""
+    ``part`` divides the table by a value that follows from the keys, such as a date; only
+    parts that ``incoming`` has rows for are read and rewritten.
+    """
     spark = incoming.sparkSession
-    seq, snap = current_snapshot(spark, target_dir)
-    rows = incoming if snap is None else spark.read.parquet(snap).unionByName(incoming)
-    merged = keep_newest(rows, keys, order)
-    folder = f"{target_dir}/snapshots/{seq + 1:010d}-{uuid.uuid4().hex[:12]}"
-    merged.repartition(*[F.col(k) for k in keys]).write.mode("errorifexists").parquet(folder)
-    (spark.createDataFrame([(seq + 1, folder)], "seq long, snapshot string")
+    seq, folders = current_parts(spark, target_dir)
+    new = f"{target_dir}/parts/{seq + 1:010d}-{uuid.uuid4().hex[:12]}"
+    if part is None:
+        touched, written = [WHOLE], {WHOLE: new}
+    else:
+        name = F.coalesce(part.cast("string"), F.lit("none"))
+        touched = [r[0] for r in incoming.select(name).distinct().collect()]
+        written = {p: f"{new}/{PART}={p}" for p in touched}
+    if not touched:
+        return
+    old = [folders[p] for p in touched if p in folders]
+    merged = keep_newest(spark.read.parquet(*old).unionByName(incoming) if old else incoming, keys, order)
+    if part is None:
+        merged.repartition(*[F.col(k) for k in keys]).write.mode("errorifexists").parquet(new)
+    else:
+        # Large parts get several files, small ones share a task.
+        merged.withColumn(PART, name).hint("rebalance", PART).write.mode("errorifexists").partitionBy(PART).parquet(new)
+    (spark.createDataFrame([(seq + 1, p, folder) for p, folder in written.items()], "seq long, part string, folder string")
      .coalesce(1).write.mode("append").json(f"{target_dir}/_commits"))
-    return folder

@@ -80,9 +80,9 @@ def merge_readings_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_current(spark, out).select(*MERGED_COLUMNS)
 
 
-def merge_readings_into(spark: SparkSession, base_dir: str, target_dir: str) -> str:
-    """Upsert the candidates of ``base_dir`` into the snapshot table at ``target_dir``."""
-    return upsert(merge_candidates(spark, base_dir), target_dir, [PUMP, TS], merge_order())
+def merge_readings_into(spark: SparkSession, base_dir: str, target_dir: str) -> None:
+    """Upsert the candidates of ``base_dir`` into the table at ``target_dir``."""
+    upsert(merge_candidates(spark, base_dir), target_dir, [PUMP, TS], merge_order())
 
 
 # ---------------------------------------------------------------------------

@@ -45,14 +45,15 @@ def merge_readings_stream(stream: DataFrame, target_dir: str, null_ts_dir: str,
 
     A row replaces the stored one only when it arrived later (larger reading_id
     on a tie); rows without a time go to a side table. The merge is a maximum, so
-    a replayed micro-batch changes nothing.
+    a replayed micro-batch changes nothing. Only the reading dates that a
+    micro-batch touches are rewritten.
     """
     cols = [READING_ID, PUMP, TS, "ingested_at", *SENSOR_COLUMNS, STATUS]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*[nan_to_null(c).alias(c) if c in SENSOR_COLUMNS else F.col(c) for c in cols])
         timed = rows.filter(F.col(TS).isNotNull())
-        upsert(timed, target_dir, [PUMP, TS], LATEST_ORDER)
+        upsert(timed, target_dir, [PUMP, TS], LATEST_ORDER, part=F.to_date(TS))
         # a replayed batch overwrites its own partition
         (rows.filter(F.col(TS).isNull()).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -42,6 +42,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 BLOCK_IDS = 1 << 17
 CACHED_WORDS = 1_000_000
+#: A word is first looked for at the place that the upper bits of its hash name.
+PLACE_BITS = 21
 
 
 class WordTokenizer:
@@ -56,6 +58,7 @@ class WordTokenizer:
 
     def _forget(self) -> None:
         self.known, self.entry = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.place, self.hash = np.zeros(1 << PLACE_BITS, np.int32), np.zeros(1, np.uint64)
         self.ids, self.start, self.size = np.array([self.end_id], np.uint32), np.zeros(1, np.int64), np.ones(1, np.int64)
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
@@ -68,20 +71,30 @@ class WordTokenizer:
         self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(size) - size])
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, size.sum())])
         self.size = np.concatenate([self.size, size])
+        self.hash = np.concatenate([self.hash, hashes])
 
-    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the block, and how many each row has."""
-        if len(self.known) > CACHED_WORDS:
-            self._forget()
-        starts, ends, first = word_spans(data, offsets)
-        hashes, example, inverse = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
+    def _entries(self, hashes: np.ndarray, text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The entries of words that aren't at their places; they take these."""
+        hashes, example, inverse = np.unique(hashes, return_index=True, return_inverse=True)
         at = np.minimum(np.searchsorted(self.known, hashes), max(0, len(self.known) - 1))
         new = self.known[at] != hashes if len(self.known) else np.ones(len(hashes), bool)
         if new.any():
-            text = data.tobytes()
             self._learn(hashes[new], [text[a:b].decode("utf-8", "replace")
                                       for a, b in zip(starts[example[new]], ends[example[new]], strict=True)])
-        entry = self.entry[np.searchsorted(self.known, hashes)][inverse]
+        entry = self.entry[np.searchsorted(self.known, hashes)]
+        self.place[(hashes >> np.uint64(64 - PLACE_BITS)).astype(np.int64)] = entry
+        return entry[inverse]
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the block, and how many each row has."""
+        if len(self.known) > CACHED_WORDS:
+            self._forget()
+        starts, ends, first = word_spans(data, offsets)
+        hashes = word_hashes(data, starts, ends)
+        entry = self.place[(hashes >> np.uint64(64 - PLACE_BITS)).astype(np.int64)].astype(np.int64)
+        missing = np.flatnonzero((self.hash[entry] != hashes) | (entry == 0))
+        if len(missing):
+            entry[missing] = self._entries(hashes[missing], data.tobytes(), starts[missing], ends[missing])
         entry = np.insert(entry, first[1:], 0)  # entry 0 is the end id
         size = self.size[entry]
         upto = np.cumsum(size)

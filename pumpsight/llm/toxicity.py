@@ -6,7 +6,7 @@ that the earlier models give. Those are out-of-fold predictions while training,
 model learns how far it can trust an earlier one on texts that one hasn't seen.
 
 Training takes a bounded sample: about ``SAMPLE_PER_CLASS`` labelled documents with and as
-many without the last category, chosen by a hash of doc_id. An L1 penalty leaves a short
+many without the last category, chosen from the labels by a hash of doc_id. An L1 penalty leaves a short
 list of telling features, which is all that scoring needs; every whole text is scored.
 
 Defined cases: a null or empty text has no features and gets the lowest probability. Labels
@@ -110,15 +110,22 @@ class ChainModel:
         self.categories, self.links = categories, links
 
 
-def train_chain(labelled: DataFrame, categories: tuple[str, ...] = CATEGORIES,
-                sample_per_class: int = SAMPLE_PER_CLASS) -> ChainModel:
-    """Fit on ``labelled``: doc_id, text and one 0/1 column per category."""
-    last = categories[-1]
-    known = labelled.where(" AND ".join(f"{c} IN (0, 1)" for c in categories))
+def _known(labels: DataFrame, categories: tuple[str, ...]) -> DataFrame:
+    return labels.where(" AND ".join(f"{c} IN (0, 1)" for c in categories))
+
+
+def draw_labels(labels: DataFrame, categories: tuple[str, ...] = CATEGORIES, sample_per_class: int = SAMPLE_PER_CLASS) -> DataFrame:
+    """About ``sample_per_class`` rows of ``labels`` with and as many without the last category."""
+    last, known = categories[-1], _known(labels, categories)
     sizes = {r[last]: r["count"] for r in known.groupBy(last).count().collect()}
     chance = F.when(F.col(last) == 1, sample_per_class / max(1, sizes.get(1, 0))).otherwise(sample_per_class / max(1, sizes.get(0, 0)))
     drawn = (F.xxhash64("doc_id", F.lit(8)).cast("double") + F.lit(2.0**63)) / F.lit(2.0**64)
-    rows = (known.where(drawn < chance).select("doc_id", F.concat_ws("", *(F.col(c).cast("int") for c in categories)).alias("labels"), "text")
+    return known.where(drawn < chance)
+
+
+def train_chain(labelled: DataFrame, categories: tuple[str, ...] = CATEGORIES) -> ChainModel:
+    """Fit on all of ``labelled``: doc_id, text and one 0/1 column per category. The driver gets their features."""
+    rows = (_known(labelled, categories).select("doc_id", F.concat_ws("", *(F.col(c).cast("int") for c in categories)).alias("labels"), "text")
             .mapInArrow(_sample_features, "doc_id long, labels string, features binary").collect())
     rows.sort(key=lambda r: (r.doc_id, r.labels))
     sets = [np.frombuffer(r.features, np.uint64) for r in rows]
@@ -179,5 +186,6 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = (read_table(spark, tables_dir, "labels").where("doc_id IS NOT NULL").groupBy("doc_id")
               .agg(F.min("quality").alias("q0"), F.max("quality").alias("q1"), F.min("toxic").alias("t0"), F.max("toxic").alias("t1"))
               .where("q0 = q1 AND t0 = t1").select("doc_id", (1 - F.col("q0")).alias("low_quality"), F.col("t0").alias("toxic")))
-    model = train_chain(docs.join(labels, "doc_id"))
+    # The sample has a fixed size, so the texts are scanned and not shuffled.
+    model = train_chain(docs.join(F.broadcast(draw_labels(labels)), "doc_id"))
     return score_chain(docs, model).withColumn("toxic", F.col("p_toxic") > 0.5)

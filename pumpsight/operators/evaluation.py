@@ -21,25 +21,28 @@ PROB = "probability"
 DEFAULT_MODEL_TAG = "gbt-2025-03"
 
 
-def scored_rows(latest: DataFrame, scores: DataFrame) -> DataFrame:
-    """One row per (model_tag, current reading) that the run scored.
+def latest_scores(scores: DataFrame) -> DataFrame:
+    """The valid score of each model run for each reading: the latest, or the larger ``score_id``.
 
-    Rescoring is resolved with a partial aggregation (latest ``scored_at``, then
-    larger ``score_id``) before the join, so the join sees each pair once.
+    This partial aggregation comes before any join, which then sees each pair once.
     ``broken_pred`` is NULL whenever ``probability`` is.
     """
     best = (scores.groupBy(TAG, READING_ID)
             .agg(F.max(F.struct("scored_at", "score_id", PROB, PRED)).alias("_s")))
+    return best.select(TAG, READING_ID, F.col(f"_s.{PROB}").alias(PROB),
+                       F.when(F.col(f"_s.{PROB}").isNotNull(), F.col(f"_s.{PRED}")).cast("int").alias(PRED))
+
+
+def scored_rows(latest: DataFrame, scores: DataFrame) -> DataFrame:
+    """One row per (model_tag, current reading) that the run scored."""
     cur = latest.select(READING_ID, PUMP, TS, STATUS)
-    return (best.join(cur, READING_ID, "inner")
-            .select(TAG, READING_ID, PUMP, TS, STATUS, failure_label(STATUS).alias("label"),
-                    F.col(f"_s.{PROB}").alias(PROB),
-                    F.when(F.col(f"_s.{PROB}").isNotNull(), F.col(f"_s.{PRED}")).cast("int").alias(PRED)))
+    return (latest_scores(scores).join(cur, READING_ID, "inner")
+            .select(TAG, READING_ID, PUMP, TS, STATUS, failure_label(STATUS).alias("label"), PROB, PRED))
 
 
-def attach_predictions(latest: DataFrame, scored: DataFrame, model_tag: str = DEFAULT_MODEL_TAG) -> DataFrame:
-    """Every current reading with one run's prediction (NULL when it has none)."""
-    preds = scored.filter(F.col(TAG) == model_tag).select(READING_ID, PROB, PRED)
+def attach_predictions(latest: DataFrame, scores: DataFrame, model_tag: str = DEFAULT_MODEL_TAG) -> DataFrame:
+    """Every current reading with one run's prediction (NULL when it has none), by a single join."""
+    preds = latest_scores(scores.filter(F.col(TAG) == model_tag)).select(READING_ID, PROB, PRED)
     return (latest.select(PUMP, TS, READING_ID, STATUS)
             .join(preds, READING_ID, "left")
             .select(PUMP, TS, READING_ID, failure_label(STATUS).alias("label"), PROB, PRED, STATUS))

@@ -17,7 +17,7 @@ from ..operators.encoding import one_hot
 from ..operators.ordered import DEFAULT_BUCKET_ROWS, fill_gaps
 from ..operators.readings import kept_columns, null_profile
 from ..operators.scaling import apply_scaler, fit_scaler
-from ..session import fresh_work_dir
+from ..session import fresh_work_dir, materialize
 from ..sources.tables import READINGS
 from .current import FORWARD_FILL_SQL, LATEST_READINGS_SQL, NULL_PROFILE_SQL, written_current_readings
 
@@ -92,7 +92,7 @@ def feature_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def standard_scale_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every feature z-scored with statistics over all feature rows."""
     clean = clean_table(spark, base_dir)
-    feats = feature_table(clean)
+    feats = materialize(feature_table(clean), "features")
     stats = fit_scaler(feats, clean.features)
     return apply_scaler(feats.select(PUMP, TS, *clean.features, LABEL), stats)
 
@@ -113,7 +113,8 @@ def failure_overlay_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def sensor_histogram_job(spark: SparkSession, base_dir: str, bins: int = 50) -> DataFrame:
     """Equal-width histograms of every kept sensor over the clean fleet table."""
     clean = clean_table(spark, base_dir)
-    return sensor_histogram(clean.df, clean.kept_sensors, bins)
+    values = materialize(clean.df.select(*clean.kept_sensors), "filled-sensors")
+    return sensor_histogram(values, clean.kept_sensors, bins)
 
 
 def hourly_rollup_job(spark: SparkSession, base_dir: str) -> DataFrame:

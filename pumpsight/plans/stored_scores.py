@@ -18,25 +18,26 @@ def _scored(spark: SparkSession, base_dir: str):
     return latest, scores, E.scored_rows(latest, scores)
 
 
+def _attached(spark: SparkSession, base_dir: str, model_tag: str) -> DataFrame:
+    return E.attach_predictions(current_readings(spark, base_dir, [STATUS]), read_scores(spark, base_dir), model_tag)
+
+
 def attach_predictions_job(spark: SparkSession, base_dir: str,
                            model_tag: str = E.DEFAULT_MODEL_TAG) -> DataFrame:
     """Current readings with one run's stored prediction attached by reading_id."""
-    latest, _, scored = _scored(spark, base_dir)
-    return E.attach_predictions(latest, scored, model_tag).drop("machine_status")
+    return _attached(spark, base_dir, model_tag).drop("machine_status")
 
 
 def alert_outcomes_job(spark: SparkSession, base_dir: str,
                        model_tag: str = E.DEFAULT_MODEL_TAG) -> DataFrame:
     """Failed or predicted readings marked hit, miss or false alarm."""
-    latest, _, scored = _scored(spark, base_dir)
-    return E.alert_outcomes(E.attach_predictions(latest, scored, model_tag))
+    return E.alert_outcomes(_attached(spark, base_dir, model_tag))
 
 
 def predicted_failures_job(spark: SparkSession, base_dir: str,
                            model_tag: str = E.DEFAULT_MODEL_TAG) -> DataFrame:
     """Alert list of one stored run, in time order."""
-    latest, _, scored = _scored(spark, base_dir)
-    return E.predicted_failures(E.attach_predictions(latest, scored, model_tag))
+    return E.predicted_failures(_attached(spark, base_dir, model_tag))
 
 
 def confusion_matrix_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC"))
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="pumpsight-test-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pumpsight-test-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

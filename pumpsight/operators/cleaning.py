@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import (LABEL, OPERATIONAL_HR, PUMP, READING_ID, SENSOR_COLUMNS,
                                  STATUS, TS, failure_label, is_failure)
 from .ordered import DEFAULT_BUCKET_ROWS, fill_gaps
-from .readings import add_operational_hours, drop_columns_matching, kept_columns, null_profile
+from .readings import add_operational_hours, drop_columns, drop_columns_matching, kept_columns, null_profile
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,7 @@ def clean_readings(latest: DataFrame, max_null_share: float = 0.5,
     each NULL status takes the pump's last earlier non-null value; status text
     is kept as delivered. Rows are left unordered; see :func:`order_by_time`.
     """
-    df = drop_columns_matching(latest).drop("ingested_at")
+    df = drop_columns(drop_columns_matching(latest), ["ingested_at"])
     sensors = [c for c in SENSOR_COLUMNS if c in df.columns]
     kept = kept_columns(null_profile(df, sensors, max_null_share), sensors)
     base = df.select(PUMP, TS, READING_ID, *kept, STATUS)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import (LABEL, OPERATIONAL_HR, PUMP, READING_ID, SENSOR_COLUMNS, STANDARD_STATUSES, STATUS, TS,
+from ..functions.columns import (LABEL, NORMAL_STATUS, OPERATIONAL_HR, PUMP, READING_ID, SENSOR_COLUMNS, STANDARD_STATUSES, STATUS, TS,
                                  is_failure)
+from ..operators.anomalies import anomaly_scores
 from ..operators.clustering import cluster_impute
 from ..operators.cleaning import (CleanTable, clean_readings, failure_snapshot, feature_table,
                                   order_by_time, with_operational_hours)
@@ -104,6 +105,13 @@ def cluster_impute_job(spark: SparkSession, base_dir: str, k: int = 8, seed: int
     return cluster_impute(current.select(PUMP, TS, READING_ID, *sensors), sensors, [PUMP, TS], k, seed)
 
 
+def anomaly_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How unlike normal operation each clean reading is, and whether that is rare among normal ones."""
+    clean = clean_table(spark, base_dir)
+    scored = anomaly_scores(clean.df, clean.kept_sensors, F.col(STATUS) == NORMAL_STATUS)
+    return scored.select(PUMP, TS, READING_ID, "error", "is_anomaly")
+
+
 def failure_overlay_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Long per-sensor series of the clean table with failures marked."""
     clean = clean_table(spark, base_dir)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.regression import GBTRegressor
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +65,40 @@ def early_warning_job(spark: SparkSession, base_dir: str, horizon_hours: float =
             .withColumn("warned", (F.col("probability") > 0.5).cast("int")))
 
 
+def fit_life_model(rows: DataFrame, features: list[str], seed: int = SEED) -> PipelineModel:
+    """Scaling and boosted trees for complete ``rows`` with ``hours_left``.
+
+    Trees are fitted to absolute errors, so a few very long lives don't pull up all predictions.
+    """
+    return Pipeline(stages=[
+        VectorAssembler(inputCols=features, outputCol="raw"),
+        StandardScaler(inputCol="raw", outputCol="scaled", withMean=True),
+        GBTRegressor(featuresCol="scaled", labelCol="hours_left", lossType="absolute", maxDepth=4, maxIter=30, stepSize=0.1, seed=seed),
+    ]).fit(rows)
+
+
+def remaining_life_job(spark: SparkSession, base_dir: str, seed: int = SEED) -> DataFrame:
+    """Hours to each pump's next failure, predicted by a model of other pumps.
+
+    Also fits a model on all pumps and saves it under spark.checkpoint.dir.
+    """
+    clean = clean_table(spark, base_dir, table=STAND_READINGS)
+    normal = hours_to_failure(clean.df).filter((F.col(STATUS) == NORMAL_STATUS) & F.col("hours_left").isNotNull()).drop(STATUS)
+    used = materialize(feature_table(clean).drop(LABEL).join(normal, [PUMP, TS]), "life-rows")
+    pumps = used.select(F.col(PUMP).alias("row_id"), F.lit(0).alias("label")).distinct()
+    folds = stratified_folds(pumps, 3, seed).select(F.col("row_id").alias(PUMP), "fold")
+    used = materialize(used.join(folds, PUMP).sortWithinPartitions(PUMP, TS), "life-folds")
+    complete, columns = used.filter("complete"), [PUMP, TS, READING_ID, "hours_left"]
+    save_failure_model(fit_life_model(complete, clean.features, seed), fresh_work_dir(spark, "life-model"))
+    out = used.filter("NOT complete").select(*columns, F.lit(None).cast("double").alias("predicted_hours"))
+    for fold in range(3):
+        others = complete.filter(F.col("fold") != fold)
+        if not others.isEmpty():
+            scored = fit_life_model(others, clean.features, seed).transform(complete.filter(F.col("fold") == fold))
+            out = out.unionByName(scored.select(*columns, F.greatest(F.lit(0.0), "prediction").alias("predicted_hours")))
+    return out
+
+
 def evaluation_folds_job(spark: SparkSession, base_dir: str, candidate: Candidate = Candidate(), seed: int = SEED) -> DataFrame:
     """Scores of one model per fold, when folds are dealt before resampling and when after.
 

@@ -17,11 +17,11 @@ from .session import build_session
 
 def job_table() -> dict:
     """Job name -> function of (spark, tables_dir)."""
-    from .plans import clean, current, exports, fleet, stored_scores, training
+    from .plans import clean, current, exports, fleet, loads, stand_tests, stored_scores, training
     from .streaming import exports as sx
     from .streaming import readings as sr
     from .streaming import stateful as ss
-    modules = [current, clean, stored_scores, fleet, exports, training, sr, sx, ss]
+    modules = [current, clean, stored_scores, fleet, exports, loads, training, stand_tests, sr, sx, ss]
     table = {}
     for mod in modules:
         for name in dir(mod):

@@ -15,8 +15,11 @@ The benchmark is broadcast in slices of at most ``SLICE_ITEMS`` items and about
 result. For that, every slice also knows the weights of all shingles that several items hold,
 in whichever slice; any other shingle weighs 1.
 
-Defined cases: null and empty texts hold no leak. Items of under ``MIN_ITEM_WORDS`` words are
-too short to tell from chance and are not searched for. A repeated item is reported under its
+Items of under ``MIN_ITEM_WORDS`` words have too few shingles to be compared. Documents are
+searched for their whole word sequence instead.
+
+Defined cases: null and empty texts hold no leak. Items of one or two words can't be told from
+chance and are not searched for. A repeated item is reported under its
 smallest item_id, a repeated document once. A-Z are read as lower case.
 """
 
@@ -33,6 +36,8 @@ from .textblocks import Rolling, column_bytes, gram_rows, mix, text_blocks, word
 
 SHINGLE_WORDS = 5
 MIN_ITEM_WORDS = 8
+#: Lengths of items that are searched for as they stand.
+SHORT_ITEMS = range(3, MIN_ITEM_WORDS)
 MIN_SIMILARITY = 0.8
 RADIUS = 23
 SLICE_ITEMS = 20_000
@@ -42,10 +47,10 @@ _PAIRS_AT_ONCE = 4_000_000
 _COMPARED_AT_ONCE = 50_000
 
 
-def _shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of the shingle at each word, and each row's first word."""
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[Rolling, np.ndarray]:
+    """The sequence of words, and each row's first word."""
     starts, ends, first = word_spans(data, offsets)
-    return Rolling(word_hashes(data, starts, ends, fold=True)).grams(SHINGLE_WORDS), first
+    return Rolling(word_hashes(data, starts, ends, fold=True)), first
 
 
 def _spread(start: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -55,7 +60,8 @@ def _spread(start: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 def _item_shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Rows that are long enough to search for, how many shingles each has, and each shingle's place in its item and hash."""
-    shingles, first = _shingles(data, offsets)
+    words, first = _words(data, offsets)
+    shingles = words.grams(SHINGLE_WORDS)
     size = np.diff(first) - SHINGLE_WORDS + 1
     items = np.flatnonzero(size >= MIN_ITEM_WORDS - SHINGLE_WORDS + 1)
     at = _spread(first[items], size[items])
@@ -164,8 +170,37 @@ class Benchmark:
         return window[found], item[found], similarity[found]
 
 
+class ShortItems:
+    """Items that are searched for by their whole word sequence."""
+
+    def __init__(self, item_ids: np.ndarray, texts: pa.Array):
+        words, first = _words(*column_bytes(texts))
+        size, self.by_size = np.diff(first), {}
+        for n in SHORT_ITEMS:
+            items = np.flatnonzero(size == n)
+            if len(items):
+                values = words.ranges(first[items], first[items] + n)
+                order = np.argsort(values, kind="stable")
+                self.by_size[n] = values[order], item_ids[items[order]]
+
+    def leaks_in(self, words: Rolling, first: np.ndarray) -> list[tuple[int, int, float, int]]:
+        """Row, item_id, similarity and first word of the leaks in a block."""
+        leaks = []
+        for n, (values, ids) in self.by_size.items():
+            grams = words.grams(n)
+            row = gram_rows(first, n)[:len(grams)]
+            low, high = np.searchsorted(values, grams), np.searchsorted(values, grams, "right")
+            at = np.flatnonzero((row >= 0) & (high > low))
+            item = ids[_spread(low[at], (high - low)[at])]
+            at = np.repeat(at, (high - low)[at])
+            leaks += zip(row[at].tolist(), item.tolist(), [1.0] * len(at), (at - first[row[at]]).tolist(), strict=True)
+        return leaks
+
+
 def _leaks_in(found: Benchmark, values: np.ndarray, first: np.ndarray) -> list[tuple[int, int, float, int]]:
-    """Row, item, similarity and first word of the leaks in a block."""
+    """Row, item_id, similarity and first word of the leaks in a block."""
+    if not len(found.ids):
+        return []
     row = gram_rows(first, SHINGLE_WORDS)[:len(values)]
     place = np.where(row >= 0, found.find(values), -1)
     seeds = np.flatnonzero(place >= 0)
@@ -186,7 +221,7 @@ def _leaks_in(found: Benchmark, values: np.ndarray, first: np.ndarray) -> list[t
         inside = _spread(start, size)
         window, item, similar = found.similar(values[inside], place[inside], size)
         begin = start[window]
-        leaks += zip(row[begin].tolist(), item.tolist(), similar.tolist(), (begin - first[row[begin]]).tolist(), strict=True)
+        leaks += zip(row[begin].tolist(), found.ids[item].tolist(), similar.tolist(), (begin - first[row[begin]]).tolist(), strict=True)
     return leaks
 
 
@@ -203,17 +238,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     shared = shared_shingles(items)
     for k in range(slices):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(slices)) == k).orderBy("item_id", "text").collect()
-        found = Benchmark(np.array([r.item_id if r.item_id is not None else -1 for r in part], np.int64), pa.array([r.text for r in part], pa.string()), shared)
-        if not len(found.ids):
+        slice_ = np.array([r.item_id if r.item_id is not None else -1 for r in part], np.int64), pa.array([r.text for r in part], pa.string())
+        found, short = Benchmark(*slice_, shared), ShortItems(*slice_)
+        if not len(found.ids) and not short.by_size:
             continue
 
-        def search(batches, found=found):
+        def search(batches, found=found, short=short):
             for rows, data, offsets in text_blocks(batches):
-                hits = _leaks_in(found, *_shingles(data, offsets))
+                words, first = _words(data, offsets)
+                hits = _leaks_in(found, words.grams(SHINGLE_WORDS), first) + short.leaks_in(words, first)
                 if hits:
                     row, item, similar, word = map(np.array, zip(*hits, strict=True))
                     yield pa.record_batch([rows.column("id").take(pa.array(row)), rows.column("tag").take(pa.array(row)),
-                                           pa.array(found.ids[item]), pa.array(similar), pa.array(word)],
+                                           pa.array(item), pa.array(similar), pa.array(word)],
                                           ["id", "tag", "item_id", "similarity", "first_word"])
 
         leaks = leaks.unionByName(texts.mapInArrow(search, schema))

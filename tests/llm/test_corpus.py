@@ -274,3 +274,11 @@ def test_pipeline_stages(spark, docs, nothing, tmp_path):
         assert name == "token files" or out.columns == docs.columns
         assert 0 < out.count()
         assert stage(spark, nothing, str(tmp_path)).count() == 0
+
+
+def test_short_items_are_found_as_they_stand(spark):
+    texts = ["a b What is THE capital of c", "what is the capitals of", "what is", "the capital of what is the capital of", None]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "what is the capital"), (2, "What is the  capital of"), (3, "what is"), (4, "")], "item_id long, text string")
+    got = {(r.id, r.item_id, r.first_word) for r in decontamination.find_leaks(docs, items).collect()}
+    assert got == {(0, 1, 2), (0, 2, 2), (3, 1, 3), (3, 2, 3)}

@@ -12,8 +12,9 @@ all ids give a canonical Huffman code of at most 16 bits, in which the files are
 
 Each block can be decoded on its own, in any task.
 
-A tokenizer that drops white space sees words one by one, so a text's ids are its words' ids
-in a row. Each task therefore tokenises a word once and looks it up from then on.
+Some tokenizers see runs of letters, digits and signs one by one, so a text's ids are these
+pieces' ids in a row. Each worker then tokenises a piece once and looks it up from then on. With
+any other tokenizer, whole texts are tokenised.
 
 Defined cases: a null or empty text is only its end id. Null ids come first. Rows that repeat
 a doc_id are all written, ordered by a hash of their text. An empty table gives files without
@@ -22,7 +23,9 @@ rows.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections.abc import Sequence
 from itertools import chain
@@ -36,7 +39,7 @@ from pyspark.sql import functions as F
 from ..session import fresh_work_dir
 from . import huffman
 from .documents import join_id, read_table, shown_id
-from .textblocks import text_blocks, word_hashes, word_spans
+from .textblocks import IS_WORD, text_blocks, word_hashes, word_spans
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
@@ -46,55 +49,151 @@ CACHED_WORDS = 1_000_000
 PLACE_BITS = 21
 
 
-class WordTokenizer:
-    """Token ids of whole blocks of text, by way of a table of the words seen so far."""
+#: How a tokenizer has to treat its text before words can be looked up one by one: white space only separates,
+#: case is dropped, and pieces are runs of letters, single digits and runs of other characters.
+WORDWISE = {
+    "truncation": None,
+    "padding": None,
+    "normalizer": {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]},
+    "post_processor": None,
+}
+#: Stands between words that are tokenised in one call.
+_BREAK = "\x01"
+_JOINED_WORDS = 2000
+
+_KIND = np.full(256, 3, np.uint8)  # 0 white space, 1 letters, 2 digits, 3 others
+_KIND[~IS_WORD] = 0
+_KIND[65:91] = _KIND[97:123] = 1
+_KIND[48:58] = 2
+
+
+class TextTokenizer:
+    """Token ids of whole blocks of text, each text tokenised as it is."""
 
     def __init__(self, definition: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has given the other cores to other tasks
         from tokenizers import Tokenizer
 
         self.tokenizer, self.end_id = Tokenizer.from_str(definition), end_id
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the block, and how many each row has."""
+        texts = [data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+        ids = [[*e.ids, self.end_id] for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        size = np.fromiter(map(len, ids), np.int64, len(ids))
+        return np.fromiter(chain.from_iterable(ids), np.uint32, size.sum()), size
+
+
+class WordTokenizer(TextTokenizer):
+    """The same for ``WORDWISE`` tokenizers, by way of a table of the pieces seen so far."""
+
+    def __init__(self, definition: str, end_id: int):
+        super().__init__(definition, end_id)
+        self.break_id, = self.tokenizer.encode(_BREAK, add_special_tokens=False).ids
+        #: Words with one of these bytes stay whole: the tokenizer may cut or change them by other rules.
+        self.special = np.zeros(256, bool)
+        self.special[:32] = self.special[127:] = self.special[ord("'")] = True
+        self.special[[t["content"].encode()[0] for t in json.loads(definition)["added_tokens"]]] = True
+        self.special &= IS_WORD
+        suffix, vocabulary = json.loads(definition)["model"]["end_of_word_suffix"], self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for word, i in vocabulary.items() if word.endswith(suffix)]] = True
         self._forget()
 
+    @staticmethod
+    def fits(definition: str) -> bool:
+        rules = json.loads(definition)
+        return (all(rules.get(k) == v for k, v in WORDWISE.items()) and bool(rules["model"].get("end_of_word_suffix"))
+                and not any(t["lstrip"] or t["rstrip"] or t["normalized"] or re.search(r"\s", t["content"]) for t in rules["added_tokens"]))
+
     def _forget(self) -> None:
         self.known, self.entry = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.place, self.hash = np.zeros(1 << PLACE_BITS, np.int32), np.zeros(1, np.uint64)
         self.ids, self.start, self.size = np.array([self.end_id], np.uint32), np.zeros(1, np.int64), np.ones(1, np.int64)
 
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+    def _joined(self, words: list[str], between: str) -> np.ndarray:
+        """The ids of all words, each followed by ``between``."""
+        texts = [between.join([*words[i:i + _JOINED_WORDS], ""]) for i in range(0, len(words), _JOINED_WORDS)]
+        return np.concatenate([np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+
+    def _tokenise(self, words: list[str], whole: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and how many each has. A word that isn't ``whole`` is one piece, whose last id shows its end."""
+        if not whole:
+            ids = self._joined(words, " ")
+            return ids, np.diff(np.flatnonzero(self.last[ids]), prepend=-1)
+        odd = [i for i, w in enumerate(words) if _BREAK in w]
+        ids = self._joined([w if _BREAK not in w else "" for w in words], f" {_BREAK} ")
+        size = np.diff(np.flatnonzero(ids == self.break_id), prepend=-1) - 1
+        ids = ids[ids != self.break_id]
+        if odd:
+            own = [self.tokenizer.encode(words[i], add_special_tokens=False).ids for i in odd]
+            ids = np.insert(ids, np.repeat(np.cumsum(size)[odd], [len(o) for o in own]), list(chain.from_iterable(own)))
+            size[odd] = [len(o) for o in own]
+        return ids, size
+
+    def _learn(self, hashes: np.ndarray, words: list[str], whole: bool) -> None:
         """Add new words, given in the order of their hashes."""
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        size = np.fromiter(map(len, found), np.int64, len(found))
+        ids, size = self._tokenise(words, whole)
         at = np.searchsorted(self.known, hashes)
         self.known = np.insert(self.known, at, hashes)
-        self.entry = np.insert(self.entry, at, len(self.size) + np.arange(len(found)))
+        self.entry = np.insert(self.entry, at, len(self.size) + np.arange(len(words)))
         self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(size) - size])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, size.sum())])
+        self.ids = np.concatenate([self.ids, ids])
         self.size = np.concatenate([self.size, size])
         self.hash = np.concatenate([self.hash, hashes])
 
-    def _entries(self, hashes: np.ndarray, text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def _pieces(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The text in lower case, start and end of its pieces, which are whole words with special bytes, and each row's first piece."""
+        starts, ends, _ = word_spans(data, offsets)
+        kind, special, upper = _KIND[data], self.special[data], (data >= 65) & (data <= 90)
+        # The letters from U+00C0 to U+00FF have two bytes; U+00D7 and U+00F7 among them are signs.
+        two = np.flatnonzero(data[:-1] == 0xC3)
+        second = data[two + 1]
+        two = two[(second >> 6 == 2) & (second != 0x97) & (second != 0xB7)]
+        kind[two] = kind[two + 1] = 1
+        special[two] = special[two + 1] = False
+        upper[two + 1] = data[two + 1] < 0x9F
+
+        count = np.concatenate([[0], np.cumsum(special)])
+        whole = np.flatnonzero(count[ends] > count[starts])
+        size = ends[whole] - starts[whole]
+        kind[np.arange(size.sum()) + np.repeat(starts[whole] - (np.cumsum(size) - size), size)] = 4
+        text = np.where(upper & (kind == 1), data + np.uint8(32), data)
+        cut = np.ones(len(data) + 1, bool)
+        cut[1:-1] = (kind[1:] != kind[:-1]) | (kind[1:] == 2)
+        cut[offsets] = True
+        at = np.flatnonzero(cut)
+        kind = kind[at[:-1]]
+        starts, ends = at[:-1][kind > 0], at[1:][kind > 0]
+        return text, starts, ends, kind[kind > 0] == 4, np.searchsorted(starts, offsets)
+
+    def _entries(self, hashes: np.ndarray, text: bytes, starts: np.ndarray, ends: np.ndarray, whole: np.ndarray) -> np.ndarray:
         """The entries of words that aren't at their places; they take these."""
         hashes, example, inverse = np.unique(hashes, return_index=True, return_inverse=True)
         at = np.minimum(np.searchsorted(self.known, hashes), max(0, len(self.known) - 1))
         new = self.known[at] != hashes if len(self.known) else np.ones(len(hashes), bool)
-        if new.any():
-            self._learn(hashes[new], [text[a:b].decode("utf-8", "replace")
-                                      for a, b in zip(starts[example[new]], ends[example[new]], strict=True)])
+        for kind in (False, True):
+            learn = new & (whole[example] == kind)
+            if learn.any():
+                self._learn(hashes[learn], [text[a:b].decode("utf-8", "replace") for a, b in
+                                            zip(starts[example[learn]].tolist(), ends[example[learn]].tolist(), strict=True)], kind)
         entry = self.entry[np.searchsorted(self.known, hashes)]
         self.place[(hashes >> np.uint64(64 - PLACE_BITS)).astype(np.int64)] = entry
         return entry[inverse]
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the block, and how many each row has."""
         if len(self.known) > CACHED_WORDS:
             self._forget()
-        starts, ends, first = word_spans(data, offsets)
+        data, starts, ends, whole, first = self._pieces(data, offsets)
         hashes = word_hashes(data, starts, ends)
         entry = self.place[(hashes >> np.uint64(64 - PLACE_BITS)).astype(np.int64)].astype(np.int64)
         missing = np.flatnonzero((self.hash[entry] != hashes) | (entry == 0))
         if len(missing):
-            entry[missing] = self._entries(hashes[missing], data.tobytes(), starts[missing], ends[missing])
+            entry[missing] = self._entries(hashes[missing], data.tobytes(), starts[missing], ends[missing], whole[missing])
         entry = np.insert(entry, first[1:], 0)  # entry 0 is the end id
         size = self.size[entry]
         upto = np.cumsum(size)
@@ -103,14 +202,14 @@ class WordTokenizer:
         return ids, np.diff(upto[last], prepend=0)
 
 
-_tokenizers: dict[tuple[int, int], WordTokenizer] = {}
+_tokenizers: dict[tuple[int, int], TextTokenizer] = {}
 
 
-def _word_tokenizer(definition: str, end_id: int) -> WordTokenizer:
+def _tokenizer(definition: str, end_id: int) -> TextTokenizer:
     """One per worker process, so that later tasks find the words of earlier ones."""
     key = (zlib.crc32(definition.encode()), end_id)
     if key not in _tokenizers:
-        _tokenizers[key] = WordTokenizer(definition, end_id)
+        _tokenizers[key] = (WordTokenizer if WordTokenizer.fits(definition) else TextTokenizer)(definition, end_id)
     return _tokenizers[key]
 
 
@@ -123,7 +222,7 @@ def tokenise(docs: DataFrame, definition: str, end_id: int = END_ID, order: Sequ
     def encode(batches):
         part, block, before = TaskContext.get().partitionId(), 0, 0
         for rows, data, offsets in text_blocks(batches, block_bytes=BLOCK_IDS * 3):
-            ids, counts = _word_tokenizer(definition, end_id).encode(data, offsets)
+            ids, counts = _tokenizer(definition, end_id).encode(data, offsets)
             doc_ids = rows.column("id").to_numpy(zero_copy_only=False).astype("<i8").tobytes()
             yield pa.record_batch([pa.array([part]), pa.array([block]), pa.array([before]), pa.array([len(ids)]), pa.array([doc_ids]),
                                    pa.array([counts.astype("<u4").tobytes()]), pa.array([ids.astype("<u4").tobytes()])],

@@ -8,12 +8,15 @@ and covariance on the ``CORE_SHARE`` of documents with the smallest Mahalanobis
 Up to a quarter of a group may thus be junk without moving the estimate. All documents
 enter the estimates, as sums that Spark combines before it shuffles them.
 
+Each estimate also counts ``LANGUAGE_DOCUMENTS`` documents like those of the whole language,
+which has an estimate of its own. A source with few documents is thus judged mostly by its
+language, one with many by itself, and no number of documents makes a sudden difference.
+
 Two plain rules come first: fewer than ``MIN_WORDS`` words, or more than half of the words
 in repeated triples.
 
 Defined cases: a null or empty text has no words and fails the first rule. Null languages
-and sources are groups of their own. Groups under ``MIN_GROUP`` documents share one estimate
-per language. Repeated rows are judged alike. An empty table gives an empty result.
+and sources are groups of their own. Repeated rows are judged alike. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -28,7 +31,8 @@ from .documents import read_table
 from .textblocks import BYTE_CODES, Rolling, gram_rows, mix, per_row, text_blocks, word_hashes, word_spans
 
 MIN_WORDS = 50
-MIN_GROUP = 200
+#: With a weight of 1 in 1000, a lone document can lie 1000 squared distances from the centre; a tenth of that is the cutoff.
+LANGUAGE_DOCUMENTS = 1000
 CORE_SHARE = 0.75
 REFITS = 5
 #: Squared distance beyond which a document is an outlier. Chi-square with four degrees of freedom
@@ -136,42 +140,53 @@ def _inverted(moments: DataFrame) -> DataFrame:
     return moments.mapInArrow(invert, "_group string, _mean array<double>, _inverse array<double>")
 
 
+def _with_language(table: DataFrame) -> DataFrame:
+    """Each row of ``table`` (_group, _language, ...) as ``g`` beside its language's own row as ``l``."""
+    languages = table.where("_group = _language")
+    return table.alias("g").join(languages.alias("l"), F.col("g._language") == F.col("l._group"))
+
+
 def _refit(core: DataFrame) -> DataFrame:
     n = len(_FEATURES)
-    sums = [F.sum(F.col(f)).alias(f"_s{i}") for i, f in enumerate(_FEATURES)]
-    sums += [F.sum(F.col(_FEATURES[i]) * F.col(_FEATURES[j])).alias(f"_s{i}{j}") for i in range(n) for j in range(i, n)]
-    return materialize(_inverted(core.groupBy("_group").agg(F.count("*").alias("_n"), *sums)), "quality-estimates")
+    sums = {f"_s{i}": F.sum(f) for i, f in enumerate(_FEATURES)}
+    sums |= {f"_s{i}{j}": F.sum(F.col(_FEATURES[i]) * F.col(_FEATURES[j])) for i in range(n) for j in range(i, n)}
+    moments = materialize(core.groupBy("_group", "_language").agg(F.count("*").alias("_n"), *(v.alias(k) for k, v in sums.items())), "quality-sums")
+    both = [(F.col(f"g.{c}") + LANGUAGE_DOCUMENTS * F.col(f"l.{c}") / F.col("l._n")).alias(c) for c in ("_n", *sums)]
+    return materialize(_inverted(_with_language(moments).select("g._group", *both)), "quality-estimates")
 
 
 def judge_statistics(measured: DataFrame) -> DataFrame:
     """Add ``base_failed``, ``distance`` and ``kept``; ``measured`` has lang, source and the statistics."""
-    named = F.to_json(F.struct("lang", "source"), {"ignoreNullFields": "false"})
-    groups = measured.groupBy("lang", "source").agg((F.count("*") >= MIN_GROUP).alias("_large"))
-    same = F.col("m.lang").eqNullSafe(F.col("g.lang")) & F.col("m.source").eqNullSafe(F.col("g.source"))
-    grouped = (measured.alias("m").join(groups.alias("g"), same).select("m.*", "_large")
-               .withColumn("_group", F.when(F.col("_large"), named).otherwise(F.to_json(F.struct("lang"), {"ignoreNullFields": "false"})))
-               .withColumns(dict(zip(_FEATURES, _features(), strict=True))).withColumn("base_failed", base_failed()).drop("_large"))
-    usable = grouped.where(~F.col("base_failed"))
+    named = {"_group": F.to_json(F.struct("lang", "source"), {"ignoreNullFields": "false"}),
+             "_language": F.to_json(F.struct("lang"), {"ignoreNullFields": "false"})}
+    grouped = (measured.withColumns(named).withColumns(dict(zip(_FEATURES, _features(), strict=True)))
+               .withColumn("base_failed", base_failed()))
+    # Every document counts for its source and for its language.
+    usable = (grouped.where(~F.col("base_failed"))
+              .select(F.explode(F.array("_group", "_language")).alias("_group"), "_language", *_FEATURES))
 
     # Medians and a diagonal of quartile ranges start the search.
     quartiles = usable.groupBy("_group").agg(*(F.percentile_approx(f, [0.25, 0.5, 0.75], 1000).alias(f) for f in _FEATURES))
     n = len(_FEATURES)
-    estimate = quartiles.select(
+    estimate = materialize(quartiles.select(
         "_group", F.array(*(F.col(f)[1] for f in _FEATURES)).alias("_mean"),
         F.array(*(1 / (F.pow((F.col(_FEATURES[i])[2] - F.col(_FEATURES[i])[0]) / 1.349, F.lit(2)) + _LEAST_SPREAD[i] ** 2) if i == j else F.lit(0.0)
-                  for i in range(n) for j in range(n))).alias("_inverse"))
+                  for i in range(n) for j in range(n))).alias("_inverse")), "quality-start")
     for _ in range(REFITS):
         near = usable.join(estimate, "_group").withColumn("_far", _distance())
-        reach = near.groupBy("_group").agg(F.percentile_approx("_far", CORE_SHARE, 1000).alias("_reach"))
+        reach = materialize(near.groupBy("_group").agg(F.percentile_approx("_far", CORE_SHARE, 1000).alias("_reach")), "quality-reach")
         estimate = _refit(near.join(reach, "_group").where("_far <= _reach"))
 
     # The core's covariance is too small by a factor that the median distance shows.
-    scale = (usable.join(estimate, "_group").groupBy("_group")
-             .agg(F.greatest(F.lit(1.0), F.percentile_approx(_distance(), 0.5, 1000) / _MEDIAN_CHI2).alias("_scale")))
+    medians = materialize(usable.join(estimate, "_group").groupBy("_group", "_language")
+                          .agg(F.count("*").alias("_n"), F.percentile_approx(_distance(), 0.5, 1000).alias("_median")), "quality-medians")
+    own, general = (F.log(F.greatest(F.lit(1.0), F.col(f"{t}._median") / _MEDIAN_CHI2)) for t in "gl")
+    scale = materialize(_with_language(medians).select("g._group", F.exp(
+        (F.col("g._n") * own + LANGUAGE_DOCUMENTS * general) / (F.col("g._n") + LANGUAGE_DOCUMENTS)).alias("_scale")), "quality-scales")
     return (grouped.join(estimate, "_group", "left").join(scale, "_group", "left")
             .withColumn("distance", _distance() / F.col("_scale"))
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= CUTOFF, F.lit(True)))
-            .drop("_group", "_mean", "_inverse", "_scale", *_FEATURES))
+            .drop("_group", "_language", "_mean", "_inverse", "_scale", *_FEATURES))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Corpus operators against brute force on small tables. All texts are made up for the tests."""
 
 import hashlib
+import os
 import re
 import zlib
 from collections import Counter
@@ -282,3 +283,54 @@ def test_short_items_are_found_as_they_stand(spark):
     items = spark.createDataFrame([(1, "what is the capital"), (2, "What is the  capital of"), (3, "what is"), (4, "")], "item_id long, text string")
     got = {(r.id, r.item_id, r.first_word) for r in decontamination.find_leaks(docs, items).collect()}
     assert got == {(0, 1, 2), (0, 2, 2), (3, 1, 3), (3, 2, 3)}
+
+
+def test_looked_up_pieces_equal_whole_texts():
+    """Mixed signs, letters with and without marks, control characters and strings that the tokenizer itself uses."""
+    signs = "aB'sST<|>01 .,\x01\x1cé́ΣÀÖ×ß÷ÿµ  \n_lLdD日"
+    random = np.random.default_rng(4)
+    texts = ["", "Don't STOP 's x's3 12ab 3.14%", "<|startoftext|> a<|endoftext|>B", "J̌ a\x01b \x01", "x" * 3000]
+    texts += ["".join(signs[i] for i in random.integers(0, len(signs), random.integers(0, 40))) for _ in range(3000)]
+    data, offsets = column_bytes(pa.array(texts))
+    with open(token_files.default_tokenizer(), encoding="utf-8") as f:
+        definition = f.read()
+    assert token_files.WordTokenizer.fits(definition)
+    looked_up, whole = token_files.WordTokenizer(definition, 2), token_files.TextTokenizer(definition, 2)
+    for _ in range(2):  # the second time, all pieces are known
+        for got, expected in zip(looked_up.encode(data, offsets), whole.encode(data, offsets), strict=True):
+            assert np.array_equal(got, expected)
+
+
+def test_a_tokenizer_that_keeps_white_space_gets_whole_texts(spark, tmp_path):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = ["Two  spaces and\ttabs", " led by one", ""]
+    token_files.write_token_files(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path, str(tmp_path / "files"), end_id=50256)
+    got = token_files.read_token_files(spark, str(tmp_path / "files")).orderBy("doc_id").collect()
+    assert [r.ids for r in got] == [[*Tokenizer.from_file(path).encode(t).ids, 50256] for t in texts]
+
+
+def test_one_long_document_does_not_decide_the_mix(spark):
+    """Sources of three documents, the longest of which exceeds the target. Copies of the others come near it."""
+    sizes = [(s, n) for s in range(6) for n in (700, 90, 1600)] + [(6, 3000), (6, 12000)]
+    docs = spark.createDataFrame([(i, "w " * n, f"s{s}") for i, (s, n) in enumerate(sizes)], "doc_id long, text string, source string")
+    got = source_mix.mix_sources(docs).collect()
+    assert all(r.taken <= 3 * r["size"] and len(r.positions) == r.copies for r in got)
+    for source in {r.source for r in got}:
+        own = [r for r in got if r.source == source]
+        assert abs(own[0].target - sum(r.taken for r in own)) <= 0.2 * own[0].target, source
+
+
+def test_one_more_document_hardly_moves_an_estimate(spark):
+    """A source of one document more or less than any size is judged alike, and a lone outlier goes."""
+    def judged(n):
+        many = [(i, " ".join(words(i, 60 + i % 200, 9000)), "en", "large") for i in range(400)]
+        few = [(1000 + i, " ".join(f"{w}{'#' * (i % 3)}" for w in words(i, 100, 9000)), "en", "small") for i in range(n)]
+        lone = [(2000, " ".join(f"{w}{'#$%' * 4}" for w in words(5, 100, 9000)), "en", "lone")]
+        table = spark.createDataFrame(many + few + lone, "doc_id long, text string, lang string, source string")
+        return {r.doc_id: r for r in quality_rules.judge_statistics(quality_rules.text_statistics(table)).collect()}
+
+    before, after = judged(199), judged(200)
+    assert not before[2000].kept and not after[2000].kept
+    assert all(after[i].distance == pytest.approx(r.distance, rel=0.15, abs=0.5) for i, r in before.items())

@@ -19,16 +19,18 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 def table_stream(spark: SparkSession, base_dir: str, table: str,
                  max_files_per_trigger: int | None = None, max_bytes: int | None = None) -> DataFrame:
-    """Stream the parquet files of ``table`` from ``base_dir`` (``<table>.parquet`` or
-    a folder ``<table>/`` of part files), in file order. ``max_bytes``
-    bounds the files taken into one micro-batch."""
-    schema = spark.read.parquet(f"{base_dir.rstrip('/')}/{table}.parquet").schema
-    reader = spark.readStream.format("parquet").schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream the parquet files of ``table`` from ``base_dir``, in file order.
+
+    ``<table>.parquet`` may be one file or a folder of part files; further files
+    may arrive as ``<table>*.parquet``. ``max_bytes`` bounds the files taken into
+    one micro-batch."""
+    folder = base_dir.rstrip("/")
+    reader = spark.readStream.format("parquet").schema(spark.read.parquet(f"{folder}/{table}.parquet").schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     elif max_bytes:
         reader = reader.option("maxBytesPerTrigger", max_bytes)
-    return reader.load(base_dir)
+    return reader.load(f"{folder}/{table}*.parquet")
 
 
 def folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pumpsight.plans import current as C
 from pumpsight.plans import exports as X
 from pumpsight.session import fresh_work_dir
 from pumpsight.streaming.common import folder_stream, run_to_end
-from pumpsight.streaming.exports import parse_export_stream, read_parsed
+from pumpsight.streaming.exports import parse_export_stream, read_parsed, stream_export_ingest_job
 from pumpsight.streaming.readings import failure_alerts, ingest_readings, merge_readings_stream
 from pumpsight.streaming.stateful import forward_fill_stream
 
@@ -153,3 +153,16 @@ def test_replayed_batch_leaves_the_null_time_table_unchanged(spark):
                                          f"{work}/nullts", f"{work}/ckpt{attempt}"))
     assert [r["reading_id"] for r in spark.read.parquet(f"{work}/nullts").collect()] == [1]
     assert read_current(spark, f"{work}/cur").count() == 1
+
+
+def _in_part_files(spark, table, rows=None):
+    """A tables folder where ``table`` is a folder of part files, as Spark writes it."""
+    folder = fresh_work_dir(spark, "part-files")
+    rows = spark.read.parquet(f"{D}/{table}.parquet") if rows is None else rows
+    rows.repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    return folder
+
+
+def test_export_stream_reads_a_table_of_part_files(spark):
+    got = stream_export_ingest_job(spark, _in_part_files(spark, "export_lines"))
+    match_sql(got, D, X.INGEST_EXPORT_FILES_SQL, ["file_id", "line_no"])

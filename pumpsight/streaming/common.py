@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 #: State kept by deduplication and joins grows with distinct keys; RocksDB keeps it on disk.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -41,6 +42,11 @@ def folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigge
     return reader.load(folder)
 
 
+def read_sink(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """What a stream has written to ``path``; no rows if it had none to write."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to drain its input, raising its error if any."""
     query.awaitTermination()

@@ -10,7 +10,7 @@ from ..functions.columns import (PUMP, READING_ID, SENSOR_COLUMNS, STATUS, TS, h
                                  is_failure, nan_to_null)
 from ..operators.merge import read_current, upsert
 from ..session import fresh_work_dir
-from .common import run_to_end, table_stream, use_rocksdb_state
+from .common import read_sink, run_to_end, table_stream, use_rocksdb_state
 
 LATEST_ORDER = ["ingested_at", READING_ID]
 
@@ -100,8 +100,9 @@ def status_windows(stream: DataFrame, target_dir: str, late_dir: str, checkpoint
 def stream_ingest_readings_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest the readings feed as a stream; the raw table once all files arrived."""
     work = fresh_work_dir(spark, "stream-ingest")
-    run_to_end(ingest_readings(table_stream(spark, base_dir, "pump_readings"), f"{work}/raw", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/raw")
+    feed = table_stream(spark, base_dir, "pump_readings")
+    run_to_end(ingest_readings(feed, f"{work}/raw", f"{work}/checkpoint"))
+    return read_sink(spark, f"{work}/raw", feed.schema)
 
 
 def stream_failure_alerts_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from pumpsight.plans import exports as X
 from pumpsight.session import fresh_work_dir
 from pumpsight.streaming.common import folder_stream, run_to_end
 from pumpsight.streaming.exports import parse_export_stream, read_parsed, stream_export_ingest_job
-from pumpsight.streaming.readings import failure_alerts, ingest_readings, merge_readings_stream
+from pumpsight.streaming.readings import (STREAM_INGEST_READINGS_SQL, failure_alerts, ingest_readings,
+                                          merge_readings_stream, stream_ingest_readings_job)
 from pumpsight.streaming.stateful import forward_fill_stream
 
 from .conftest import match_sql, sf_dir
@@ -166,3 +167,8 @@ def _in_part_files(spark, table, rows=None):
 def test_export_stream_reads_a_table_of_part_files(spark):
     got = stream_export_ingest_job(spark, _in_part_files(spark, "export_lines"))
     match_sql(got, D, X.INGEST_EXPORT_FILES_SQL, ["file_id", "line_no"])
+
+
+def test_ingest_stream_reads_a_table_of_part_files(spark):
+    got = stream_ingest_readings_job(spark, _in_part_files(spark, "pump_readings"))
+    match_sql(got, D, STREAM_INGEST_READINGS_SQL, ["reading_id"])

@@ -108,8 +108,9 @@ def stream_ingest_readings_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_failure_alerts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alerts emitted by the streaming failure detector over the whole feed."""
     work = fresh_work_dir(spark, "stream-alerts")
-    run_to_end(failure_alerts(table_stream(spark, base_dir, "pump_readings"), f"{work}/alerts", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/alerts")
+    feed = table_stream(spark, base_dir, "pump_readings")
+    run_to_end(failure_alerts(feed, f"{work}/alerts", f"{work}/checkpoint"))
+    return read_sink(spark, f"{work}/alerts", feed.select(READING_ID, PUMP, TS, "ingested_at").schema)
 
 
 def stream_merge_readings_job(spark: SparkSession, base_dir: str) -> DataFrame:

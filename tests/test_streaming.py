@@ -11,8 +11,9 @@ from pumpsight.plans import exports as X
 from pumpsight.session import fresh_work_dir
 from pumpsight.streaming.common import folder_stream, run_to_end
 from pumpsight.streaming.exports import parse_export_stream, read_parsed, stream_export_ingest_job
-from pumpsight.streaming.readings import (STREAM_INGEST_READINGS_SQL, failure_alerts, ingest_readings,
-                                          merge_readings_stream, stream_ingest_readings_job)
+from pumpsight.streaming.readings import (STREAM_FAILURE_ALERTS_SQL, STREAM_INGEST_READINGS_SQL, failure_alerts,
+                                          ingest_readings, merge_readings_stream, stream_failure_alerts_job,
+                                          stream_ingest_readings_job)
 from pumpsight.streaming.stateful import forward_fill_stream
 
 from .conftest import match_sql, sf_dir
@@ -172,3 +173,14 @@ def test_export_stream_reads_a_table_of_part_files(spark):
 def test_ingest_stream_reads_a_table_of_part_files(spark):
     got = stream_ingest_readings_job(spark, _in_part_files(spark, "pump_readings"))
     match_sql(got, D, STREAM_INGEST_READINGS_SQL, ["reading_id"])
+
+
+def test_alerts_from_a_table_of_part_files(spark):
+    got = stream_failure_alerts_job(spark, _in_part_files(spark, "pump_readings"))
+    match_sql(got, D, STREAM_FAILURE_ALERTS_SQL, ["reading_id"])
+
+
+def test_no_failures_give_no_alerts(spark):
+    healthy = spark.read.parquet(f"{D}/pump_readings.parquet").filter("machine_status = 'NORMAL'")
+    got = stream_failure_alerts_job(spark, _in_part_files(spark, "pump_readings", healthy))
+    assert got.columns == ["reading_id", "pump_id", "ts", "ingested_at"] and got.isEmpty()

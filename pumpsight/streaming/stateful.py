@@ -19,12 +19,12 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.columns import OPERATIONAL_HR, PUMP, READING_ID, SENSOR_COLUMNS, STATUS, TS, nan_to_null
 from ..session import fresh_work_dir
-from .common import run_to_end, table_stream, use_rocksdb_state
+from .common import read_sink, run_to_end, table_stream, use_rocksdb_state
 
 FILL_COLUMNS = [*SENSOR_COLUMNS, STATUS]
-OUT_SCHEMA = (f"{PUMP} long, {TS} timestamp_ntz, {READING_ID} long, "
-              + ", ".join(f"{c} double" for c in SENSOR_COLUMNS)
-              + f", {STATUS} string, _first_ts timestamp_ntz")
+FILLED_SCHEMA = (f"{PUMP} long, {TS} timestamp_ntz, {READING_ID} long, "
+                 + ", ".join(f"{c} double" for c in SENSOR_COLUMNS) + f", {STATUS} string")
+OUT_SCHEMA = f"{FILLED_SCHEMA}, _first_ts timestamp_ntz"
 STATE_SCHEMA = ("first_ts timestamp_ntz, " + ", ".join(f"{c} double, {c}_ts timestamp_ntz" for c in SENSOR_COLUMNS)
                 + f", {STATUS} string, {STATUS}_ts timestamp_ntz")
 #: Input of one micro-batch of the per-pump jobs (Parquet bytes; one larger file is still read whole).
@@ -108,7 +108,7 @@ def stream_forward_fill_job(spark: SparkSession, base_dir: str) -> DataFrame:
     work = fresh_work_dir(spark, "stream-fill")
     feed = table_stream(spark, base_dir, "pump_readings", max_bytes=MICRO_BATCH_BYTES)
     run_to_end(forward_fill_stream(feed, f"{work}/filled", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/filled")
+    return read_sink(spark, f"{work}/filled", FILLED_SCHEMA)
 
 
 def stream_score_readings_job(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pumpsight.streaming.exports import parse_export_stream, read_parsed, stream
 from pumpsight.streaming.readings import (STREAM_FAILURE_ALERTS_SQL, STREAM_INGEST_READINGS_SQL, failure_alerts,
                                           ingest_readings, merge_readings_stream, stream_failure_alerts_job,
                                           stream_ingest_readings_job)
-from pumpsight.streaming.stateful import forward_fill_stream
+from pumpsight.streaming.stateful import forward_fill_stream, stream_forward_fill_job
 
 from .conftest import match_sql, sf_dir
 
@@ -184,3 +184,8 @@ def test_no_failures_give_no_alerts(spark):
     healthy = spark.read.parquet(f"{D}/pump_readings.parquet").filter("machine_status = 'NORMAL'")
     got = stream_failure_alerts_job(spark, _in_part_files(spark, "pump_readings", healthy))
     assert got.columns == ["reading_id", "pump_id", "ts", "ingested_at"] and got.isEmpty()
+
+
+def test_stream_fill_reads_a_table_of_part_files(spark):
+    current = C.latest_readings_job(spark, D)
+    match_sql(stream_forward_fill_job(spark, _in_part_files(spark, "pump_readings", current)), D, C.FORWARD_FILL_SQL, ["pump_id", "ts"])

@@ -25,6 +25,7 @@ FILL_COLUMNS = [*SENSOR_COLUMNS, STATUS]
 FILLED_SCHEMA = (f"{PUMP} long, {TS} timestamp_ntz, {READING_ID} long, "
                  + ", ".join(f"{c} double" for c in SENSOR_COLUMNS) + f", {STATUS} string")
 OUT_SCHEMA = f"{FILLED_SCHEMA}, _first_ts timestamp_ntz"
+ALERT_SCHEMA = f"{PUMP} long, {TS} timestamp_ntz, {READING_ID} long, {STATUS} string, probability double, broken_pred int"
 STATE_SCHEMA = ("first_ts timestamp_ntz, " + ", ".join(f"{c} double, {c}_ts timestamp_ntz" for c in SENSOR_COLUMNS)
                 + f", {STATUS} string, {STATUS}_ts timestamp_ntz")
 #: Input of one micro-batch of the per-pump jobs (Parquet bytes; one larger file is still read whole).
@@ -121,4 +122,4 @@ def stream_score_readings_job(spark: SparkSession, base_dir: str, model_path: st
         save_failure_model(failure_model(spark, base_dir), model_path)
     feed = table_stream(spark, base_dir, "pump_readings", max_bytes=MICRO_BATCH_BYTES)
     run_to_end(score_stream(feed, load_failure_model(model_path), f"{work}/alerts", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/alerts")
+    return read_sink(spark, f"{work}/alerts", ALERT_SCHEMA)

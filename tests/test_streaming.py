@@ -109,7 +109,7 @@ def test_stream_scoring_emits_only_predicted_failures(spark):
     from pumpsight.operators.stages import PrincipalProjection, ZScoreFeatures
     from pumpsight.plans import training as TR
     from pumpsight.streaming.common import table_stream
-    from pumpsight.streaming.stateful import score_stream
+    from pumpsight.streaming.stateful import score_stream, stream_score_readings_job
 
     data = TR.prepare_training(spark, sf_dir("sf0.01"))
     gbt = fit_classifier(data.split.filter("split = 'train'"), Candidate(2, 5, 0.1, 100.0))
@@ -121,6 +121,11 @@ def test_stream_scoring_emits_only_predicted_failures(spark):
     assert alerts.filter("broken_pred <> 1 OR probability <= 0.5").count() == 0
     assert set(alerts.columns) >= {"pump_id", "ts", "reading_id", "probability"}
 
+    TR.save_failure_model(model, f"{work}/model")
+    parts = stream_score_readings_job(spark, _in_part_files(spark, "pump_readings"), f"{work}/model")
+    assert parts.columns == alerts.columns
+    assert sorted(r["reading_id"] for r in parts.collect()) == sorted(r["reading_id"] for r in alerts.collect())
+
 
 def _readings(spark, rows):
     """Readings of pump 1 from (reading_id, hour, sensor_00 value)."""

@@ -7,7 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from pumpsight.operators.ordered import BUCKET, add_time_buckets, fill_gaps
+from pumpsight.operators.ranking import mark_first
+from pumpsight.operators.sampling import smote
 from pumpsight.plans import clean, current, exports, fleet, stored_scores
+from pumpsight.session import materialize
 
 from .conftest import sf_dir
 
@@ -75,3 +78,18 @@ def test_bursts_and_stray_times_do_not_overfill_a_bucket(spark):
     assert max(sizes) <= 2000 and sum(sizes) == len(rows)
     got = [r["v"] for r in fill_gaps(df, ["v"], target_rows=1000).orderBy("ts").collect()]
     assert got == [None, *[float(i // 7 * 7) for i in range(20_000)], 19_999 // 7 * 7.0]
+
+
+def test_first_rows_are_marked_across_buckets(spark):
+    df = spark.range(1000).selectExpr("(id * 7919) % 1000 AS row_id")
+    for keep in (0, 1, 99, 100, 101, 1000):
+        marked = mark_first(df, ["row_id"], keep, F.floor(F.col("row_id") / 100))
+        assert marked.count() == 1000
+        assert sorted(r["row_id"] for r in marked.filter("_first").collect()) == list(range(keep))
+
+
+def test_oversampling_stores_no_real_row_again(spark):
+    rows = materialize(spark.range(400).selectExpr("id AS row_id", "IF(id < 10, 1, 0) AS label", "array(double(id), double(id % 7)) AS features"), "t-rows")
+    smoted = smote(rows)
+    assert set(rows.inputFiles()) < set(smoted.inputFiles())
+    assert smoted.filter("NOT is_synthetic").count() == 400 and smoted.filter("is_synthetic").count() == 29

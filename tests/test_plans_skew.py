@@ -80,6 +80,13 @@ def test_bursts_and_stray_times_do_not_overfill_a_bucket(spark):
     assert got == [None, *[float(i // 7 * 7) for i in range(20_000)], 19_999 // 7 * 7.0]
 
 
+def test_fill_shuffles_rows_once(spark):
+    df = spark.range(1000).selectExpr("id % 5 AS pump_id", "timestamp_ntz '2025-01-01' + make_dt_interval(0, 0, 0, id) AS ts",
+                                      "IF(id % 3 = 0, double(id), NULL) AS v")
+    plan = fill_gaps(df, ["v"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window") == 1 and "Join" not in plan
+
+
 def test_first_rows_are_marked_across_buckets(spark):
     df = spark.range(1000).selectExpr("(id * 7919) % 1000 AS row_id")
     for keep in (0, 1, 99, 100, 101, 1000):

@@ -8,9 +8,13 @@ share shingles can be told apart by one. The join therefore runs in these steps:
    each class goes on, so copies cost nothing further.
 2. A text with a near copy shares at least 80% of its shingles. Classes that can't, judged by
    the part of their shingles below a fixed hash, are alone and leave the join.
-3. Regions: two linked texts share one of the first ``n // 5 + 1`` shingles of each, rarest
-   first. Each of these shingles is the pivot of a region, and a text is copied to all regions
-   in its window. Regions that share texts join into one.
+3. Regions: sets are cut into pieces by a hash of the shingle. Two linked texts are 80% alike in
+   at least one piece, and there they share one of the first ``n // 5 + 1`` shingles of each,
+   rarest first. Pieces with such a shingle in common are compared by a sketch: 256 bits, each
+   the parity of the shingles that fall on it. Sketches differ in no more bits than pieces do in
+   shingles, and bits that differ are a metric too. So leaders gather what is near them, and
+   texts that share a shingle by chance stay apart in any number. Regions are what edges to
+   leaders connect.
 4. In a region, texts are compared with pivot documents, most central first. Texts that a
    pivot links need no links among themselves. Another text becomes a pivot only while some
    text outside its group might link with it: distances to the first pivot that differ by more
@@ -48,11 +52,17 @@ _SAMPLED = np.uint64(0.35 * 2**64)
 _FEW = 64
 #: Shingles in more texts than this come last, the most frequent ones at the end.
 _RARE = 16
+#: Fewest shingles in a piece of a long text; pieces of up to 2.5 times as many occur.
+PIECE_SHINGLES = 64
+#: Rounds in which texts with a common shingle are told apart; what is left then stays together.
+LEADERS = 32
 #: Shingles in a block of a large region.
 BLOCK_SHINGLES = 1 << 21
 
 _CLASS, _NODE = {"id": "<i8", "second": "<i8"}, {"id": "<i8"}
 _SHARED, _PLACE, _COMMON, _PIVOT = {"shared": "<u4"}, {"key": "<u8", "place": "<u4"}, {"place": "<u4", "texts": "<u4"}, {"pivot": "<i8"}
+_SKETCH = ("bits0", "bits1", "bits2", "bits3")
+_WINDOW = {"key": "<u8", "size": "<u2", **dict.fromkeys(_SKETCH, "<u8")}
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -175,12 +185,59 @@ def _frequent_shingles(texts: DataFrame) -> DataFrame:
     return exchange(answers, _COMMON, gather, "node long, frequent binary", _NODE)
 
 
+def _pieces_of(size: np.ndarray) -> np.ndarray:
+    """Into how many pieces sets of the given sizes are cut: a power of two."""
+    return 1 << np.log2(np.maximum(size, PIECE_SHINGLES) // PIECE_SHINGLES).astype(np.int64)
+
+
+def _piece_windows(values: np.ndarray, texts_with: np.ndarray, row: np.ndarray, pieces: np.ndarray):
+    """The window shingles of all pieces: their places in ``values``, keys, and size and sketch of the piece."""
+    spread = mix(values ^ np.uint64(0xA4093822299F31D0))
+    piece = (spread >> np.uint64(16)).astype(np.int64) & (pieces[row] - 1)
+    order = np.lexsort((texts_with, piece, row))  # equally frequent ones stay in order of their hash
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(row[order]) != 0) | (np.diff(piece[order]) != 0)
+    heads, group = np.flatnonzero(new), np.cumsum(new) - 1
+    size = np.diff(np.append(heads, len(order)))
+    bit = (spread[order] & np.uint64(255)).astype(np.int64)
+    flag = np.uint64(1) << (bit & 63).astype(np.uint64)
+    inside = np.arange(len(order)) - heads[group] <= size[group] * (100 - SIMILAR_PERCENT) // 100
+    at, group = order[inside], group[inside]
+    sketch = {c: np.bitwise_xor.reduceat(np.where(bit >> 6 == i, flag, np.uint64(0)), heads)[group] if len(order) else flag for i, c in enumerate(_SKETCH)}
+    key = mix(values[at] + pieces[row[at]].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    return at, key, {"size": size[group], **sketch}
+
+
+def _near_leaders(key: np.ndarray, node: np.ndarray, size: np.ndarray, sketch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Edges that connect all nodes of equal keys whose sketches allow a link.
+
+    In each round, the first node of every key leads. Nodes near it are done. What may link with
+    one of these lies within a wider radius: it gets an edge too, but stays for the next round.
+    """
+    left, a, b = np.lexsort((node, key)), [], []
+    for round_ in range(LEADERS + 1):
+        new = np.ones(len(left), bool)
+        new[1:] = key[left[1:]] != key[left[:-1]]
+        heads = np.flatnonzero(new)
+        leader = left[np.repeat(heads, np.diff(np.append(heads, len(left))))]
+        apart = np.bitwise_count(sketch[left] ^ sketch[leader]).sum(1, dtype=np.int64)
+        near = apart <= size[leader] // 4
+        edge = (4 * apart <= 4 * (size[leader] // 4) + size[left]) | (round_ == LEADERS)
+        a.append(node[left[edge]])
+        b.append(node[leader[edge]])
+        left = left[~near]
+        if not len(left):
+            break
+    pairs = np.unique(np.stack([np.concatenate(a), np.concatenate(b)]), axis=1)
+    return tuple(pairs[:, pairs[0] != pairs[1]])
+
+
 def _meetings(texts: DataFrame) -> DataFrame:
-    """Edges ``a, b`` that connect all texts of a region, by way of its text with the smallest number."""
+    """Edges ``a, b`` that connect all texts of a region."""
     parts = part_count(texts)
 
     def send(batches):
-        out = Outbox({"key": "<u8"}, _NODE)
+        out = Outbox(_WINDOW, _NODE)
         for batch in batches:
             raw, at = column_bytes(batch.column("shingles"))
             values, first = raw.view(np.uint64), at // 8
@@ -190,20 +247,18 @@ def _meetings(texts: DataFrame) -> DataFrame:
             pairs = raw.view("<u4").reshape(-1, 2).astype(np.int64)
             texts_with = np.zeros(len(values), np.int64)
             texts_with[first[np.repeat(np.arange(len(size)), np.diff(at) // 8)] + pairs[:, 0]] = pairs[:, 1]
-            order = np.lexsort((texts_with, row))  # equally frequent ones stay in order of their hash
-            window = np.arange(len(row)) - first[row] <= size[row] * (100 - SIMILAR_PERCENT) // 100
-            key = mix(values[order[window]])
-            out.add({"id": batch.column("node").to_numpy()}, row[window], part_of(key, parts), key=key)
+            # The smaller of two linked sets decides into how many pieces both are cut.
+            own, smaller = _pieces_of(size), _pieces_of(-(-size * SIMILAR_PERCENT // 100))
+            for pieces, some in ((own, np.full(len(row), True)), (smaller, (own != smaller)[row])):
+                place, key, piece = _piece_windows(values[some], texts_with[some], row[some], pieces)
+                out.add({"id": batch.column("node").to_numpy()}, row[some][place], part_of(key, parts), key=key, **piece)
             if out.full():
                 yield from out.flush()
         yield from out.flush()
 
     def meet(records: Records, out: Outbox):
         node = records.owner["id"][records.document]
-        order, heads, group = sorted_groups(records.columns["key"])
-        pivot = np.minimum.reduceat(node[order], heads)[group] if len(order) else node
-        a, b = np.unique(np.stack([node[order], pivot]), axis=1)
-        a, b = a[a != b], b[a != b]
+        a, b = _near_leaders(records.columns["key"], node, records.columns["size"].astype(np.int64), np.stack([records.columns[c] for c in _SKETCH], 1))
         out.add({"id": a}, np.arange(len(a)), reply_part(a, parts), pivot=b)
 
     def distinct(records: Records):
@@ -211,10 +266,17 @@ def _meetings(texts: DataFrame) -> DataFrame:
         at, _ = same_owners(pair)
         yield pa.record_batch([pa.array(pair["id"][at]), pa.array(pair["pivot"][at])], ["a", "b"])
 
-    met = exchange(texts.mapInArrow(send, Outbox({"key": "<u8"}, _NODE).schema), {"key": "<u8"}, meet, owner=_NODE, reply=(_PIVOT, _NODE))
+    met = exchange(texts.mapInArrow(send, Outbox(_WINDOW, _NODE).schema), _WINDOW, meet, owner=_NODE, reply=(_PIVOT, _NODE))
     return exchange(met, _PIVOT, distinct, "a long, b long", _NODE)
 
 
+def find_regions(texts: DataFrame) -> DataFrame:
+    """The region (``component``) of each of ``texts`` (node, size, shingles) that may have a link."""
+    ordered = texts.join(_frequent_shingles(texts), "node", "left")
+    regions = connected_components(_meetings(ordered.select("node", "shingles", "frequent")))
+    return regions.unionByName(regions.select(F.col("component").alias("node"), "component").distinct())
+
+
 def _places(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     """All places of the given stretches, one after the other."""
     return np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
@@ -297,10 +359,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     near = classes.where("near").select("id", "tag", "node")
     texts = materialize(docs.join(near, ["id", "tag"]).mapInArrow(_sets, "node long, size long, shingles binary").dropDuplicates(["node"]), "near-sets")
 
-    ordered = texts.join(_frequent_shingles(texts), "node", "left")
-    regions = connected_components(_meetings(ordered.select("node", "shingles", "frequent")))
-    regions = regions.unionByName(regions.select(F.col("component").alias("node"), "component").distinct())
-    labels = connected_components(_links(texts, regions)).select("node", F.col("component").alias("label"))
+    labels = connected_components(_links(texts, find_regions(texts))).select("node", F.col("component").alias("label"))
 
     grouped = classes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     components = grouped.groupBy("label").agg(F.min("id").alias("component"))

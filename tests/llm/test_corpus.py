@@ -87,6 +87,18 @@ def test_spanning_links_connect_all_links():
     assert groups(jaccard_join.spanning_links(sets)) == groups(every)
 
 
+def test_texts_that_share_a_few_shingles_stay_in_regions_of_their_own(spark):
+    """Pairs of near copies, each of which shares eight words with the next pair, so that chance could connect them all."""
+    chain, texts = [words(100 + i, 8, 10**9) for i in range(61)], []
+    for i in range(60):
+        own = [*chain[i], *words(200 + i, 40 + 30 * i, 10**9), *chain[i + 1]]
+        texts += [" ".join(own), " ".join([*own[:20], "changed", *own[21:]])]
+    sets = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("doc_id AS id", "0 AS tag", "doc_id AS node", "text")
+    sets = materialize(sets.mapInArrow(jaccard_join._sets, "node long, size long, shingles binary"), "sets")
+    regions = {r.node: r.component for r in jaccard_join.find_regions(sets).collect()}
+    assert regions == {i: i - i % 2 for i in range(120)}
+
+
 def test_repeated_passages_equal_brute_force(docs, nothing):
     texts = [WORD.findall(r[1] or "") for r in rows()]
     seen = Counter(tuple(w[i:i + 35]) for w in texts for i in range(len(w) - 34))

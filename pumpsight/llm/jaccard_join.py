@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .components import connected_components
+from .components import connected_components, spanning_stars
 from .documents import join_id, read_table, shown_id
 from .packed import Outbox, Records, binary_rows, exchange, part_count, part_of, reply_part, same_owners, sorted_groups
 from .repeats import identified
@@ -228,8 +228,8 @@ def _near_leaders(key: np.ndarray, node: np.ndarray, size: np.ndarray, sketch: n
         left = left[~near]
         if not len(left):
             break
-    pairs = np.unique(np.stack([np.concatenate(a), np.concatenate(b)]), axis=1)
-    return tuple(pairs[:, pairs[0] != pairs[1]])
+    # Near copies share most of their keys: without this, each would have an edge for every one.
+    return spanning_stars(np.concatenate(a), np.concatenate(b))
 
 
 def _meetings(texts: DataFrame) -> DataFrame:
@@ -261,13 +261,11 @@ def _meetings(texts: DataFrame) -> DataFrame:
         a, b = _near_leaders(records.columns["key"], node, records.columns["size"].astype(np.int64), np.stack([records.columns[c] for c in _SKETCH], 1))
         out.add({"id": a}, np.arange(len(a)), reply_part(a, parts), pivot=b)
 
-    def distinct(records: Records):
-        pair = {"pivot": records.columns["pivot"], "id": records.owner["id"][records.document]}
-        at, _ = same_owners(pair)
-        yield pa.record_batch([pa.array(pair["id"][at]), pa.array(pair["pivot"][at])], ["a", "b"])
+    def connect(records: Records):
+        yield pa.record_batch(list(map(pa.array, spanning_stars(records.owner["id"][records.document], records.columns["pivot"]))), ["a", "b"])
 
     met = exchange(texts.mapInArrow(send, Outbox(_WINDOW, _NODE).schema), _WINDOW, meet, owner=_NODE, reply=(_PIVOT, _NODE))
-    return exchange(met, _PIVOT, distinct, "a long, b long", _NODE)
+    return exchange(met, _PIVOT, connect, "a long, b long", _NODE)
 
 
 def find_regions(texts: DataFrame) -> DataFrame:
@@ -300,13 +298,27 @@ def spanning_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     count = np.bincount(window, minlength=len(names))
     head = np.cumsum(count) - count
 
-    label, links, home = np.arange(len(sets)), [], None
+    parent, links, home = np.arange(len(sets)), [], None
+
+    def label(x: np.ndarray) -> np.ndarray:
+        top = parent[x]
+        while (parent[top] != top).any():
+            top = parent[top]
+        parent[x] = top
+        return top
+
     has = np.zeros(len(names), bool)
-    for p in np.argsort(-central, kind="stable"):
+    turns = np.argsort(-central, kind="stable")
+    turn = np.argsort(turns)
+    # The first holder of a shingle meets all others. Sets linked with it leave the shingle to those that are not.
+    leader = turns[np.minimum.reduceat(turn[holder], head[count > 0])][np.cumsum(count > 0) - 1]
+    for p in turns:
         keys = window[mine[p]:mine[p + 1]]
         keys = keys[count[keys] > 1]
+        own_label = label(np.array([p]))[0]
+        keys = keys[(leader[keys] == p) | (label(leader[keys]) != own_label)]
         x = np.unique(holder[_places(head[keys], count[keys])])
-        x = x[label[x] != label[p]]
+        x = x[label(x) != own_label]
         if home is not None:
             x = x[np.abs(home[x] - home[p]) <= (100 - SIMILAR_PERCENT) / 100 + 1e-9]
         if not len(x):
@@ -318,10 +330,10 @@ def spanning_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
             home = 1 - both / (size + size[p] - both)
         both = np.add.reduceat(has[flat[_places(first[x], size[x])]], np.cumsum(size[x]) - size[x], dtype=np.int64)
         has[own] = False
-        for y in x[100 * both >= SIMILAR_PERCENT * (size[x] + size[p] - both)]:
-            if label[y] != label[p]:
-                links.append((int(p), int(y)))
-                label[label == label[y]] = label[p]
+        near = x[100 * both >= SIMILAR_PERCENT * (size[x] + size[p] - both)]
+        groups, one = np.unique(label(near), return_index=True)
+        links += [(int(p), int(y)) for y in near[one]]
+        parent[groups] = own_label
     return links
 
 

@@ -87,6 +87,27 @@ def test_spanning_links_connect_all_links():
     assert groups(jaccard_join.spanning_links(sets)) == groups(every)
 
 
+def test_copies_leave_comparisons_to_the_first_of_them(monkeypatch):
+    """In a group of near copies, only the first looks up all others, so the work grows with the group and not its square."""
+    looked_up, places = [], jaccard_join._places
+    monkeypatch.setattr(jaccard_join, "_places", lambda start, size: looked_up.append(size.sum()) or places(start, size))
+    random = np.random.default_rng(5)
+    base = random.integers(0, 2**62, 100).astype(np.uint64)
+    sets = [np.unique(np.append(np.delete(base, i % 100), random.integers(0, 2**62, 2).astype(np.uint64))) for i in range(600)]
+    assert len(jaccard_join.spanning_links(sets)) == 599
+    assert sum(looked_up) < 4 * sum(map(len, sets))
+
+
+def test_near_copies_meet_by_few_edges(spark):
+    base = words(6, 300, 10**9)
+    texts = [" ".join(w if (i * 7 + j) % 40 else f"{w}x{i}" for j, w in enumerate(base)) for i in range(150)]
+    sets = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("doc_id AS id", "0 AS tag", "doc_id AS node", "text")
+    sets = materialize(sets.mapInArrow(jaccard_join._sets, "node long, size long, shingles binary"), "sets")
+    edges = jaccard_join._meetings(sets.join(jaccard_join._frequent_shingles(sets), "node", "left").select("node", "shingles", "frequent"))
+    assert edges.count() < 3 * len(texts)
+    assert {r.component for r in jaccard_join.find_regions(sets).collect()} == {0}
+
+
 def test_texts_that_share_a_few_shingles_stay_in_regions_of_their_own(spark):
     """Pairs of near copies, each of which shares eight words with the next pair, so that chance could connect them all."""
     chain, texts = [words(100 + i, 8, 10**9) for i in range(61)], []

@@ -355,6 +355,19 @@ def test_one_long_document_does_not_decide_the_mix(spark):
         assert abs(own[0].target - sum(r.taken for r in own)) <= 0.2 * own[0].target, source
 
 
+def test_every_copy_stands_where_the_schedule_asks_for_its_words(spark):
+    """Words that a source has given up to a copy equal its demand at the copy's position, for repeated copies too."""
+    sizes = [(s, n) for s in range(3) for n in (700 + s, 90, 1600, 40, 333 * (s + 1), 5)]
+    docs = spark.createDataFrame([(i, "w " * n, f"s{s}") for i, (s, n) in enumerate(sizes)], "doc_id long, text string, source string")
+    got = source_mix.mix_sources(docs).collect()
+    mean = sum(source_mix.WEIGHTS) / 3
+    for s, weight in enumerate(source_mix.WEIGHTS):
+        slope, given = source_mix.schedule_slope(weight, mean), 0
+        for t, size, target in sorted((p, r["size"], r.target) for r in got if r.source == f"s{s}" for p in r.positions):
+            assert t + slope * (t * t - t) == pytest.approx(min(1, (given + size / 2) / target), abs=1e-9)
+            given += size
+
+
 def test_one_more_document_hardly_moves_an_estimate(spark):
     """A source of one document more or less than any size is judged alike, and a lone outlier goes."""
     def judged(n):

@@ -60,21 +60,45 @@ def upsert(incoming: DataFrame, target_dir: str, keys: list[str], order: list[st
     """
     spark = incoming.sparkSession
     seq, folders = current_parts(spark, target_dir)
-    new = f"{target_dir}/parts/{seq + 1:010d}-{uuid.uuid4().hex[:12]}"
     if part is None:
-        touched, written = [WHOLE], {WHOLE: new}
+        touched = [WHOLE]
     else:
-        name = F.coalesce(part.cast("string"), F.lit("none"))
+        name = part_name(part)
         touched = [r[0] for r in incoming.select(name).distinct().collect()]
-        written = {p: f"{new}/{PART}={p}" for p in touched}
     if not touched:
         return
     old = [folders[p] for p in touched if p in folders]
     merged = keep_newest(spark.read.parquet(*old).unionByName(incoming) if old else incoming, keys, order)
     if part is None:
+        new = _new_folder(target_dir, seq)
         merged.repartition(*[F.col(k) for k in keys]).write.mode("errorifexists").parquet(new)
+        _commit(spark, target_dir, seq, {WHOLE: new})
     else:
         # Large parts get several files, small ones share a task.
-        merged.withColumn(PART, name).hint("rebalance", PART).write.mode("errorifexists").partitionBy(PART).parquet(new)
+        replace_parts(merged.withColumn(PART, name).hint("rebalance", PART), target_dir, touched)
+
+
+def part_name(part: Column) -> Column:
+    """The part that a row belongs to, by the value that divides the table."""
+    return F.coalesce(part.cast("string"), F.lit("none"))
+
+
+def replace_parts(rows: DataFrame, target_dir: str, touched: list[str]) -> None:
+    """Make ``rows``, which name their part in ``_part``, the whole content of the parts ``touched``.
+
+    Rows are written as they are distributed, so nothing is shuffled here. Each part in
+    ``touched`` must have rows.
+    """
+    seq, _ = current_parts(rows.sparkSession, target_dir)
+    new = _new_folder(target_dir, seq)
+    rows.write.mode("errorifexists").partitionBy(PART).parquet(new)
+    _commit(rows.sparkSession, target_dir, seq, {p: f"{new}/{PART}={p}" for p in touched})
+
+
+def _new_folder(target_dir: str, seq: int) -> str:
+    return f"{target_dir}/parts/{seq + 1:010d}-{uuid.uuid4().hex[:12]}"
+
+
+def _commit(spark: SparkSession, target_dir: str, seq: int, written: dict[str, str]) -> None:
     (spark.createDataFrame([(seq + 1, p, folder) for p, folder in written.items()], "seq long, part string, folder string")
      .coalesce(1).write.mode("append").json(f"{target_dir}/_commits"))

@@ -4,17 +4,17 @@ Each load updates two tables, divided by reading date: ``current``, with the cur
 each pump and time, and ``filled``, the same without gaps. A third table, ``day_ends``, stores each
 pump's last filled values of every day. A late or corrected reading can change the filled rows
 behind it, so a pump is filled anew from the first day that a load touches, starting with the
-values at the end of its last day before. Other pumps and earlier days are not read.
+values at the end of its last day before. Earlier days are not read, and other pumps' rows are copied.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import PUMP, READING_ID, SENSOR_COLUMNS, STATUS, TS
 from ..operators.joins import join_small
-from ..operators.merge import current_parts, read_current, upsert
+from ..operators.merge import PART, current_parts, part_name, read_current, replace_parts, upsert
 from ..operators.ordered import fill_gaps
 from ..operators.readings import latest_readings, null_ts_readings
 from ..session import fresh_work_dir, materialize
@@ -24,6 +24,11 @@ KEYS, VALUES = [PUMP, TS], [*SENSOR_COLUMNS, STATUS]
 LOG_SCHEMA = "week_start date, readings long, null_ts long, added long, replaced long, refilled long"
 
 
+def _day() -> Column:
+    """The reading date, which names the part of a row."""
+    return F.to_date(TS).cast("string")
+
+
 def load_readings(batch: DataFrame, tables: str) -> dict[str, int]:
     """Bring the tables in folder ``tables`` up to date with ``batch``; returns how many rows changed.
 
@@ -32,49 +37,72 @@ def load_readings(batch: DataFrame, tables: str) -> dict[str, int]:
     """
     spark = batch.sparkSession
     upsert(null_ts_readings(batch), f"{tables}/null_ts", [READING_ID], ["ingested_at"])
-    changes = _changes(materialize(latest_readings(batch), "delivered"), tables)
-    first, *counts = changes.agg(F.min(F.to_date(TS)).cast("string"), F.count_if(~F.col("stored")), F.count_if("stored")).first()
-    if first is None:
+    changes = _changes(batch, tables)
+    days = changes.groupBy(_day().alias("day")).agg(F.count_if(~F.col("stored")).alias("added"), F.count_if("stored").alias("replaced")).collect()
+    if not days:
         return {"added": 0, "replaced": 0, "refilled": 0}
-    upsert(changes.drop("stored"), f"{tables}/current", KEYS, ["ingested_at", READING_ID], part=F.to_date(TS))
-    filled = materialize(_fill_from(changes, tables, first), "refilled")
-    refilled = _count_refilled(filled, read_current(spark, f"{tables}/filled", first))
-    filled = filled.withColumn("load", F.lit(current_parts(spark, f"{tables}/filled")[0] + 1))
-    last = filled.groupBy(PUMP, F.to_date(TS).alias("day"), "load").agg(F.max_by(F.struct(TS, *VALUES), TS).alias("end"))
-    upsert(last, f"{tables}/day_ends", [PUMP, "day"], ["load"], part=F.date_format("day", "yyyy-MM"))
-    upsert(filled, f"{tables}/filled", KEYS, ["load"], part=F.to_date(TS))
-    return {"added": counts[0], "replaced": counts[1], "refilled": refilled}
+    _store_changes(changes, tables, [r.day for r in days])
+    refilled = _refill(changes, tables, min(r.day for r in days))
+    return {"added": sum(r.added for r in days), "replaced": sum(r.replaced for r in days), "refilled": refilled}
 
 
-def _changes(delivered: DataFrame, tables: str) -> DataFrame:
-    """Rows that are newer than what ``current`` has for their pump and time, if anything (``stored``)."""
-    first, last = delivered.agg(F.min(F.to_date(TS)).cast("string"), F.max(F.to_date(TS)).cast("string")).first()
-    known = read_current(delivered.sparkSession, f"{tables}/current", first, last)
+def _changes(batch: DataFrame, tables: str) -> DataFrame:
+    """Current readings of ``batch`` that are newer than what ``current`` has for their pump and time, if anything (``stored``)."""
+    delivered = latest_readings(batch)
+    first, last = batch.agg(F.min(_day()), F.max(_day())).first()
+    known = read_current(batch.sparkSession, f"{tables}/current", first, last)
     if known is None:
-        return delivered.withColumn("stored", F.lit(False))
+        return materialize(delivered.withColumn("stored", F.lit(False)), "changes")
     known = known.select(*KEYS, F.struct("ingested_at", READING_ID).alias("_known"))
     newer = F.col("_known").isNull() | (F.struct("ingested_at", READING_ID) > F.col("_known"))
     return materialize(delivered.join(known, KEYS, "left").filter(newer).withColumn("stored", F.col("_known").isNotNull()).drop("_known"), "changes")
 
 
-def _fill_from(changes: DataFrame, tables: str, first: str) -> DataFrame:
-    """The changed pumps' rows without gaps, each pump from its first changed day on."""
+def _parts(spark: SparkSession, table: str, days: list[str]) -> DataFrame | None:
+    """The rows that ``table`` has for ``days``."""
+    folders = current_parts(spark, table)[1]
+    wanted = [folders[d] for d in days if d in folders]
+    return spark.read.parquet(*wanted) if wanted else None
+
+
+def _store_changes(changes: DataFrame, tables: str, days: list[str]) -> None:
+    """Put the changes into ``current``. Stored rows only have to make room for them, which needs no shuffle."""
+    rows, old = changes.drop("stored"), _parts(changes.sparkSession, f"{tables}/current", days)
+    if old is not None:
+        rows = rows.unionByName(join_small(old, changes.filter("stored").select(*KEYS), KEYS, "left_anti"))
+    replace_parts(rows.withColumn(PART, part_name(_day())), f"{tables}/current", days)
+
+
+def _refill(changes: DataFrame, tables: str, first: str) -> int:
+    """Fill the changed pumps' rows anew, each pump from its first changed day on; returns how many older rows got other values."""
     spark, columns = changes.sparkSession, [PUMP, TS, READING_ID, *VALUES]
-    since = changes.groupBy(PUMP).agg(F.min(F.to_date(TS)).alias("since"))
-    rows = join_small(read_current(spark, f"{tables}/current", first), since, PUMP, "inner").filter(F.to_date(TS) >= F.col("since")).select(*columns)
+    since = changes.groupBy(PUMP).agg(F.min(_day()).alias("since"))
+    rows = join_small(read_current(spark, f"{tables}/current", first), since, PUMP, "inner").filter(_day() >= F.col("since")).select(*columns)
+    days = [r.day for r in rows.select(_day().alias("day")).distinct().collect()]
+    if not days:
+        return 0
     ends = read_current(spark, f"{tables}/day_ends")
     if ends is not None:
-        before = join_small(ends, since, PUMP, "inner").filter(F.col("day") < F.col("since")).groupBy(PUMP).agg(F.max_by("end", "day").alias("end"))
+        before = join_small(ends, since, PUMP, "inner").filter(F.col("day") < F.col("since").cast("date")).groupBy(PUMP).agg(F.max_by("end", "day").alias("end"))
         rows = rows.unionByName(before.select(PUMP, "end.*").withColumn(READING_ID, F.lit(None).cast("long")))
-    return fill_gaps(rows, VALUES).filter(F.col(READING_ID).isNotNull())
+    load = current_parts(spark, f"{tables}/filled")[0] + 1
+    filled = fill_gaps(rows, VALUES).filter(F.col(READING_ID).isNotNull()).withColumn("load", F.lit(load))
+    old = _parts(spark, f"{tables}/filled", days)
+    if old is not None:
+        kept = join_small(old, since, PUMP, "left").filter(F.col("since").isNull() | (_day() < F.col("since"))).drop("since")
+        filled = filled.unionByName(kept)
+    replace_parts(filled.withColumn(PART, part_name(_day())), f"{tables}/filled", days)
+    written = _parts(spark, f"{tables}/filled", days).filter(F.col("load") == load)
+    last = written.groupBy(PUMP, F.to_date(TS).alias("day"), "load").agg(F.max_by(F.struct(TS, *VALUES), TS).alias("end"))
+    upsert(last, f"{tables}/day_ends", [PUMP, "day"], ["load"], part=F.date_format("day", "yyyy-MM"))
+    return 0 if old is None else _count_refilled(written, old)
 
 
-def _count_refilled(filled: DataFrame, before: DataFrame | None) -> int:
-    if before is None:
-        return 0
-    values = F.struct(*VALUES)
-    before = before.select(*KEYS, READING_ID, values.alias("before"))
-    return filled.join(before, [*KEYS, READING_ID]).filter(~values.eqNullSafe(F.col("before"))).count()
+def _count_refilled(filled: DataFrame, before: DataFrame) -> int:
+    """Rows that keep their reading but not their values, told by a 64-bit hash, so that only ids and hashes are shuffled."""
+    values = F.xxhash64(*VALUES, *[F.col(c).isNull() for c in VALUES])  # the hash alone skips nulls
+    now, then = (df.select(*KEYS, READING_ID, values.alias(name)) for df, name in ((filled, "now"), (before, "then")))
+    return now.join(then, [*KEYS, READING_ID]).filter(F.col("now") != F.col("then")).count()
 
 
 def weekly_load_job(spark: SparkSession, base_dir: str, tables: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pumpsight.operators.merge import current_parts, read_current, upsert
 from pumpsight.plans import current as C
+from pumpsight.plans import loads
 from pumpsight.plans.loads import VALUES, load_readings, weekly_load_job
 from pumpsight.session import fresh_work_dir
 
@@ -46,6 +47,29 @@ def test_each_week_updates_both_tables(spark):
     assert load_readings(again, tables) == {"added": 0, "replaced": 0, "refilled": 0}
 
 
+def test_corrections_move_only_the_rows_they_change(spark, monkeypatch):
+    tables, plans = fresh_work_dir(spark, "t-corrections"), {}
+    store = loads.replace_parts
+
+    def recorded(rows, target_dir, touched):
+        plans[target_dir.rsplit("/", 1)[1]] = rows._jdf.queryExecution().executedPlan().toString()
+        store(rows, target_dir, touched)
+
+    def batch(*rows):
+        df = spark.createDataFrame(rows, "reading_id long, minute int, sensor_00 double, sensor_01 double")
+        at = lambda day, c: (F.lit(f"2025-03-{day}").cast("timestamp") + F.make_dt_interval(mins=F.col(c))).cast("timestamp_ntz")
+        return df.select("reading_id", F.lit(1).cast("long").alias("pump_id"), at("03", "minute").alias("ts"), at("04", "reading_id").alias("ingested_at"),
+                         *[F.col(c) if c in df.columns else F.lit(None).cast("string" if c == "machine_status" else "double").alias(c) for c in VALUES])
+
+    monkeypatch.setattr(loads, "replace_parts", recorded)
+    assert load_readings(batch((1, 0, 5.0, None), (2, 1, None, None), (3, 2, 7.0, 8.0)), tables) == {"added": 3, "replaced": 0, "refilled": 0}
+    # The gap behind the corrected reading now gets the same value in the other sensor.
+    assert load_readings(batch((4, 0, None, 5.0)), tables) == {"added": 0, "replaced": 1, "refilled": 1}
+    filled = read_current(spark, f"{tables}/filled").orderBy("ts").select("reading_id", "sensor_00", "sensor_01")
+    assert [tuple(r) for r in filled.collect()] == [(4, None, 5.0), (2, None, 5.0), (3, 7.0, 8.0)]
+    assert "hashpartitioning" not in plans["current"]  # stored rows stay where they are
+
+
 def test_only_touched_parts_are_rewritten(spark):
     target = fresh_work_dir(spark, "t-parts")
     rows = lambda *r: spark.createDataFrame(r, "k long, day string, v long")
